@@ -5,6 +5,7 @@ Layout of a table folder::
     <root>/<table>/_SCHEMA             declared schema (JSON)
     <root>/<table>/_CURRENT            name and tag of the live generation
     <root>/<table>/g000003/p-<label>~<attempt>/part-*.parquet, _SUCCESS
+    <root>/<table>/g000001/_EXTERNAL    Parquet paths adopted in place (optional)
 
 * A replacement writes a new generation and then moves ``_CURRENT`` to it, so
   readers see the old table until the new one is complete, and a job may read
@@ -12,6 +13,8 @@ Layout of a table folder::
 * An append adds a labelled part to the live generation.  A label that is
   already committed is not written again, which makes appends safe to repeat
   after a failure.
+* An existing Parquet table can be adopted as a first generation without
+  copying it; later appends add parts beside it.
 * Each write goes to its own attempt folder; a part counts only once Spark has
   committed it (``_SUCCESS``).  Nothing is ever deleted.
 
@@ -90,10 +93,14 @@ class TableStore:
         labels = sorted(self._committed_parts(name, gen))
         return f"{gen}:{tag}:{','.join(labels)}"
 
+    def _external(self, name: str, gen: str) -> list[str]:
+        text = self.fs.read_text(f"{self.path(name)}/{gen}/_EXTERNAL")
+        return [p for p in (text or "").splitlines() if p]
+
     # -- reads ------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         gen, _ = self.current(name)
-        paths = sorted(self._committed_parts(name, gen).values())
+        paths = self._external(name, gen) + sorted(self._committed_parts(name, gen).values())
         schema = self.schema(name)
         if not paths:
             return self.spark.createDataFrame([], schema)
@@ -128,6 +135,31 @@ class TableStore:
         self.fs.write_text(f"{self.path(name)}/_CURRENT", f"{gen} {tag}".rstrip())
         return gen
 
+    def adopt(self, name: str, paths: list[str], schema: StructType, tag: str = "adopted") -> str:
+        """Make existing Parquet data (bound by column name) the table's new
+        generation, in place and without copying."""
+        if not self.fs.exists(f"{self.path(name)}/_SCHEMA"):
+            self.fs.mkdirs(self.path(name))
+            self.fs.write_text(f"{self.path(name)}/_SCHEMA", schema.json())
+        gen = self._next_gen(name)
+        self.fs.mkdirs(f"{self.path(name)}/{gen}")
+        self.fs.write_text(f"{self.path(name)}/{gen}/_EXTERNAL", "\n".join(paths))
+        self.fs.write_text(f"{self.path(name)}/_CURRENT", f"{gen} {tag}")
+        return gen
+
+    def stream_paths(self, name: str) -> list[str]:
+        """Glob paths covering the live generation's data files, for a file
+        stream source: adopted files first, then every part, present or future."""
+        gen, _ = self.current(name)
+        globs = []
+        for p in self._external(name, gen):
+            parent, _, leaf = p.rstrip("/").rpartition("/")
+            # A stream source needs a folder or a glob; a one-name glob picks
+            # out a single adopted file (or folder) by itself.
+            globs.append(f"{parent}/{{{leaf}}}")
+        globs.append(f"{self.path(name)}/{gen}/p-*/*.parquet")
+        return globs
+
     def create(self, name: str, schema: StructType) -> str:
         """Create (or empty) the table with a declared schema."""
         empty = self.spark.createDataFrame([], schema)
