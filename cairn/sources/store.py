@@ -52,6 +52,19 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark)
+        self._views: dict[str, str] = {}
+
+    def publish(self, name: str, view: str) -> None:
+        """Keep a session view named ``view`` showing the table's current
+        contents: it is registered again after every write to the table, so
+        views defined over it by name see later writes."""
+        self._views[name] = view
+        self._refresh_view(name)
+
+    def _refresh_view(self, name: str) -> None:
+        view = self._views.get(name)
+        if view is not None and self.exists(name):
+            self.read(name).createOrReplaceTempView(view)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -133,6 +146,7 @@ class TableStore:
         gen = self._next_gen(name)
         self._write_part(data, name, gen, "base")
         self.fs.write_text(f"{self.path(name)}/_CURRENT", f"{gen} {tag}".rstrip())
+        self._refresh_view(name)
         return gen
 
     def adopt(self, name: str, paths: list[str], schema: StructType, tag: str = "adopted") -> str:
@@ -145,6 +159,7 @@ class TableStore:
         self.fs.mkdirs(f"{self.path(name)}/{gen}")
         self.fs.write_text(f"{self.path(name)}/{gen}/_EXTERNAL", "\n".join(paths))
         self.fs.write_text(f"{self.path(name)}/_CURRENT", f"{gen} {tag}")
+        self._refresh_view(name)
         return gen
 
     def stream_paths(self, name: str) -> list[str]:
@@ -179,6 +194,7 @@ class TableStore:
         if label in self._committed_parts(name, gen):
             return False
         self._write_part(conform(df, self.schema(name)), name, gen, label)
+        self._refresh_view(name)
         return True
 
     def has_part(self, name: str, label: str) -> bool:

@@ -19,6 +19,7 @@ consumer position on that feed:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,10 +74,17 @@ class TrackedTable:
     def _set_base_commit(self, seq: int) -> None:
         self.store.fs.write_text(f"{self.store.path(self.name)}/_BASE_COMMIT", str(seq))
 
+    def _also_applied(self) -> list[int]:
+        text = self.store.fs.read_text(f"{self.store.path(self.name)}/_ALSO_APPLIED")
+        return [int(x) for x in (text or "").split()]
+
     def table(self) -> DataFrame:
         """The table as it stands after every recorded commit."""
         base = self.base_commit()
         later = self.changes().filter(F.col("commit_seq") > F.lit(base))
+        done = self._also_applied()
+        if done:
+            later = later.filter(~F.col("commit_seq").isin(done))
         return apply_changes(self.stored(), later, self.payload)
 
     def changes(self) -> DataFrame:
@@ -90,7 +98,13 @@ class TrackedTable:
     # -- writes -------------------------------------------------------------
     def record(self, change_rows: DataFrame, label: str | None = None) -> int:
         """Append change rows (payload columns and ``change_action``) to the
-        feed as one new commit; returns its number."""
+        feed as one new commit; returns its number.  Recording a label that is
+        already in the feed writes nothing and returns that commit's number."""
+        if label is not None and self.store.has_part(self.feed, label):
+            gen, _ = self.store.current(self.feed)
+            part = self.store._committed_parts(self.feed, gen)[label]
+            top = self.store.spark.read.parquet(part).agg(F.max("commit_seq")).collect()[0][0]
+            return int(top)
         seq = self.last_commit() + 1
         rows = change_rows.select(
             F.lit(seq).cast("long").alias("commit_seq"),
@@ -106,16 +120,21 @@ class TrackedTable:
         self.store.append(self.feed, feed_rows.select(*feed_schema(self.schema).names), label)
 
     def append_rows(self, rows: DataFrame, label: str | None = None) -> int:
-        """Append rows to the table, recording them as one INSERT commit.
+        """Append rows to the stored table, recording them as one INSERT commit.
 
-        The feed is written first: it is the commit point.  The rows are also
-        appended to the stored table when that is up to date; otherwise the
-        stored table catches up from the feed when it is next rewritten."""
+        The feed is written first: it is the commit point.  Repeating a call
+        with the same label after a failure writes nothing twice."""
         in_step = self.base_commit() == self.last_commit()
+        label = label or f"rows-{uuid.uuid4().hex}"
         seq = self.record(rows.select(*self.payload, F.lit("INSERT").alias(ACTION)), label)
+        self.store.append(self.name, rows.select(*self.payload), label)
         if in_step:
-            self.store.append(self.name, rows.select(*self.payload), f"commit-{seq}")
             self._set_base_commit(seq)
+        elif seq not in self._also_applied():
+            done = self._also_applied() + [seq]
+            self.store.fs.write_text(
+                f"{self.store.path(self.name)}/_ALSO_APPLIED", " ".join(map(str, done))
+            )
         return seq
 
     def update_where(self, cond, assignments) -> int | None:
