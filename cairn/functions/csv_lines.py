@@ -71,44 +71,23 @@ def _timestamp(text: Column) -> Column:
     return plain.try_cast("timestamp_ntz")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of the stage with ``reason`` (NULL for a good line) and the
-    14 typed raw columns (meaningful for good lines only).
-
-    Output columns: file_name, line_no, line, reason, then the raw columns.
-    """
-    body = strip_line_end(F.col("line"))
-    data = lines.filter(is_data_line(F.col("line_no"), F.col("line"))).select(
-        "file_name", "line_no", "line", body.alias("_body")
-    )
-    tokens = F.regexp_extract_all(F.concat(F.col("_body"), F.lit(",")), F.lit(FIELD_PATTERN), 1)
-    data = data.withColumn("_tok", tokens).withColumn(
-        "_ok", F.array_join(F.col("_tok"), ",") == F.col("_body")
-    )
-    data = data.withColumn("_f", F.transform(F.col("_tok"), _unquote))
-
-    text = {name: F.element_at(F.col("_f"), i + 1) for i, name in enumerate(RAW_COLUMNS)}
-    bad_count = ~F.col("_ok") | (F.size(F.col("_f")) != len(RAW_COLUMNS))
+def convert_fields(text: dict[str, Column]) -> tuple[Column, list[Column]]:
+    """Convert 14 text fields (NULL for an empty field) to the raw column
+    types.  Returns the first value-level reason that applies (``too_long``,
+    ``bad_number``, ``bad_timestamp``; NULL when none) and the typed values in
+    raw column order."""
     too_long = F.coalesce(F.length(text["patientid"]) > PATIENT_ID_MAX_LENGTH, F.lit(False))
     bad_number = F.lit(False)
     for name in INTEGER_COLUMNS:
         t = text[name]
-        bad_number = bad_number | (
-            t.isNotNull() & (~t.rlike(NUMERAL_PATTERN) | _integer(t).isNull())
-        )
+        bad_number = bad_number | (t.isNotNull() & (~t.rlike(NUMERAL_PATTERN) | _integer(t).isNull()))
     bad_time = F.lit(False)
     for name in TIMESTAMP_COLUMNS:
         t = text[name]
-        bad_time = bad_time | (
-            t.isNotNull() & (~t.rlike(TIMESTAMP_PATTERN) | _timestamp(t).isNull())
-        )
+        bad_time = bad_time | (t.isNotNull() & (~t.rlike(TIMESTAMP_PATTERN) | _timestamp(t).isNull()))
     reason = (
-        F.when(bad_count, "field_count")
-        .when(too_long, "too_long")
-        .when(bad_number, "bad_number")
-        .when(bad_time, "bad_timestamp")
+        F.when(too_long, "too_long").when(bad_number, "bad_number").when(bad_time, "bad_timestamp")
     )
-
     typed = []
     for field in APPOINTMENT_RAW.fields:
         t = text[field.name]
@@ -118,7 +97,31 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             v = _timestamp(t)
         else:
             v = t
-        typed.append(F.when(~bad_count, v).cast(field.dataType).alias(field.name))
+        typed.append(v.cast(field.dataType))
+    return reason, typed
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Data lines of the stage with ``reason`` (NULL for a good line) and the
+    14 typed raw columns (meaningful for good lines only).
+
+    Output columns: file_name, line_no, line, reason, then the raw columns.
+    """
+    body = strip_line_end(F.col("line"))
+    data = lines.filter(is_data_line(F.col("line_no"), F.col("line"))).select(
+        "file_name", "line_no", "line", body.alias("_body")
+    )
+    tokens = F.regexp_extract_all(F.concat(F.col("_body"), F.lit(",")), F.lit(FIELD_PATTERN), 1)
+    data = data.withColumn("_tok", tokens).withColumn(
+        "_ok", F.array_join(F.col("_tok"), ",") == F.col("_body")
+    )
+    data = data.withColumn("_f", F.transform(F.col("_tok"), _unquote))
+
+    text = {name: F.try_element_at(F.col("_f"), F.lit(i + 1)) for i, name in enumerate(RAW_COLUMNS)}
+    bad_count = ~F.col("_ok") | (F.size(F.col("_f")) != len(RAW_COLUMNS))
+    value_reason, typed = convert_fields(text)
+    reason = F.when(bad_count, "field_count").otherwise(value_reason)
+    typed = [F.when(~bad_count, v).alias(name) for v, name in zip(typed, RAW_COLUMNS)]
     return data.select("file_name", "line_no", "line", reason.alias("reason"), *typed)
 
 
