@@ -29,7 +29,7 @@ def cap_rows(df: DataFrame, n: int) -> DataFrame:
         return df
     tagged = df.withColumn("_mid", F.monotonically_increasing_id())
     counts = (
-        tagged.groupBy((F.col("_mid") >> _ROW_BITS).alias("_part"))
+        tagged.groupBy(F.shiftright(F.col("_mid"), _ROW_BITS).alias("_part"))
         .count()
         .orderBy("_part")
         .collect()
@@ -42,7 +42,7 @@ def cap_rows(df: DataFrame, n: int) -> DataFrame:
         left -= take
     quota = F.create_map(*[x for p, q in quotas.items() for x in (F.lit(p), F.lit(q))])
     pos = F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1)
-    keep = pos < F.coalesce(quota[F.col("_mid") >> _ROW_BITS], F.lit(0))
+    keep = pos < F.coalesce(quota[F.shiftright(F.col("_mid"), _ROW_BITS)], F.lit(0))
     return tagged.filter(keep).drop("_mid")
 
 
