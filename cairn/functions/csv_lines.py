@@ -108,14 +108,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Output columns: file_name, line_no, line, reason, then the raw columns.
     """
     body = strip_line_end(F.col("line"))
+    tokens = F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(FIELD_PATTERN), 1)
+    # Each step's output passes through a one-row generator (inline): filters
+    # on the reason are then pushed no further down, so the tokenizer runs
+    # once per line instead of once per reference to a field.
     data = lines.filter(is_data_line(F.col("line_no"), F.col("line"))).select(
-        "file_name", "line_no", "line", body.alias("_body")
+        "file_name", "line_no", "line",
+        F.inline(F.array(F.struct(body.alias("_body"), tokens.alias("_tok")))),
     )
-    tokens = F.regexp_extract_all(F.concat(F.col("_body"), F.lit(",")), F.lit(FIELD_PATTERN), 1)
-    data = data.withColumn("_tok", tokens).withColumn(
-        "_ok", F.array_join(F.col("_tok"), ",") == F.col("_body")
+    data = data.select(
+        "file_name", "line_no", "line",
+        F.inline(F.array(F.struct(
+            F.transform(F.col("_tok"), _unquote).alias("_f"),
+            (F.array_join(F.col("_tok"), ",") == F.col("_body")).alias("_ok"),
+        ))),
     )
-    data = data.withColumn("_f", F.transform(F.col("_tok"), _unquote))
 
     text = {name: F.try_element_at(F.col("_f"), F.lit(i + 1)) for i, name in enumerate(RAW_COLUMNS)}
     bad_count = ~F.col("_ok") | (F.size(F.col("_f")) != len(RAW_COLUMNS))
