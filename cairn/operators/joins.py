@@ -18,10 +18,10 @@ BROADCAST_MAX_ROWS = 1_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 
-    The count is one cheap job (Parquet answers it from file footers when
-    ``df`` is a plain scan).  Only counts up to the bound are ever needed.
+    The count is one distributed job; Parquet answers it from file footers
+    when ``df`` is a projection of a scan, which is how dimensions are passed.
     """
-    small = df.limit(max_rows + 1).count() <= max_rows
+    small = df.count() <= max_rows
     return F.broadcast(df) if small else df
 
 

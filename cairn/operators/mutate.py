@@ -80,11 +80,12 @@ def upsert(
     target row matches two or more source rows.
 
     The source (a batch of changes) is broadcast when its size allows, so the
-    target is read once and never shuffled.
+    target is read once and never shuffled.  The source is used several
+    times; pass it persisted when it is expensive to compute.
     """
     columns = list(columns or target.columns)
     src = source.select(*columns)
-    small = src.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+    small = src.count() <= max_broadcast_rows
 
     def side(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df

@@ -19,6 +19,7 @@ from cairn.operators.multiset import (
     ACTION, DELETE, INSERT, apply_changes, expand_counts, multiset_diff, net_changes,
     pending_counts, sign,
 )
+from cairn.operators.joins import bounded_broadcast
 from cairn.operators.prefix import max_before
 from cairn.schemas import APPOINTMENT_RAW, STAGED_SALES
 from cairn.sources.store import TableStore
@@ -64,6 +65,13 @@ def orphan_deletes(base: DataFrame, feed: DataFrame, payload: Sequence[str], id_
     two running windows per image, no row-by-row replay.
     """
     cols = [F.col(f"`{c}`") for c in payload]
+    # Only images the feed touches can go missing: keep just those base rows
+    # (a broadcast semi-join when the feed's distinct images are few).
+    touched = feed.select(*[F.col(f"`{c}`").alias(f"_t_{c}") for c in payload]).distinct()
+    touched = bounded_broadcast(touched)
+    base = base.join(
+        touched, [base[f"`{c}`"].eqNullSafe(touched[f"_t_{c}"]) for c in payload], "left_semi"
+    )
     events = (
         base.select(*cols, F.lit(0).cast("long").alias("commit_seq"), F.lit(1).alias("_d"))
         .unionByName(feed.select(*cols, "commit_seq", sign(F.col(ACTION)).alias("_d")))

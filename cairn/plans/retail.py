@@ -39,8 +39,6 @@ MART_MAX_ROWS = 1_000_000_000
 DEFAULT_LOOKUP_DAYS = ("2000-10-15", "2000-12-27")
 # Sales before this day are removed by the default mart deletion.
 DEFAULT_DELETE_BEFORE = "1999-01-01"
-# Rows per file when the mart is rewritten clustered by date.
-CLUSTER_ROWS_PER_FILE = 2_000_000
 
 LISTING_COLUMNS = [
     "customer_id", "first_name", "last_name", "item_id", "sold_sk", "price", "date", "product_name",
@@ -256,12 +254,21 @@ def write_mart(store: TableStore, mart: DataFrame, max_rows: int = MART_MAX_ROWS
 
 
 def cluster_by_date(store: TableStore, name: str = "campaign_sales",
-                    rows_per_file: int = CLUSTER_ROWS_PER_FILE) -> DataFrame:
+                    rows_per_file: int | None = None) -> DataFrame:
     """Rewrite a stored mart so each file holds a date range no other file
-    overlaps; the old version stays live until the new one is complete."""
+    overlaps; the old version stays live until the new one is complete.
+
+    Range partitioning sends all rows of a date to one partition.  By default
+    adaptive execution merges neighbouring ranges up to its target partition
+    size, which keeps ranges disjoint; ``rows_per_file`` fixes the file count
+    from the row count instead.
+    """
     mart = store.read(name)
-    files = max(1, math.ceil(mart.count() / rows_per_file))
-    clustered = mart.repartitionByRange(files, F.col("date")).sortWithinPartitions("date")
+    if rows_per_file is None:
+        ranged = mart.repartitionByRange(F.col("date"))
+    else:
+        ranged = mart.repartitionByRange(max(1, math.ceil(mart.count() / rows_per_file)), F.col("date"))
+    clustered = ranged.sortWithinPartitions("date")
     store.replace(name, clustered, schema=MART, tag="clustered-by-date")
     return store.read(name)
 

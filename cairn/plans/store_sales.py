@@ -90,8 +90,12 @@ class SalesCapture:
         # A replayed batch whose merge already replaced the table is skipped.
         if self.store.current(FINAL)[1] == label:
             return
-        result = merged(self.final(), change_rows, self.stores)
-        self.store.replace(FINAL, result, schema=SALES_FINAL, tag=label)
+        source = merge_source(change_rows, self.stores).persist()
+        try:
+            result = upsert(self.final(), source, "id", FINAL_COLUMNS)
+            self.store.replace(FINAL, result, schema=SALES_FINAL, tag=label)
+        finally:
+            source.unpersist()
 
     def consume_append(self) -> None:
         self.stream.consume(self._append)
