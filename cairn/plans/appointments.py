@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cairn.config import new_workspace, tune
 from cairn.functions.appointments import transform_appointments
+from cairn.operators.approx import distinct_estimate
 from cairn.operators.multiset import net_scores
 from cairn.schemas import APPOINTMENT_FINAL, APPOINTMENT_RAW
 from cairn.sources.store import TableStore
@@ -145,9 +146,9 @@ def waiting_days_quantiles(final: DataFrame, accuracy: int = 10_000) -> DataFram
 
 
 def distinct_patients_by_neighborhood(final: DataFrame, rsd: float = 0.01) -> DataFrame:
-    return final.groupBy("neighborhood").agg(
-        F.approx_count_distinct("patient_id", rsd).cast("double").alias("distinct_patients")
-    )
+    """Estimated distinct patients per neighbourhood (exact for small ones)."""
+    pairs = final.select("neighborhood", "patient_id").persist()
+    return distinct_estimate(pairs, ["neighborhood"], "patient_id", "distinct_patients", rsd)
 
 
 def row_counts(raw: DataFrame, feed: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.config import new_workspace, tune
-from cairn.operators.joins import bounded_broadcast, lookup_join
+from cairn.operators.approx import distinct_estimate
+from cairn.operators.joins import lookup_join
 from cairn.operators.limits import cap_rows, preview
 from cairn.operators.mutate import delete_where
 from cairn.schemas import MART
@@ -170,16 +171,17 @@ def approx_daily_distinct_customers(
 ) -> DataFrame:
     """Estimated distinct non-NULL customer_id values per sale date.
 
-    A HyperLogLog++ sketch per date (relative standard deviation ``rsd``);
-    sketches merge across partitions, so no exact distinct set is shuffled.
+    A HyperLogLog++ sketch per date (relative standard deviation ``rsd``),
+    exact for dates with few customers (see ``operators.approx``).  The fact
+    is first reduced to distinct (date, shopper key) pairs, so the house card
+    is one pair per date before the shopper lookup.
     """
     fact = _dated_fact(sales, date_dim, products, ["ss_sold_date_sk", "ss_item_sk", "ss_customer_sk"])
     pre = fact.select("d_date", "ss_customer_sk").distinct()
     j = lookup_join(pre, shoppers.select("c_customer_sk", "c_customer_id"),
                     F.col("ss_customer_sk") == F.col("c_customer_sk"))
-    return j.groupBy(F.col("d_date").alias("date")).agg(
-        F.approx_count_distinct("c_customer_id", rsd).cast("double").alias("distinct_customers")
-    )
+    pairs = j.select(F.col("d_date").alias("date"), F.col("c_customer_id")).persist()
+    return distinct_estimate(pairs, ["date"], "c_customer_id", "distinct_customers", rsd)
 
 
 DROP_REASONS = ["null_customer", "unknown_customer", "null_date", "unknown_date", "null_item", "unknown_item"]
