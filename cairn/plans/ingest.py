@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.config import new_workspace, tune
-from cairn.functions.csv_lines import RAW_COLUMNS, bad_lines, convert_fields, good_rows, parse_lines
+from cairn.functions.csv_lines import RAW_COLUMNS, convert_fields, good_rows, parse_lines
 from cairn.plans.appointments import DASHBOARD_VIEW, AppointmentPipeline, pipeline_from
 from cairn.sources.store import TableStore
 from cairn.sources.tables import Tables, table_path

@@ -6,7 +6,6 @@ import csv
 import datetime as dt
 import io
 
-from pyspark.sql import functions as F
 
 from cairn.functions.appointments import transform_appointments
 from cairn.functions.csv_lines import RAW_COLUMNS, parse_lines
