@@ -57,7 +57,7 @@ def stage_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole by one task (``wholetext``) so that line numbers
     are exact; staged CSV drops are expected to be modest in size.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value")
     )
     body = F.regexp_replace(F.col("value"), r"\n\z", "")
@@ -66,6 +66,18 @@ def stage_lines(spark: SparkSession, path: str) -> DataFrame:
     ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
 
 
+def list_stage_files(spark: SparkSession, path: str) -> DataFrame:
+    """Files in a stage folder: name, size in bytes and modification time.
+
+    File contents are not read: the binary-file source prunes ``content``.
+    """
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(
+        F.col("path").alias("file_name"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+
+
 def file_status(lines: DataFrame) -> DataFrame:
     """Per staged file: data lines and its first bad line (and reason)."""
     parsed = parse_lines(lines)

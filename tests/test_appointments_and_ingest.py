@@ -177,3 +177,20 @@ def test_risk_model_held_out(spark):
     scored = score(model, test_df).select("label", "missed_probability").collect()
     correct = sum((r["missed_probability"] > 0.5) == (r["label"] == 1.0) for r in scored)
     assert correct / len(scored) > 0.8
+
+
+def test_stage_folder_round_trip(spark, workspace, tmp_path):
+    from cairn.functions.csv_lines import good_rows, parse_lines
+    from cairn.streaming.ingest import list_stage_files, stage_lines
+
+    folder = tmp_path / "stage"
+    folder.mkdir()
+    # Made-up CSV drops for this test, one with CR line ends and a byte-order mark.
+    (folder / "a.csv").write_text(HEADER + "\n" + line("P1", 1) + "\n" + line("P2", 2) + "\n")
+    (folder / "b.csv").write_bytes(("﻿" + HEADER + "\r\n" + line("P3", 3) + "\r\n").encode("utf-8"))
+    listing = {r["file_name"].rsplit("/", 1)[-1]: r["size_bytes"] for r in list_stage_files(spark, str(folder)).collect()}
+    assert listing == {"a.csv": (folder / "a.csv").stat().st_size, "b.csv": (folder / "b.csv").stat().st_size}
+    lines = stage_lines(spark, str(folder))
+    assert lines.count() == 5
+    got = sorted((r["patientid"], r["appointmentid"]) for r in good_rows(parse_lines(lines)).collect())
+    assert got == [("P1", 1), ("P2", 2), ("P3", 3)]
