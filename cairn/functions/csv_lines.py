@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cairn.operators.partitioning import spread
 from cairn.schemas import APPOINTMENT_RAW, PATIENT_ID_MAX_LENGTH
 
 RAW_COLUMNS = [f.name for f in APPOINTMENT_RAW.fields]
@@ -112,7 +113,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # Each step's output passes through a one-row generator (inline): filters
     # on the reason are then pushed no further down, so the tokenizer runs
     # once per line instead of once per reference to a field.
-    data = lines.filter(is_data_line(F.col("line_no"), F.col("line"))).select(
+    data = spread(lines).filter(is_data_line(F.col("line_no"), F.col("line"))).select(
         "file_name", "line_no", "line",
         F.inline(F.array(F.struct(body.alias("_body"), tokens.alias("_tok")))),
     )

@@ -11,16 +11,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows a broadcast side may hold.  Callers project the side to the columns the
-# join needs first, so this is a few tens of MB at most.
+# join needs first, so this is a few tens of MB at most.  A session may lower
+# or raise it with the setting below.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_SETTING = "cairn.broadcast.maxRows"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_bound(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get(BROADCAST_SETTING, None)
+    return BROADCAST_MAX_ROWS if value is None else int(value)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 
     The count is one distributed job; Parquet answers it from file footers
     when ``df`` is a projection of a scan, which is how dimensions are passed.
     """
+    if max_rows is None:
+        max_rows = broadcast_bound(df)
     small = df.count() <= max_rows
     return F.broadcast(df) if small else df
 
@@ -30,7 +39,7 @@ def lookup_join(
     lookup: DataFrame,
     on: str | list[str] | Column,
     how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Join a (possibly huge) ``fact`` to a ``lookup`` side.
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.operators.joins import BROADCAST_MAX_ROWS
+from cairn.operators.joins import broadcast_bound
 
 
 class AmbiguousMergeError(RuntimeError):
@@ -70,7 +70,7 @@ def upsert(
     source: DataFrame,
     key: str,
     columns: Sequence[str] | None = None,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` on ``key``.
 
@@ -85,6 +85,8 @@ def upsert(
     """
     columns = list(columns or target.columns)
     src = source.select(*columns)
+    if max_broadcast_rows is None:
+        max_broadcast_rows = broadcast_bound(src)
     small = src.count() <= max_broadcast_rows
 
     def side(df: DataFrame) -> DataFrame:

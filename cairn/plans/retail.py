@@ -30,6 +30,7 @@ from cairn.operators.approx import distinct_estimate
 from cairn.operators.joins import lookup_join
 from cairn.operators.limits import cap_rows, preview
 from cairn.operators.mutate import delete_where
+from cairn.operators.partitioning import spread
 from cairn.schemas import MART
 from cairn.sources.store import TableStore
 from cairn.sources.tables import Tables
@@ -246,7 +247,8 @@ def write_mart(store: TableStore, mart: DataFrame, max_rows: int = MART_MAX_ROWS
     When more than ``max_rows`` rows qualify, any ``max_rows`` of them are
     kept; the cap is applied per stored partition, never through one task.
     """
-    store.replace(name, mart, schema=MART)
+    # A narrow input (few row groups) would write the whole mart from one task.
+    store.replace(name, spread(mart), schema=MART)
     stored = store.read(name)
     capped = cap_rows(stored, max_rows)
     if capped is not stored:
