@@ -63,13 +63,13 @@ def missed_label(raw: DataFrame) -> DataFrame:
     return raw.withColumn("label", (F.col("no_show") == "Yes").cast("double")).fillna({"label": 0.0})
 
 
-def train(history: DataFrame, max_iter: int = 50, reg: float = 0.001) -> PipelineModel:
+def train(history: DataFrame, max_iter: int = 25, reg: float = 0.001, tol: float = 1e-4) -> PipelineModel:
     """Fit the model on labelled rows (a ``label`` column of 0/1)."""
     hasher = FeatureHasher(
         inputCols=NUMERIC + CATEGORICAL, outputCol="features",
         categoricalCols=CATEGORICAL, numFeatures=HASH_WIDTH,
     )
-    lr = LogisticRegression(maxIter=max_iter, regParam=reg, standardization=True)
+    lr = LogisticRegression(maxIter=max_iter, regParam=reg, tol=tol, standardization=True)
     data = model_inputs(history).persist()
     try:
         return Pipeline(stages=[hasher, lr]).fit(data)

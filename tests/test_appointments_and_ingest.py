@@ -194,3 +194,20 @@ def test_stage_folder_round_trip(spark, workspace, tmp_path):
     assert lines.count() == 5
     got = sorted((r["patientid"], r["appointmentid"]) for r in good_rows(parse_lines(lines)).collect())
     assert got == [("P1", 1), ("P2", 2), ("P3", 3)]
+
+
+def test_nightly_run_twice_adds_nothing(spark, workspace):
+    from cairn.plans.ingest import nightly_run
+
+    p = pipeline(spark, workspace)
+    ingest = FileIngest(p.store, p.raw)
+    ingest.create_history()
+    p.raw.append_rows(typed_literals(spark, SAMPLE_APPOINTMENTS))
+    p.full_refresh()
+    p.stream.open()
+    p.define_dashboard()
+    lines = stage(spark, {"a.csv": [HEADER, line("P1", 1), line("P2", 2, "Yes")]})
+    first = nightly_run(p, ingest, lines).count()
+    assert first == 4
+    assert nightly_run(p, ingest, lines).count() == 4
+    assert p.stream.pending().count() == 0
