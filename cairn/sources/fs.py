@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 class FileSystem:
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _path(self, path: str):
@@ -51,10 +52,16 @@ class FileSystem:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        if fs.exists(p):
-            fs.delete(p, False)
-        if not fs.rename(tmp, p):
-            raise OSError(f"could not publish {path}")
+        self._replace(tmp, p)
+
+    def _replace(self, src, dst) -> None:
+        """Rename ``src`` over ``dst`` in one step (FileContext overwrite
+        rename, atomic on HDFS and local disks)."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        context = hadoop.FileContext.getFileContext(dst.toUri(), self._conf)
+        overwrite = self._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context.rename(src, dst, overwrite)
 
     def read_text(self, path: str) -> str | None:
         fs, p = self._path(path)

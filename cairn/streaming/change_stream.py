@@ -234,8 +234,13 @@ class ChangeStream:
         changes = changes.filter(F.col("commit_seq") > F.lit(start))
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
-            top = batch.agg(F.max("commit_seq")).collect()[0][0]
-            apply(batch, f"{self.name}-e{epoch}-b{batch_id}")
+            # The batch is read twice (its last commit, then the apply step).
+            batch = batch.persist()
+            try:
+                top = batch.agg(F.max("commit_seq")).collect()[0][0]
+                apply(batch, f"{self.name}-e{epoch}-b{batch_id}")
+            finally:
+                batch.unpersist()
             if stop_after_write:
                 raise StopAfterWrite(f"stopped after writing batch {batch_id}")
             if top is not None and int(top) > self.position():
