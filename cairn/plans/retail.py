@@ -6,8 +6,9 @@ day and product exist (inner joins), one row per line, repeats kept.
 
 Plan choices for very large fact tables:
 
-* ``date_dim`` (a calendar) and ``products`` are joined as broadcast lookups
-  after a row-count check, so the fact is never shuffled for them.
+* ``date_dim`` (a calendar) is a broadcast lookup.  ``products`` and
+  ``shoppers`` are broadcast while within the checked bound; past it they are
+  shuffle-joined with their hot keys salted (``operators.skew``).
 * Reports aggregate the fact *before* the shopper join.  A ticket's lines
   share day and shopper, and the house card holds about a tenth of all
   lines; pre-aggregating by (day, shopper) shrinks the shuffled rows and
@@ -31,6 +32,7 @@ from cairn.operators.joins import lookup_join
 from cairn.operators.limits import cap_rows, preview
 from cairn.operators.mutate import delete_where
 from cairn.operators.partitioning import spread
+from cairn.operators.skew import skew_safe_join
 from cairn.schemas import MART
 from cairn.sources.store import TableStore
 from cairn.sources.tables import Tables
@@ -61,10 +63,11 @@ def build_mart(
     items = products.select("i_item_sk", "i_product_name", "i_category", "i_class")
     people = shoppers.select("c_customer_sk", "c_customer_id", "c_first_name", "c_last_name")
     j = lookup_join(fact, dates, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
-    j = lookup_join(j, items, F.col("ss_item_sk") == F.col("i_item_sk"))
-    # Shoppers grow with the data; a shuffle join (skewed keys split by
-    # adaptive execution) is used once they pass the broadcast bound.
-    j = lookup_join(j, people, F.col("ss_customer_sk") == F.col("c_customer_sk"))
+    # Products and shoppers grow with the data.  Past the broadcast bound they
+    # are shuffle-joined with their hot keys (popular items, the house card)
+    # salted, so no single task receives a hot key's rows.
+    j = skew_safe_join(j, items, "ss_item_sk", "i_item_sk", key_source=sales)
+    j = skew_safe_join(j, people, "ss_customer_sk", "c_customer_sk", key_source=sales)
     out = j.select(
         F.col("c_customer_sk").alias("id"),
         F.col("c_customer_id").alias("customer_id"),

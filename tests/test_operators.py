@@ -112,3 +112,21 @@ def test_max_before_matches_brute_force(spark):
     for seq, v in data:
         assert got[seq] == running
         running = v if running is None else max(running, v)
+
+
+def test_salted_join_matches_plain_join(spark):
+    from cairn.operators.skew import hot_keys, salted_join
+
+    rnd = random.Random(5)
+    # a third of the fact rows share key 1; NULL and unknown keys drop out
+    fact_rows = [(1 if i % 3 == 0 else rnd.choice([2, 3, 4, 5, None, 99]), i) for i in range(3000)]
+    fact = spark.createDataFrame(fact_rows, "k bigint, v bigint")
+    dim = spark.createDataFrame([(k, f"n{k}") for k in [1, 2, 3, 4, 5]], "dk bigint, name string")
+    hot = hot_keys(fact, "k", partitions=8, fraction=0.5)
+    assert 1 in hot
+    got = salted_join(fact, dim, "k", "dk", hot, partitions=8)
+    assert sorted(got.columns) == ["dk", "k", "name", "v"]
+    plain = fact.join(dim, F.col("k") == F.col("dk"))
+    assert rows(got.select("k", "v", "name")) == rows(plain.select("k", "v", "name"))
+    left = salted_join(fact, dim, "k", "dk", hot, partitions=8, how="left")
+    assert left.count() == fact.count()
