@@ -91,9 +91,24 @@ class TrackedTable:
         return self.store.read(self.feed)
 
     def last_commit(self) -> int:
-        """Largest commit number in the feed, 0 when it is empty."""
-        top = self.changes().agg(F.max("commit_seq")).collect()[0][0]
-        return int(top or 0)
+        """Largest commit number in the feed, 0 when it is empty.
+
+        Kept in a small file updated with every recorded commit, so the
+        ever-growing feed is scanned only once, the first time it is asked."""
+        text = self.store.fs.read_text(self._last_marker())
+        if text:
+            seq, _, seen = text.partition(" ")
+            if seen == self.store.version(self.feed):
+                return int(seq)
+        top = int(self.changes().agg(F.max("commit_seq")).collect()[0][0] or 0)
+        self._remember_last(top)
+        return top
+
+    def _last_marker(self) -> str:
+        return f"{self.store.path(self.feed)}/_LAST_COMMIT"
+
+    def _remember_last(self, seq: int) -> None:
+        self.store.fs.write_text(self._last_marker(), f"{seq} {self.store.version(self.feed)}")
 
     # -- writes -------------------------------------------------------------
     def record(self, change_rows: DataFrame, label: str | None = None) -> int:
@@ -104,7 +119,9 @@ class TrackedTable:
             gen, _ = self.store.current(self.feed)
             part = self.store._committed_parts(self.feed, gen)[label]
             top = self.store.spark.read.parquet(part).agg(F.max("commit_seq")).collect()[0][0]
-            return int(top)
+            return int(top) if top is not None else self.last_commit()
+        if not change_rows.limit(1).collect():
+            return self.last_commit()  # nothing changed: no commit
         seq = self.last_commit() + 1
         rows = change_rows.select(
             F.lit(seq).cast("long").alias("commit_seq"),
@@ -113,6 +130,7 @@ class TrackedTable:
             *self.payload,
         )
         self.store.append(self.feed, rows, label or f"commit-{seq}")
+        self._remember_last(seq)
         return seq
 
     def deliver(self, feed_rows: DataFrame, label: str) -> None:
