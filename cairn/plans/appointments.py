@@ -258,7 +258,7 @@ def approx_distinct_patients_by_neighborhood_job(spark: SparkSession, folder: st
     return distinct_patients_by_neighborhood(_final(spark, folder))
 
 
-# -- reference SQL (DuckDB) over the source tables -------------------------------
+# -- SQL stating the results (DuckDB dialect, over the source tables) -----------
 def transform_sql(rel: str) -> str:
     """The appointment transform in SQL, over a relation with the raw columns."""
     return f"""

@@ -180,7 +180,7 @@ def feed_consistency_check_job(spark: SparkSession, folder: str) -> DataFrame:
     return sales.unionByName(hospital)
 
 
-# -- reference SQL (DuckDB) ----------------------------------------------------------
+# -- SQL stating the results (DuckDB dialect) ----------------------------------------
 def _net_sql(feed: str, cols: Sequence[str], where: str = "true") -> str:
     c = ", ".join(cols)
     return f"""

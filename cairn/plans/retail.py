@@ -410,7 +410,7 @@ def sales_by_date_cached_job(spark: SparkSession, folder: str) -> DataFrame:
     return cache.get("sales_by_date", store.version("campaign_sales"), listing)
 
 
-# -- reference SQL (DuckDB) over the source tables -------------------------------
+# -- SQL stating the results (DuckDB dialect, over the source tables) -----------
 MART_SQL = """
 SELECT c.c_customer_sk AS id, c.c_customer_id AS customer_id, c.c_first_name AS first_name,
        c.c_last_name AS last_name, s.ss_item_sk AS item_id, s.ss_sold_date_sk AS sold_sk,

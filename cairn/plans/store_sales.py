@@ -213,7 +213,7 @@ def sales_final_reconcile_job(spark: SparkSession, folder: str) -> DataFrame:
     return tagged_difference(final, expected, FINAL_COLUMNS, ("final_only", "expected_only"), "side")
 
 
-# -- reference SQL (DuckDB) over the source tables -------------------------------
+# -- SQL stating the results (DuckDB dialect, over the source tables) -----------
 def _net_sql(where: str) -> str:
     return f"""
 SELECT id, product, price, amount, store_id, CASE WHEN score > 0 THEN 'INSERT' ELSE 'DELETE' END AS change_action
