@@ -21,6 +21,7 @@ HEADER = "patientid,appointmentid,gender,scheduledday,appointmentday,age,neighbo
 
 
 def line(pid, appt, no_show="No"):
+    """A made-up appointment line for these tests."""
     return f"{pid},{appt},F,2024-05-01 10:00:00,2024-05-03,40,CENTRAL,0,0,0,0,0,1,{no_show}"
 
 

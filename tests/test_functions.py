@@ -13,6 +13,7 @@ from cairn.schemas import APPOINTMENT_RAW
 
 
 def raw_row(**kw):
+    """A made-up raw appointment row for these tests."""
     base = dict(
         patientid="P1", appointmentid=1, gender="F",
         scheduledday=dt.datetime(2024, 5, 1, 10, 0), appointmentday=dt.datetime(2024, 5, 5),

@@ -21,6 +21,7 @@ PRODUCTS = ("i_item_sk bigint, i_item_id string, i_rec_start_date date, i_rec_en
 
 
 def star(spark):
+    """A made-up star for these tests: names, products and prices are invented."""
     def d(k, day):
         return (k, day, day.year, day.month, day.day, "x", "q")
 
