@@ -277,7 +277,35 @@ def cluster_by_date(store: TableStore, name: str = "campaign_sales",
         ranged = mart.repartitionByRange(max(1, math.ceil(mart.count() / rows_per_file)), F.col("date"))
     clustered = ranged.sortWithinPartitions("date")
     store.replace(name, clustered, schema=MART, tag="clustered-by-date")
-    return store.read(name)
+    stored = store.read(name)
+    # One row per file: the date range it holds, for lookups that open only
+    # the files covering the days they want.  Tagged with the mart's version
+    # so a later rewrite of the mart makes it unusable rather than wrong.
+    ranges = stored.groupBy(F.input_file_name().alias("file")).agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    )
+    store.replace(f"{name}__date_ranges", ranges, tag=store.version(name))
+    return stored
+
+
+def sales_on_dates_clustered(
+    store: TableStore, days: Sequence[str] = DEFAULT_LOOKUP_DAYS, name: str = "campaign_sales"
+) -> DataFrame:
+    """date, price, item_id, customer_id of the stored mart's rows on the given
+    days, opening only the files whose date range covers one of them."""
+    wanted = [dt.date.fromisoformat(d) for d in days]
+    mart = store.read(name)
+    index = f"{name}__date_ranges"
+    if not store.exists(index) or store.current(index)[1] != store.version(name):
+        files = None
+    else:
+        covers = F.lit(False)
+        for d in wanted:
+            covers = covers | ((F.col("first_date") <= F.lit(d)) & (F.col("last_date") >= F.lit(d)))
+        files = [r["file"] for r in store.read(index).filter(covers).select("file").collect()]
+    if files is not None:
+        mart = store.spark.read.schema(MART).parquet(*files) if files else mart.limit(0)
+    return mart.filter(F.col("date").isin(wanted)).select("date", "price", "item_id", "customer_id")
 
 
 def delete_mart_rows(store: TableStore, before: str = DEFAULT_DELETE_BEFORE, name: str = "campaign_sales") -> DataFrame:
@@ -387,6 +415,15 @@ def mart_cluster_by_date_job(spark: SparkSession, folder: str) -> DataFrame:
     return cluster_by_date(store)
 
 
+def sales_on_date_clustered_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and cluster the mart by date, then serve the one-day lookups from
+    the files covering those days."""
+    tune(spark)
+    store = _stored_mart(spark, folder, "sales-on-date-clustered")
+    cluster_by_date(store)
+    return sales_on_dates_clustered(store)
+
+
 def mart_delete_where_job(spark: SparkSession, folder: str) -> DataFrame:
     tune(spark)
     store = _stored_mart(spark, folder, "mart-delete")

@@ -130,3 +130,30 @@ def test_salted_join_matches_plain_join(spark):
     assert rows(got.select("k", "v", "name")) == rows(plain.select("k", "v", "name"))
     left = salted_join(fact, dim, "k", "dk", hot, partitions=8, how="left")
     assert left.count() == fact.count()
+
+
+def test_salting_spreads_a_hot_key(spark):
+    from cairn.operators.skew import hot_keys, salted_join
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        n = 24000
+        fact = spark.range(n).select(
+            F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 500 + 2).alias("k"),
+            F.col("id").alias("v"),
+        )
+        dim = spark.range(1, 600).select(F.col("id").alias("dk"), F.col("id").cast("string").alias("name"))
+        hot = hot_keys(fact, "k", partitions=8, fraction=0.2)
+        assert list(hot) == [1]
+        joined = salted_join(fact, dim, "k", "dk", hot, partitions=8)
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+        assert sum(sizes) == n
+        plain = fact.join(dim, F.col("k") == F.col("dk"))
+        plain_sizes = [r["count"] for r in plain.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+        # the hot key's third of the rows no longer lands in one partition
+        assert max(plain_sizes) > n / 3
+        assert max(sizes) < n / 4
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

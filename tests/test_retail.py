@@ -137,3 +137,17 @@ def test_plans(spark, data_dir):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     # only the needed columns of the fact are read
     assert "ReadSchema: struct<ss_sold_date_sk:bigint,ss_item_sk:bigint,ss_customer_sk:bigint,ss_sales_price:decimal(7,2)>" in plan
+
+
+def test_clustered_lookup_opens_few_files(spark, workspace):
+    s, c, d, p = star(spark)
+    store = TableStore(spark, workspace)
+    retail.write_mart(store, retail.build_mart(s, c, d, p))
+    retail.cluster_by_date(store, rows_per_file=2)
+    files = store.read("campaign_sales__date_ranges").count()
+    got = retail.sales_on_dates_clustered(store, ["2000-12-27"])
+    assert rows(got) == [(dt.date(2000, 12, 27), Decimal("5.00"), 101, "C12")]
+    opened = {r[0] for r in got.select(F.input_file_name()).collect()}
+    assert len(opened) == 1 < files
+    retail.delete_mart_rows(store, before="2000-01-01")  # the mart changes: ranges no longer used
+    assert rows(retail.sales_on_dates_clustered(store, ["2000-12-27"])) == rows(got)
