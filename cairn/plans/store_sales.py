@@ -15,6 +15,8 @@ store table is small (one row per store) and is broadcast after a size check.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from cairn.operators.joins import lookup_join
 from cairn.operators.multiset import ACTION, apply_changes, net_changes, tagged_difference
 from cairn.operators.mutate import classify_matches, upsert
 from cairn.schemas import SALES_FINAL, STAGED_SALES
-from cairn.sources.store import TableStore
+from cairn.sources.store import TableStore, bucket_of
 from cairn.sources.tables import Tables, table_path
 from cairn.streaming.change_stream import ChangeStream, StopAfterWrite, TrackedTable, net_inserts
 
@@ -34,6 +36,11 @@ FINAL = "sales_final_table"
 STREAM = "sales_stream"
 # The capture sequence appends the first window of commits and merges the rest.
 APPEND_WINDOW_END = 500
+# The final table is bucketed by id when large: a merge then rewrites only the
+# buckets its ids fall in.  About this many rows per bucket (a comfortable
+# single-task write); a table that fits one bucket is kept plain.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 8192
 
 
 def enrich(sales: DataFrame, stores: DataFrame) -> DataFrame:
@@ -69,16 +76,23 @@ def merged(final: DataFrame, change_rows: DataFrame, stores: DataFrame) -> DataF
 class SalesCapture:
     """The staging table, its stream and the final table in one workspace."""
 
-    def __init__(self, spark: SparkSession, root: str, stores: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, stores: DataFrame, buckets: int | None = None):
         self.spark = spark
         self.store = TableStore(spark, root)
         self.staging = TrackedTable(self.store, STAGING, STAGED_SALES)
         self.stream = ChangeStream(spark, self.staging, STREAM)
         self.stores = stores
+        self.buckets = buckets
 
     def load_initial(self) -> None:
         """Write the final table from the stored staging snapshot (replacing it)."""
-        self.store.replace(FINAL, initial_load(self.staging.stored(), self.stores), schema=SALES_FINAL)
+        snapshot = self.staging.stored()
+        buckets = self.buckets
+        if buckets is None:
+            buckets = min(MAX_BUCKETS, math.ceil(snapshot.count() / ROWS_PER_BUCKET))
+        if buckets > 1 and not self.store.exists(FINAL):
+            self.store.create_bucketed(FINAL, SALES_FINAL, "id", buckets)
+        self.store.replace(FINAL, initial_load(snapshot, self.stores), schema=SALES_FINAL)
 
     def final(self) -> DataFrame:
         return self.store.read(FINAL)
@@ -92,8 +106,19 @@ class SalesCapture:
             return
         source = merge_source(change_rows, self.stores).persist()
         try:
-            result = upsert(self.final(), source, "id", FINAL_COLUMNS)
-            self.store.replace(FINAL, result, schema=SALES_FINAL, tag=label)
+            layout = self.store.bucketing(FINAL)
+            if layout is None:
+                result = upsert(self.final(), source, "id", FINAL_COLUMNS)
+                self.store.replace(FINAL, result, schema=SALES_FINAL, tag=label)
+                return
+            # Only the buckets holding the batch's ids are read and rewritten.
+            key, n = layout
+            touched = sorted(r[0] for r in source.select(bucket_of(key, n)).distinct().collect())
+            if not touched:
+                return
+            target = self.store.read_buckets(FINAL, touched)
+            result = upsert(target, source, "id", FINAL_COLUMNS)
+            self.store.replace_buckets(FINAL, result, touched, tag=label)
         finally:
             source.unpersist()
 

@@ -17,6 +17,11 @@ Layout of a table folder::
   copying it; later appends add parts beside it.
 * Each write goes to its own attempt folder; a part counts only once Spark has
   committed it (``_SUCCESS``).  Nothing is ever deleted.
+* A table may be *bucketed* by a key (``create_bucketed``): every write lays
+  rows out in ``_bucket=N`` folders by a hash of the key, and
+  ``replace_buckets`` rewrites only some buckets, carrying the other bucket
+  folders into the new generation by reference (listed in ``_EXTERNAL``).
+  An upsert then costs the buckets its keys touch, not the whole table.
 
 One writer per table at a time is assumed.
 """
@@ -26,13 +31,21 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cairn.sources.fs import FileSystem
 
 
+BUCKET = "_bucket"
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """The bucket of a key value (NULL keys share one bucket)."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Bind ``df``'s columns by position to ``schema``: rename and cast."""
     if len(df.columns) != len(schema.fields):
@@ -110,19 +123,57 @@ class TableStore:
         text = self.fs.read_text(f"{self.path(name)}/{gen}/_EXTERNAL")
         return [p for p in (text or "").splitlines() if p]
 
-    # -- reads ------------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        gen, _ = self.current(name)
-        paths = self._external(name, gen) + sorted(self._committed_parts(name, gen).values())
+    def bucketing(self, name: str) -> tuple[str, int] | None:
+        """(key, number of buckets) of a bucketed table, else None."""
+        text = self.fs.read_text(f"{self.path(name)}/_BUCKETS")
+        if not text:
+            return None
+        key, n = text.split()
+        return key, int(n)
+
+    def _bucket_paths(self, name: str, gen: str) -> dict[int, list[str]]:
+        """bucket -> folders holding its rows, in one generation of a bucketed table."""
+        out: dict[int, list[str]] = {}
+        for p in self._external(name, gen):
+            out.setdefault(int(p.rsplit("=", 1)[1]), []).append(p)
+        for part in sorted(self._committed_parts(name, gen).values()):
+            for d in self.fs.list_dirs(part):
+                if d.startswith(f"{BUCKET}="):
+                    out.setdefault(int(d.split("=", 1)[1]), []).append(f"{part}/{d}")
+        return out
+
+    def _read_paths(self, name: str, paths: list[str]) -> DataFrame:
         schema = self.schema(name)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    # -- reads ------------------------------------------------------------
+    def read(self, name: str) -> DataFrame:
+        gen, _ = self.current(name)
+        if self.bucketing(name) is not None:
+            paths = [p for ps in self._bucket_paths(name, gen).values() for p in ps]
+        else:
+            paths = self._external(name, gen) + sorted(self._committed_parts(name, gen).values())
+        return self._read_paths(name, paths)
+
+    def read_buckets(self, name: str, buckets: list[int]) -> DataFrame:
+        """Only the rows of the given buckets of a bucketed table."""
+        gen, _ = self.current(name)
+        found = self._bucket_paths(name, gen)
+        return self._read_paths(name, [p for b in buckets for p in found.get(b, [])])
+
     # -- writes -----------------------------------------------------------
     def _write_part(self, df: DataFrame, name: str, gen: str, label: str) -> str:
         target = f"{self.path(name)}/{gen}/p-{label}~{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(target)
+        layout = self.bucketing(name)
+        if layout is None:
+            df.write.mode("errorifexists").parquet(target)
+        else:
+            # One task per bucket writes it: one file per bucket and write.
+            key, n = layout
+            (df.withColumn(BUCKET, bucket_of(key, n)).repartition(BUCKET)
+             .write.mode("errorifexists").partitionBy(BUCKET).parquet(target))
         return target
 
     def _next_gen(self, name: str) -> str:
@@ -162,6 +213,27 @@ class TableStore:
         self._refresh_view(name)
         return gen
 
+    def create_bucketed(self, name: str, schema: StructType, key: str, buckets: int) -> str:
+        """Create (or empty) a table whose rows are laid out by a hash of ``key``."""
+        self.fs.mkdirs(self.path(name))
+        self.fs.write_text(f"{self.path(name)}/_SCHEMA", schema.json())
+        self.fs.write_text(f"{self.path(name)}/_BUCKETS", f"{key} {buckets}")
+        return self.create(name, schema)
+
+    def replace_buckets(self, name: str, df: DataFrame, buckets: list[int], tag: str = "") -> str:
+        """New generation in which the given buckets hold ``df``'s rows (only
+        rows of those buckets are kept) and every other bucket is unchanged."""
+        key, n = self.bucketing(name)
+        old, _ = self.current(name)
+        keep = [p for b, ps in sorted(self._bucket_paths(name, old).items()) if b not in buckets for p in ps]
+        data = conform(df, self.schema(name)).filter(bucket_of(key, n).isin(list(buckets)))
+        gen = self._next_gen(name)
+        self._write_part(data, name, gen, "base")
+        self.fs.write_text(f"{self.path(name)}/{gen}/_EXTERNAL", "\n".join(keep))
+        self.fs.write_text(f"{self.path(name)}/_CURRENT", f"{gen} {tag}".rstrip())
+        self._refresh_view(name)
+        return gen
+
     def stream_paths(self, name: str) -> list[str]:
         """Glob paths covering the live generation's data files, for a file
         stream source: adopted files first, then every part, present or future."""
