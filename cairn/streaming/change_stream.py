@@ -111,17 +111,18 @@ class TrackedTable:
         self.store.fs.write_text(self._last_marker(), f"{seq} {self.store.version(self.feed)}")
 
     # -- writes -------------------------------------------------------------
-    def record(self, change_rows: DataFrame, label: str | None = None) -> int:
+    def record(self, change_rows: DataFrame, label: str | None = None) -> int | None:
         """Append change rows (payload columns and ``change_action``) to the
-        feed as one new commit; returns its number.  Recording a label that is
-        already in the feed writes nothing and returns that commit's number."""
+        feed as one new commit; returns its number, or None when there are no
+        rows (no commit).  Recording a label that is already in the feed
+        writes nothing and returns that commit's number."""
         if label is not None and self.store.has_part(self.feed, label):
             gen, _ = self.store.current(self.feed)
             part = self.store._committed_parts(self.feed, gen)[label]
             top = self.store.spark.read.parquet(part).agg(F.max("commit_seq")).collect()[0][0]
-            return int(top) if top is not None else self.last_commit()
+            return None if top is None else int(top)
         if not change_rows.limit(1).collect():
-            return self.last_commit()  # nothing changed: no commit
+            return None
         seq = self.last_commit() + 1
         rows = change_rows.select(
             F.lit(seq).cast("long").alias("commit_seq"),
@@ -137,17 +138,22 @@ class TrackedTable:
         """Append already-numbered change rows (full feed schema) to the feed."""
         self.store.append(self.feed, feed_rows.select(*feed_schema(self.schema).names), label)
 
-    def append_rows(self, rows: DataFrame, label: str | None = None) -> int:
-        """Append rows to the stored table, recording them as one INSERT commit.
+    def append_rows(self, rows: DataFrame, label: str | None = None) -> int | None:
+        """Append rows to the stored table, recording them as one INSERT commit
+        (None when there are no rows).
 
         The feed is written first: it is the commit point.  Repeating a call
         with the same label after a failure writes nothing twice."""
-        in_step = self.base_commit() == self.last_commit()
         label = label or f"rows-{uuid.uuid4().hex}"
         seq = self.record(rows.select(*self.payload, F.lit("INSERT").alias(ACTION)), label)
+        if seq is None:
+            return None
         self.store.append(self.name, rows.select(*self.payload), label)
-        if in_step:
-            self._set_base_commit(seq)
+        base = self.base_commit()
+        if seq <= base:
+            pass  # already reflected (a repeated call)
+        elif seq == base + 1:
+            self._set_base_commit(seq)  # the stored table was up to date
         elif seq not in self._also_applied():
             done = self._also_applied() + [seq]
             self.store.fs.write_text(
@@ -169,6 +175,8 @@ class TrackedTable:
             new.withColumn(ACTION, F.lit("INSERT"))
         )
         seq = self.record(changes)
+        if seq is None:
+            return None
         self.store.replace(self.name, update_where(current, cond, assignments), tag=f"commit-{seq}")
         self._set_base_commit(seq)
         return seq
