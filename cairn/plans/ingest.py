@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cairn.config import new_workspace, tune
 from cairn.functions.csv_lines import RAW_COLUMNS, convert_fields, good_rows, parse_lines
-from cairn.plans.appointments import DASHBOARD_VIEW, AppointmentPipeline, pipeline_from
+from cairn.plans.appointments import DASHBOARD_VIEW, AppointmentPipeline, pipeline_from, transform_sql
 from cairn.sources.store import TableStore
 from cairn.sources.tables import Tables, table_path
 from cairn.streaming.ingest import FileIngest, LoadError, ingest_status, quarantine, stage_listing
@@ -149,3 +149,79 @@ SELECT * FROM (VALUES
   ('P100188888E', 10003::BIGINT, 'F', TIMESTAMP '2024-06-01 10:00:00', TIMESTAMP '2024-06-05 00:00:00',
    26::BIGINT, 'CALIFORNIA', 1::BIGINT, 0::BIGINT, 0::BIGINT, 0::BIGINT, 0::BIGINT, 1::BIGINT, 'YES'))
 """
+
+_RAW = ", ".join(RAW_COLUMNS)
+_INTEGER = ["appointmentid", "age", "scholarship", "hipertension", "diabetes", "alcoholism",
+            "handcap", "sms_received"]
+_NUMERAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+_STAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z)?"
+
+
+def _field(i: int) -> str:
+    return f"v[{i + 1}]"
+
+
+def _typed(i: int, name: str) -> str:
+    f = _field(i)
+    if name in _INTEGER:
+        return f"TRY_CAST(TRY_CAST({f} AS DECIMAL(38,0)) AS BIGINT) AS {name}"
+    if name in ("scheduledday", "appointmentday"):
+        return f"TRY_CAST(replace(replace({f}, 'T', ' '), 'Z', '') AS TIMESTAMP) AS {name}"
+    return f"{f} AS {name}"
+
+
+_BAD_NUMBER = " OR ".join(
+    f"({_field(i)} IS NOT NULL AND (NOT regexp_full_match({_field(i)}, '{_NUMERAL}') "
+    f"OR TRY_CAST(TRY_CAST({_field(i)} AS DECIMAL(38,0)) AS BIGINT) IS NULL))"
+    for i, n in enumerate(RAW_COLUMNS) if n in _INTEGER
+)
+_BAD_STAMP = " OR ".join(
+    f"({_field(i)} IS NOT NULL AND (NOT regexp_full_match({_field(i)}, '{_STAMP}') "
+    f"OR TRY_CAST(replace(replace({_field(i)}, 'T', ' '), 'Z', '') AS TIMESTAMP) IS NULL))"
+    for i, n in enumerate(RAW_COLUMNS) if n in ("scheduledday", "appointmentday")
+)
+PARSED_LINES_SQL = f"""
+WITH b AS (
+  SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS body FROM appointment_csv WHERE line_no > 1),
+t AS (
+  SELECT *, regexp_extract_all(body || ',', '("(?:[^"]|"")*"|[^,"]*),', 1) AS tok FROM b WHERE body <> ''),
+f AS (
+  SELECT *, array_to_string(tok, ',') = body AS ok,
+         list_transform(tok, lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"')
+                                       WHEN x = '' THEN NULL ELSE x END) AS v
+  FROM t)
+SELECT file_name, line_no, line,
+  CASE WHEN NOT ok OR len(v) <> 14 THEN 'field_count'
+       WHEN length(v[1]) > 50 THEN 'too_long'
+       WHEN {_BAD_NUMBER} THEN 'bad_number'
+       WHEN {_BAD_STAMP} THEN 'bad_timestamp' END AS reason,
+  {", ".join(_typed(i, n) for i, n in enumerate(RAW_COLUMNS))}
+FROM f
+"""
+CSV_PARSE_SQL = f"SELECT file_name, line_no, {_RAW} FROM ({PARSED_LINES_SQL}) WHERE reason IS NULL"
+CSV_QUARANTINE_SQL = f"SELECT file_name, line_no, line, reason FROM ({PARSED_LINES_SQL}) WHERE reason IS NOT NULL"
+_PENDING = f"SELECT * FROM ({PARSED_LINES_SQL}) p WHERE p.file_name NOT IN (SELECT file_name FROM loaded_files)"
+PIPE_REFRESH_SQL = f"""
+WITH p AS ({_PENDING})
+SELECT {_RAW} FROM appointment_raw
+UNION ALL
+SELECT {_RAW} FROM p WHERE file_name NOT IN (SELECT file_name FROM p WHERE reason IS NOT NULL)
+"""
+BULK_LOAD_SQL = f"""
+WITH p AS ({_PENDING})
+SELECT {_RAW} FROM appointment_raw
+UNION ALL
+SELECT {_RAW} FROM p WHERE NOT EXISTS (SELECT 1 FROM p WHERE reason IS NOT NULL)
+"""
+NIGHTLY_RUN_SQL = f"""
+WITH p AS ({_PENDING}),
+loaded AS (SELECT {_RAW} FROM p WHERE file_name NOT IN (SELECT file_name FROM p WHERE reason IS NOT NULL)),
+changes AS (
+  SELECT {_RAW}, CASE change_action WHEN 'INSERT' THEN 1 WHEN 'DELETE' THEN -1 ELSE 0 END AS d FROM appointment_feed
+  UNION ALL SELECT {_RAW}, 1 FROM loaded),
+n AS (SELECT {_RAW}, SUM(d) AS n FROM changes GROUP BY ALL HAVING SUM(d) > 0),
+ins AS (SELECT {_RAW} FROM n, range(n::BIGINT))
+{transform_sql("SELECT * FROM appointment_raw")}
+UNION ALL
+{transform_sql("SELECT * FROM ins")}
+"""
