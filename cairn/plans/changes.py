@@ -230,3 +230,35 @@ FROM ({STREAM_PEEK_SQL}) GROUP BY change_action
 UNION ALL
 SELECT 'hospital_stream', change_action, COUNT(*) FROM ({APPOINTMENT_STREAM_PEEK_SQL}) GROUP BY change_action
 """
+
+
+def _findings_sql(feed_name: str, base: str, feed: str, cols: Sequence[str], id_col: str) -> str:
+    c = ", ".join(cols)
+    part = f"PARTITION BY {c} ORDER BY commit_seq"
+    return f"""
+SELECT * FROM (
+  WITH ev AS (
+    SELECT {c}, 0::BIGINT AS commit_seq, COUNT(*) AS d FROM {base} GROUP BY ALL
+    UNION ALL
+    SELECT {c}, commit_seq, SUM(CASE change_action WHEN 'INSERT' THEN 1 WHEN 'DELETE' THEN -1 ELSE 0 END)
+    FROM {feed} GROUP BY ALL),
+  e AS (SELECT {c}, commit_seq, SUM(d) AS d FROM ev GROUP BY ALL),
+  w AS (SELECT *, SUM(d) OVER ({part} ROWS UNBOUNDED PRECEDING) AS s FROM e),
+  r AS (SELECT *, GREATEST(0, -MIN(s) OVER ({part} ROWS UNBOUNDED PRECEDING)) AS r FROM w),
+  o AS (SELECT *, r - COALESCE(LAG(r) OVER ({part}), 0) AS n FROM r)
+  SELECT '{feed_name}' AS feed, commit_seq, 'orphan_delete' AS reason, {id_col}::BIGINT AS id
+  FROM o, range(n::BIGINT) WHERE n > 0 AND commit_seq > 0)
+UNION ALL
+SELECT * FROM (
+  WITH cm AS (SELECT commit_seq, MIN(committed_at) AS f, MAX(committed_at) AS l FROM {feed} GROUP BY 1),
+  p AS (SELECT commit_seq, f, MAX(l) OVER (ORDER BY commit_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+        FROM cm)
+  SELECT '{feed_name}', commit_seq, 'clock_behind', NULL::BIGINT FROM p WHERE f < prev)
+"""
+
+
+FEED_CONSISTENCY_SQL = (
+    _findings_sql("staged_sales_feed", "staged_sales", "staged_sales_feed", SALES_PAYLOAD, "id")
+    + " UNION ALL "
+    + _findings_sql("appointment_feed", "appointment_raw", "appointment_feed", RAW_PAYLOAD, "appointmentid")
+)
