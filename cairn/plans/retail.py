@@ -20,7 +20,6 @@ Plan choices for very large fact tables:
 from __future__ import annotations
 
 import datetime as dt
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cairn.config import new_workspace, tune
 from cairn.operators.approx import distinct_estimate
-from cairn.operators.joins import lookup_join
+from cairn.operators.joins import bounded_broadcast, lookup_join
 from cairn.operators.limits import cap_rows, preview
 from cairn.operators.mutate import delete_where
 from cairn.operators.partitioning import spread
@@ -39,6 +38,8 @@ from cairn.sources.tables import Tables
 
 # The mart is capped at this many rows; any rows beyond it may be dropped.
 MART_MAX_ROWS = 1_000_000_000
+# Rows per file when the mart is rewritten clustered by date.
+CLUSTER_ROWS_PER_FILE = 4_000_000
 # Days looked up by the one-day lookup report unless others are given.
 DEFAULT_LOOKUP_DAYS = ("2000-10-15", "2000-12-27")
 # Sales before this day are removed by the default mart deletion.
@@ -51,14 +52,21 @@ LISTING_COLUMNS = [
 
 # -- building the mart -------------------------------------------------------
 def build_mart(
-    sales: DataFrame, shoppers: DataFrame, date_dim: DataFrame, products: DataFrame
+    sales: DataFrame, shoppers: DataFrame, date_dim: DataFrame, products: DataFrame,
+    parallel_input: bool = False,
 ) -> DataFrame:
     """The 14-column campaign mart, one row per sale line with a known shopper,
-    day and product.  Values pass through unchanged."""
+    day and product.  Values pass through unchanged.
+
+    ``parallel_input`` spreads a fact with fewer partitions than cores before
+    the joins (for jobs that write the mart; a no-op for large facts).
+    """
     fact = sales.select(
         "ss_customer_sk", "ss_item_sk", "ss_sold_date_sk", "ss_sold_time_sk",
         "ss_quantity", "ss_sales_price", "ss_ticket_number",
     )
+    if parallel_input:
+        fact = spread(fact)
     dates = date_dim.select("d_date_sk", "d_date")
     items = products.select("i_item_sk", "i_product_name", "i_category", "i_class")
     people = shoppers.select("c_customer_sk", "c_customer_id", "c_first_name", "c_last_name")
@@ -261,31 +269,44 @@ def write_mart(store: TableStore, mart: DataFrame, max_rows: int = MART_MAX_ROWS
 
 
 def cluster_by_date(store: TableStore, name: str = "campaign_sales",
-                    rows_per_file: int | None = None) -> DataFrame:
+                    rows_per_file: int = CLUSTER_ROWS_PER_FILE) -> DataFrame:
     """Rewrite a stored mart so each file holds a date range no other file
     overlaps; the old version stays live until the new one is complete.
 
-    Range partitioning sends all rows of a date to one partition.  By default
-    adaptive execution merges neighbouring ranges up to its target partition
-    size, which keeps ranges disjoint; ``rows_per_file`` fixes the file count
-    from the row count instead.
+    Rows per date are counted first (one column; a calendar's worth of rows
+    comes back), consecutive dates are grouped into ranges of about
+    ``rows_per_file`` rows, and each range is written by one task as one file
+    in its own folder.  A date is never split, so a single very large date
+    makes one large file.  The ranges are recorded with the folders, so
+    one-day lookups open only the folders covering their days.
     """
+    spark = store.spark
     mart = store.read(name)
-    if rows_per_file is None:
-        ranged = mart.repartitionByRange(F.col("date"))
-    else:
-        ranged = mart.repartitionByRange(max(1, math.ceil(mart.count() / rows_per_file)), F.col("date"))
-    clustered = ranged.sortWithinPartitions("date")
-    store.replace(name, clustered, schema=MART, tag="clustered-by-date")
-    stored = store.read(name)
-    # One row per file: the date range it holds, for lookups that open only
-    # the files covering the days they want.  Tagged with the mart's version
-    # so a later rewrite of the mart makes it unusable rather than wrong.
-    ranges = stored.groupBy(F.input_file_name().alias("file")).agg(
-        F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    per_day = mart.groupBy("date").count().collect()
+    days = sorted((r["date"], r["count"]) for r in per_day if r["date"] is not None)
+    # Small marts still get one range per core, so the rewrite stays parallel.
+    total = sum(n for _, n in days)
+    target = max(1, min(rows_per_file, -(-total // spark.sparkContext.defaultParallelism)))
+    ranges: list[list] = []  # [first, last, rows]
+    range_of: list[tuple[dt.date, int]] = []
+    for day, n in days:
+        if not ranges or ranges[-1][2] + n > target:
+            ranges.append([day, day, 0])
+        ranges[-1][1] = day
+        ranges[-1][2] += n
+        range_of.append((day, len(ranges) - 1))
+    undated = len(ranges)  # rows without a date get a range of their own
+    mapping = spark.createDataFrame(range_of, "date date, _range int")
+    assigned = mart.join(bounded_broadcast(mapping), "date", "left").select(
+        *[F.col(f.name) for f in MART.fields],
+        F.coalesce(F.col("_range"), F.lit(undated)).alias("_range"),
     )
-    store.replace(f"{name}__date_ranges", ranges, tag=store.version(name))
-    return stored
+    clustered = assigned.repartition(undated + 1, "_range").sortWithinPartitions("date")
+    folders = store.replace_split(name, clustered, "_range", schema=MART, tag="clustered-by-date")
+    bounds = [(folders[i], first, last) for i, (first, last, _) in enumerate(ranges) if i in folders]
+    index = spark.createDataFrame(bounds, "location string, first_date date, last_date date")
+    store.replace(f"{name}__date_ranges", index, tag=store.version(name))
+    return store.read(name)
 
 
 def sales_on_dates_clustered(
@@ -302,7 +323,7 @@ def sales_on_dates_clustered(
         covers = F.lit(False)
         for d in wanted:
             covers = covers | ((F.col("first_date") <= F.lit(d)) & (F.col("last_date") >= F.lit(d)))
-        files = [r["file"] for r in store.read(index).filter(covers).select("file").collect()]
+        files = [r["location"] for r in store.read(index).filter(covers).select("location").collect()]
     if files is not None:
         mart = store.spark.read.schema(MART).parquet(*files) if files else mart.limit(0)
     return mart.filter(F.col("date").isin(wanted)).select("date", "price", "item_id", "customer_id")
@@ -391,7 +412,7 @@ def sales_by_date_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stored_mart(spark: SparkSession, folder: str, purpose: str) -> TableStore:
     store = TableStore(spark, new_workspace(spark, purpose))
-    write_mart(store, build_mart(*_star(spark, folder)))
+    write_mart(store, build_mart(*_star(spark, folder), parallel_input=True))
     return store
 
 
@@ -399,7 +420,7 @@ def campaign_sales_build_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the mart; returns the stored table."""
     tune(spark)
     store = TableStore(spark, new_workspace(spark, "campaign-sales"))
-    return write_mart(store, build_mart(*_star(spark, folder)))
+    return write_mart(store, build_mart(*_star(spark, folder), parallel_input=True))
 
 
 def retail_daily_report_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cairn.sources.fs import FileSystem
 
@@ -234,6 +234,33 @@ class TableStore:
         self._refresh_view(name)
         return gen
 
+    def replace_split(
+        self, name: str, df: DataFrame, split_col: str, schema: StructType | None = None, tag: str = ""
+    ) -> dict[int, str]:
+        """Replace the table with ``df`` written as one folder per value of the
+        integer column ``split_col`` (the column itself is not stored).
+
+        Returns value -> folder.  The new generation lists the folders, so the
+        table reads as usual and a reader may also open single folders.
+        """
+        schema = schema or self.schema(name)
+        with_split = StructType(schema.fields + [StructField(split_col, IntegerType(), True)])
+        data = conform(df, with_split)
+        if not self.fs.exists(f"{self.path(name)}/_SCHEMA"):
+            self.fs.mkdirs(self.path(name))
+            self.fs.write_text(f"{self.path(name)}/_SCHEMA", schema.json())
+        gen = self._next_gen(name)
+        target = f"{self.path(name)}/{gen}/r-{uuid.uuid4().hex[:8]}"
+        data.write.mode("errorifexists").partitionBy(split_col).parquet(target)
+        folders = {
+            int(d.split("=", 1)[1]): f"{target}/{d}"
+            for d in self.fs.list_dirs(target) if d.startswith(f"{split_col}=")
+        }
+        self.fs.write_text(f"{self.path(name)}/{gen}/_EXTERNAL", "\n".join(folders[k] for k in sorted(folders)))
+        self.fs.write_text(f"{self.path(name)}/_CURRENT", f"{gen} {tag}".rstrip())
+        self._refresh_view(name)
+        return folders
+
     def stream_paths(self, name: str) -> list[str]:
         """Glob paths covering the live generation's data files, for a file
         stream source: adopted files first, then every part, present or future."""
