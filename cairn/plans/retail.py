@@ -101,9 +101,8 @@ def _dated_fact(sales: DataFrame, date_dim: DataFrame, products: DataFrame, cols
     dates = date_dim.select("d_date_sk", "d_date")
     fact = lookup_join(fact, dates, F.col("ss_sold_date_sk") == F.col("d_date_sk")).drop("d_date_sk")
     # products.i_item_sk is unique, so the inner join is a semi join.
-    return lookup_join(
-        fact, products.select("i_item_sk"), F.col("ss_item_sk") == F.col("i_item_sk"), "left_semi"
-    )
+    return skew_safe_join(fact, products.select("i_item_sk"), "ss_item_sk", "i_item_sk", "left_semi",
+                          key_source=sales)
 
 
 def _star(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
@@ -205,7 +204,7 @@ def dropped_rows(sales: DataFrame, shoppers: DataFrame, date_dim: DataFrame, pro
     dates = date_dim.select(F.col("d_date_sk"), F.lit(True).alias("_has_date"))
     items = products.select(F.col("i_item_sk"), F.lit(True).alias("_has_item"))
     f = lookup_join(fact, dates, F.col("ss_sold_date_sk") == F.col("d_date_sk"), "left")
-    f = lookup_join(f, items, F.col("ss_item_sk") == F.col("i_item_sk"), "left")
+    f = skew_safe_join(f, items, "ss_item_sk", "i_item_sk", "left", key_source=sales)
     date_state = (F.when(F.col("ss_sold_date_sk").isNull(), "null_date")
                   .when(F.col("_has_date").isNull(), "unknown_date"))
     item_state = (F.when(F.col("ss_item_sk").isNull(), "null_item")
