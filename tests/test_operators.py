@@ -157,3 +157,15 @@ def test_salting_spreads_a_hot_key(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_distinct_estimate_small_exact_large_close(spark):
+    from cairn.operators.approx import distinct_estimate
+
+    big = spark.range(30000).select(F.lit("big").alias("g"), (F.col("id") % 25000).alias("v"))
+    small = spark.createDataFrame([("small", 1), ("small", 2), ("small", 2), (None, 7)], "g string, v long")
+    empty = spark.createDataFrame([("empty", None)], "g string, v long")
+    df = big.unionByName(small).unionByName(empty)
+    got = {r["g"]: r["n"] for r in distinct_estimate(df, ["g"], "v", "n").collect()}
+    assert got["small"] == 2.0 and got[None] == 1.0 and got["empty"] == 0.0
+    assert abs(got["big"] - 25000) <= 0.05 * 25000
