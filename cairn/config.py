@@ -28,29 +28,34 @@ RUNTIME_SETTINGS = {
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs are designed for."""
+    """Apply the runtime settings the jobs are designed for, and make sure
+    ``DataFrame.checkpoint()`` writes to the shared folder."""
     for key, value in RUNTIME_SETTINGS.items():
         spark.conf.set(key, value)
+    shared_root(spark)
     return spark
 
 
+# Fallback folders of local sessions started without spark.checkpoint.dir
+# (which cannot be set on a running session), one per application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job state, from ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a new temporary folder, recorded
-    in the session so later calls agree.  Any other session must name one.
+    A local session without the setting gets one new temporary folder for the
+    life of the application.  Any other session must name one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir must name a shared folder for job state"
-        )
-    root = tempfile.mkdtemp(prefix="cairn-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root + "/rdd")
+    if not root:
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for job state")
+        root = _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="cairn-"))
+    root = root.rstrip("/")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root + "/rdd")
     return root
 
 

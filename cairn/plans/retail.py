@@ -191,7 +191,7 @@ def approx_daily_distinct_customers(
     pre = fact.select("d_date", "ss_customer_sk").distinct()
     j = lookup_join(pre, shoppers.select("c_customer_sk", "c_customer_id"),
                     F.col("ss_customer_sk") == F.col("c_customer_sk"))
-    pairs = j.select(F.col("d_date").alias("date"), F.col("c_customer_id")).persist()
+    pairs = j.select(F.col("d_date").alias("date"), F.col("c_customer_id")).checkpoint()
     return distinct_estimate(pairs, ["date"], "c_customer_id", "distinct_customers", rsd)
 
 
