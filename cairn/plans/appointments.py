@@ -40,7 +40,7 @@ def final_rows(raw: DataFrame, feed: DataFrame) -> DataFrame:
     return transform_appointments(raw).unionByName(transform_appointments(net_inserts(feed, RAW_COLUMNS)))
 
 
-def run_job(store: TableStore, source: str, transform, target: str) -> str:
+def run_transform(store: TableStore, source: str, transform, target: str) -> str:
     """Read ``source``, transform it, replace ``target`` (keeping its declared
     schema) and return a status string: a stored procedure as a Spark job."""
     schema = store.schema(target) if store.exists(target) else APPOINTMENT_FINAL
@@ -59,7 +59,7 @@ class AppointmentPipeline:
 
     def full_refresh(self) -> str:
         """Rebuild the final table from the stored raw table."""
-        return run_job(self.store, RAW, transform_appointments, FINAL)
+        return run_transform(self.store, RAW, transform_appointments, FINAL)
 
     def rebuild_and_reopen(self) -> str:
         """Rebuild the final table from the raw table as it stands after every

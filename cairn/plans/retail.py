@@ -384,7 +384,7 @@ def approx_daily_distinct_customers_job(spark: SparkSession, folder: str) -> Dat
     return approx_daily_distinct_customers(*_star(spark, folder))
 
 
-def dropped_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+def mart_dropped_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     tune(spark)
     return dropped_rows(*_star(spark, folder))
 
