@@ -34,6 +34,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
+def fit_broadcast(*dfs: DataFrame) -> list[bool]:
+    """For each DataFrame, whether its row count is within the broadcast
+    bound; all counted in one job (a union of tagged scans, one aggregation)."""
+    tagged = [df.select(F.lit(i).alias("_side")) for i, df in enumerate(dfs)]
+    union = tagged[0]
+    for t in tagged[1:]:
+        union = union.unionByName(t)
+    counts = {r["_side"]: r["count"] for r in union.groupBy("_side").count().collect()}
+    return [counts.get(i, 0) <= broadcast_bound(df) for i, df in enumerate(dfs)]
+
+
 def lookup_join(
     fact: DataFrame,
     lookup: DataFrame,

@@ -75,15 +75,16 @@ def salted_join(
 
 def skew_safe_join(
     fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str, how: str = "inner",
-    key_source: DataFrame | None = None,
+    key_source: DataFrame | None = None, fits: bool | None = None,
 ) -> DataFrame:
     """Broadcast join when ``lookup`` is small, else a salted shuffle join.
 
     Hot keys are sampled from ``key_source`` (default ``fact``): pass the
     stored table the fact comes from, so sampling scans one column of it
-    rather than recomputing an intermediate result.
+    rather than recomputing an intermediate result.  ``fits`` passes a size
+    check already made (see ``joins.fit_broadcast``).
     """
-    if fits_broadcast(lookup):
+    if fits if fits is not None else fits_broadcast(lookup):
         return fact.join(F.broadcast(lookup), F.col(fact_key) == F.col(lookup_key), how)
     partitions = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = hot_keys(key_source if key_source is not None else fact, fact_key, partitions)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cairn.config import new_workspace, tune
 from cairn.operators.approx import distinct_estimate
-from cairn.operators.joins import bounded_broadcast, lookup_join
+from cairn.operators.joins import bounded_broadcast, fit_broadcast, lookup_join
 from cairn.operators.limits import cap_rows, preview
 from cairn.operators.mutate import delete_where
 from cairn.operators.partitioning import spread
@@ -70,12 +70,13 @@ def build_mart(
     dates = date_dim.select("d_date_sk", "d_date")
     items = products.select("i_item_sk", "i_product_name", "i_category", "i_class")
     people = shoppers.select("c_customer_sk", "c_customer_id", "c_first_name", "c_last_name")
-    j = lookup_join(fact, dates, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
+    small_dates, small_items, small_people = fit_broadcast(dates, items, people)
+    j = fact.join(F.broadcast(dates) if small_dates else dates, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
     # Products and shoppers grow with the data.  Past the broadcast bound they
     # are shuffle-joined with their hot keys (popular items, the house card)
     # salted, so no single task receives a hot key's rows.
-    j = skew_safe_join(j, items, "ss_item_sk", "i_item_sk", key_source=sales)
-    j = skew_safe_join(j, people, "ss_customer_sk", "c_customer_sk", key_source=sales)
+    j = skew_safe_join(j, items, "ss_item_sk", "i_item_sk", key_source=sales, fits=small_items)
+    j = skew_safe_join(j, people, "ss_customer_sk", "c_customer_sk", key_source=sales, fits=small_people)
     out = j.select(
         F.col("c_customer_sk").alias("id"),
         F.col("c_customer_id").alias("customer_id"),
