@@ -7,8 +7,8 @@
 2. Documents with equal sets form a class; only one of each class goes on.
 3. Sketches are cut into bands.  Classes sharing a band meet in a bucket.
 4. Every bucket member is verified against the bucket's smallest id on full
-   shingle sets.  In buckets that still hold several components, the members
-   outside the largest one are verified against all others.  So a bucket of n
+   shingle sets.  In buckets that still hold several components, members of
+   different components are compared too, in blocks.  So a bucket of n alike
    copies costs about n comparisons, and no pair of a bucket is left open.
 """
 
@@ -30,6 +30,8 @@ from cairn.operators.joins import bounded_broadcast
 # million; one at 0.85 with 1 in 10**8.
 BANDS = 32
 BAND_ROWS = 5
+# Documents compared with each other at a time.
+BLOCK_SIZE = 128
 
 
 def sketch(shingles: np.ndarray, bins: int) -> np.ndarray:
@@ -119,6 +121,96 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
     return stored(rows.mapInArrow(_similar(n, percent), "a bigint, b bigint"), "similar")
 
 
+def _pack(n: int):
+    """Replace a text by its shingle set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [_shingles(t.as_py(), n).view(np.int64) for t in batch.column("text")]
+            columns = [batch.column(c) for c in ("block", "id", "label", "bands")]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(sets, pa.list_(pa.int64()))], ["block", "id", "label", "bands", "shingles"]
+            )
+
+    return run
+
+
+def _block_links(percent: int):
+    """Links between the documents of two blocks that share a band and not a component."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for i in range(batch.num_rows):
+                one, two = ({f: batch.column(c)[i].values.field(f) for f in ("id", "label", "bands", "shingles")}
+                            for c in (0, 1))
+                ids, others = one["id"].to_numpy(), two["id"].to_numpy()
+                labels, other_labels = one["label"].to_numpy(), two["label"].to_numpy()
+                bands = one["bands"].flatten().to_numpy().reshape(-1, BANDS)
+                other_bands = two["bands"].flatten().to_numpy().reshape(-1, BANDS)
+                sizes = one["shingles"].value_lengths().to_numpy()
+                other_sizes = two["shingles"].value_lengths().to_numpy()
+                both = np.concatenate([one["shingles"].flatten().to_numpy(), two["shingles"].flatten().to_numpy()])
+                codes = np.unique(both, return_inverse=True)[1]
+                starts = np.concatenate([[0], np.cumsum(sizes)])
+                other_codes = codes[starts[-1]:]
+                other_starts = np.concatenate([[0], np.cumsum(other_sizes)[:-1]])
+                marked = np.zeros(codes.max() + 1, np.int64)
+                for k in range(len(ids)):
+                    meet = (bands[k] == other_bands).any(axis=1) & (labels[k] != other_labels)
+                    if not meet.any():
+                        continue
+                    own = codes[starts[k]:starts[k + 1]]
+                    marked[own] = 1
+                    common = np.add.reduceat(marked[other_codes], other_starts)
+                    marked[own] = 0
+                    similar = 100 * common >= percent * (sizes[k] + other_sizes - common)
+                    found += [(int(ids[k]), int(o)) for o in others[meet & similar]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([p[0] for p in found], pa.int64()), pa.array([p[1] for p in found], pa.int64())], ["a", "b"]
+            )
+
+    return run
+
+
+def _remaining_links(unsettled: DataFrame, classes: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links between members of one bucket that lie in different components so far.
+
+    ``unsettled`` holds all members of buckets with several components.  The
+    documents are packed into blocks of about BLOCK_SIZE, near each other if they
+    share a hub.  Blocks that meet in a bucket are compared as a whole, so no
+    pair of documents becomes a row unless it is a link.
+    """
+    near = unsettled.groupBy("id").agg(F.min("hub").alias("near"), F.first("label").alias("label"))
+    near = stored(near, "open")
+    counts = near.groupBy("near").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("parts"))
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    blocks = stored(
+        near.join(counts.select(rekeyed("near").alias("near"), "parts"), "near")
+        .select("id", "label", F.xxhash64("near", part).alias("block")),
+        "blocks",
+    )
+    packed = stored(
+        texts.join(bounded_broadcast(blocks), "id")
+        .join(classes.select("id", "bands"), "id")
+        .mapInArrow(_pack(n), "block bigint, id bigint, label bigint, bands array<bigint>, shingles array<bigint>")
+        .dropDuplicates(["id"])
+        .groupBy("block").agg(F.collect_list(F.struct("id", "label", "bands", "shingles")).alias("docs")),
+        "packed",
+    )
+    meeting = stored(unsettled.select("key", "id").join(blocks, "id").select("key", "block").distinct(), "meeting")
+    pairs = (
+        meeting.withColumnRenamed("block", "one").join(meeting.withColumnRenamed("block", "two"), "key")
+        .where("one <= two").select("one", "two").distinct()
+    )
+    rows = (
+        pairs.repartition("one", "two")
+        .join(packed.toDF("one", "docs_one"), "one").join(packed.toDF("two", "docs_two"), "two")
+        .select("docs_one", "docs_two")
+    )
+    return stored(rows.mapInArrow(_block_links(percent), "a bigint, b bigint"), "late-links")
+
+
 def near_duplicates(
     docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -167,23 +259,9 @@ def near_duplicates(
         .select("key", "id", "n", "hub", F.coalesce("component", "id").alias("label")),
         "labelled",
     )
-    # Pairs of a bucket with different labels have an end outside its largest component.
-    mixed = stored(
-        placed.groupBy("key", "label").count()
-        .groupBy("key").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("labels"))
-        .where("labels > 1").select("key", "main"),
-        "mixed",
-    )
-    open_members = placed.join(mixed, "key")
-    rest = open_members.where("label != main and id != hub").select("key", "id", "n", "label")
-    others = placed.select("key", F.col("id").alias("other"), F.col("n").alias("other_n"),
-                           F.col("label").alias("other_label"), "hub")
-    more = (
-        rest.join(others, "key")
-        .where(F.expr("label != other_label and other != hub and " + fits.format("n", "other_n")))
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    )
-    links = links.union(_verified(more, texts, words, percent))
+    mixed = placed.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
+    unsettled = stored(placed.join(mixed.select(rekeyed("key").alias("key")), "key"), "unsettled")
+    links = links.union(_remaining_links(unsettled, classes, texts, words, percent))
     # Rows that share an id but not a text tie their classes together.
     same_id = linkable.join(classes.select("digest_1", "digest_2", F.col("id").alias("first")), ["digest_1", "digest_2"])
     same_id = stored(same_id.select("id", "first").distinct(), "members")
