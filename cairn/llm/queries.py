@@ -5,10 +5,11 @@ Each function takes (spark, folder) and returns its operator's whole result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import mixing, near_duplicates, sharding
+from cairn.llm import mixing, near_duplicates, sharding, toxicity
+from cairn.operators.joins import bounded_broadcast
 from cairn.sources.tables import read_table
 
 
@@ -35,3 +36,23 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, on two-word shingles."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), words=2)
+
+
+def _held_out() -> Column:
+    """One document in five, by id, whose label is never learnt from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.ToxicityModel:
+    """The toxicity model learnt from ``docs`` and the folder's labels."""
+    labels = read_table(spark, folder, "labels").where(~_held_out()).select("doc_id", F.col("toxic").alias("label"))
+    labels = labels.dropDuplicates(["doc_id"])
+    known = docs.select("doc_id", "text").join(bounded_broadcast(labels), "doc_id", "left")
+    return toxicity.train(known.select("text", "label"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.with_score(docs, toxicity_model(spark, docs, folder))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
