@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import mixing, near_duplicates, sharding, toxicity
+from cairn.llm import mixing, near_duplicates, repeats, sharding, toxicity
 from cairn.operators.joins import bounded_broadcast
 from cairn.sources.tables import read_table
 
@@ -56,3 +56,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     scored = toxicity.with_score(docs, toxicity_model(spark, docs, folder))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 200-byte strings that occur more than once."""
+    cut = repeats.remove_repeats(read_table(spark, folder, "documents"), "bytes", window=200, anchor=40)
+    return cut.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 35-word passages that occur more than once."""
+    cut = repeats.remove_repeats(read_table(spark, folder, "documents"), "words", window=35, anchor=10)
+    return cut.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
