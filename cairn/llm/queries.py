@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import mixing, near_duplicates, repeats, sharding, toxicity
+from cairn.llm import mixing, near_duplicates, repeats, sharding, toxicity, vectors
 from cairn.operators.joins import bounded_broadcast
 from cairn.sources.tables import read_table
 
@@ -68,3 +68,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 35-word passages that occur more than once."""
     cut = repeats.remove_repeats(read_table(spark, folder, "documents"), "words", window=35, anchor=10)
     return cut.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every embedding, linked at a cosine of 0.9."""
+    return vectors.near_vectors(read_table(spark, folder, "embeddings"), cosine=0.9)
