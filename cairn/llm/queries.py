@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import mixing, near_duplicates, repeats, sharding, toxicity, vectors
+from cairn.llm import (
+    decontamination, mixing, near_duplicates, personal_data, repeats, sharding, toxicity, vectors,
+)
 from cairn.operators.joins import bounded_broadcast
 from cairn.sources.tables import read_table
 
@@ -73,3 +75,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of every embedding, linked at a cosine of 0.9."""
     return vectors.near_vectors(read_table(spark, folder, "embeddings"), cosine=0.9)
+
+
+def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a copy of a benchmark item, with the item and how close it is."""
+    docs = decontamination.with_benchmark_matches(
+        read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "benchmark"))
+    return docs.select("doc_id", F.explode("matches").alias("match")).select("doc_id", "match.*")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data and credentials of every document."""
+    found = personal_data.personal_data(read_table(spark, folder, "documents"))
+    count = [
+        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{name}")
+        for k, name in enumerate(personal_data.KINDS[:4])
+    ]
+    return found.select(
+        "doc_id", *count, F.sha2(personal_data.described(F.col("base")), 256).alias("base_sha256"),
+        personal_data.described(F.concat("base", "secrets")).alias("spans"))
