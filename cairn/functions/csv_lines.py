@@ -35,10 +35,10 @@ TIMESTAMP_COLUMNS = [
 # every field has one.  Quoted: "..." with "" as an escaped quote.  Possessive
 # quantifiers keep Java's regex engine from backtracking on long fields.
 FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,"]*+),'
-NUMERAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMERAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z)?$"
+    r"( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z)?\z"
 )
 
 REASONS = ["field_count", "too_long", "bad_number", "bad_timestamp"]

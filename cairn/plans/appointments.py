@@ -63,9 +63,12 @@ class AppointmentPipeline:
 
     def rebuild_and_reopen(self) -> str:
         """Rebuild the final table from the raw table as it stands after every
-        commit, and restart the stream after the latest commit."""
-        self.store.replace(FINAL, transform_appointments(self.raw.table()), schema=APPOINTMENT_FINAL)
-        self.stream.open()
+        commit so far, and restart the stream after the last of these.
+
+        A commit that arrives meanwhile is left to the stream."""
+        last = self.raw.last_commit()
+        self.store.replace(FINAL, transform_appointments(self.raw.table(last)), schema=APPOINTMENT_FINAL)
+        self.stream.open(after=last)
         return LOADED
 
     def _append(self, change_rows: DataFrame, label: str) -> None:

@@ -15,15 +15,15 @@ from cairn.sources.store import TableStore
 from cairn.sources.tables import Tables, table_path
 from cairn.streaming.ingest import FileIngest, LoadError, ingest_status, quarantine, stage_listing
 
-# Literal rows inserted by default: two sample appointments, as text in raw
+# Literal rows inserted by default: made-up appointments, as text in raw
 # column order (patientid, appointmentid, gender, scheduledday, appointmentday,
 # age, neighbourhood, scholarship, hipertension, diabetes, alcoholism, handcap,
 # sms_received, no_show).
 SAMPLE_APPOINTMENTS = (
-    ("P10019999E", "10001", "F", "2024-05-01 10:00:00", "2024-05-05", "25", "CENTRAL",
-     "1", "0", "0", "0", "0", "1", "YES"),
-    ("P100188888E", "10003", "F", "2024-06-01 10:00:00", "2024-06-05", "26", "CALIFORNIA",
-     "1", "0", "0", "0", "0", "1", "YES"),
+    ("desk-7", "900000017", "M", "2025-02-11T08:15:00Z", "2025-03-03", "61.5", "HARBOUR SIDE",
+     "0", "1", "1", "0", "2", "0", "No"),
+    ("desk-8", "900000018", None, "2025-02-12 16:40:30", "2025-02-12", "7", None,
+     "0", "0", "0", "0", "0", None, "Yes"),
 )
 
 
@@ -144,10 +144,10 @@ APPEND_ROWS_SQL = """
 SELECT * FROM appointment_raw
 UNION ALL
 SELECT * FROM (VALUES
-  ('P10019999E', 10001::BIGINT, 'F', TIMESTAMP '2024-05-01 10:00:00', TIMESTAMP '2024-05-05 00:00:00',
-   25::BIGINT, 'CENTRAL', 1::BIGINT, 0::BIGINT, 0::BIGINT, 0::BIGINT, 0::BIGINT, 1::BIGINT, 'YES'),
-  ('P100188888E', 10003::BIGINT, 'F', TIMESTAMP '2024-06-01 10:00:00', TIMESTAMP '2024-06-05 00:00:00',
-   26::BIGINT, 'CALIFORNIA', 1::BIGINT, 0::BIGINT, 0::BIGINT, 0::BIGINT, 0::BIGINT, 1::BIGINT, 'YES'))
+  ('desk-7', 900000017::BIGINT, 'M', TIMESTAMP '2025-02-11 08:15:00', TIMESTAMP '2025-03-03 00:00:00',
+   62::BIGINT, 'HARBOUR SIDE', 0::BIGINT, 1::BIGINT, 1::BIGINT, 0::BIGINT, 2::BIGINT, 0::BIGINT, 'No'),
+  ('desk-8', 900000018::BIGINT, NULL, TIMESTAMP '2025-02-12 16:40:30', TIMESTAMP '2025-02-12 00:00:00',
+   7::BIGINT, NULL, 0::BIGINT, 0::BIGINT, 0::BIGINT, 0::BIGINT, 0::BIGINT, NULL, 'Yes'))
 """
 
 _RAW = ", ".join(RAW_COLUMNS)

@@ -36,8 +36,6 @@ from cairn.schemas import MART
 from cairn.sources.store import TableStore
 from cairn.sources.tables import Tables
 
-# The mart is capped at this many rows; any rows beyond it may be dropped.
-MART_MAX_ROWS = 1_000_000_000
 # Rows per file when the mart is rewritten clustered by date.
 CLUSTER_ROWS_PER_FILE = 4_000_000
 # Days looked up by the one-day lookup report unless others are given.
@@ -247,20 +245,25 @@ def sales_on_dates(
 
 
 def sales_by_date(mart: DataFrame) -> DataFrame:
-    """Eight columns of every mart row, ascending by date (NULL dates last)."""
-    return mart.select(*LISTING_COLUMNS).orderBy(F.asc_nulls_last("date"))
+    """Eight columns of every mart row, ascending by date (NULL dates last).
+
+    Item, customer and price break ties, so the sort can split a busy date
+    over several tasks.
+    """
+    return mart.select(*LISTING_COLUMNS).orderBy(F.asc_nulls_last("date"), "item_id", "customer_id", "price")
 
 
 # -- stored mart ---------------------------------------------------------------
-def write_mart(store: TableStore, mart: DataFrame, max_rows: int = MART_MAX_ROWS, name: str = "campaign_sales") -> DataFrame:
+def write_mart(store: TableStore, mart: DataFrame, max_rows: int | None = None, name: str = "campaign_sales") -> DataFrame:
     """Store the mart (replacing any earlier version) and return it as stored.
 
-    When more than ``max_rows`` rows qualify, any ``max_rows`` of them are
-    kept; the cap is applied per stored partition, never through one task.
+    All rows are stored unless ``max_rows`` is given; then, when more qualify,
+    any ``max_rows`` of them are kept, applied per stored partition.
     """
-    # A narrow input (few row groups) would write the whole mart from one task.
-    store.replace(name, spread(mart), schema=MART)
+    store.replace(name, mart, schema=MART)
     stored = store.read(name)
+    if max_rows is None:
+        return stored
     capped = cap_rows(stored, max_rows)
     if capped is not stored:
         store.replace(name, capped, schema=MART, tag="capped")
@@ -301,7 +304,7 @@ def cluster_by_date(store: TableStore, name: str = "campaign_sales",
         *[F.col(f.name) for f in MART.fields],
         F.coalesce(F.col("_range"), F.lit(undated)).alias("_range"),
     )
-    clustered = assigned.repartition(undated + 1, "_range").sortWithinPartitions("date")
+    clustered = assigned.repartitionById(undated + 1, "_range").sortWithinPartitions("_range", "date")
     folders = store.replace_split(name, clustered, "_range", schema=MART, tag="clustered-by-date")
     bounds = [(folders[i], first, last) for i, (first, last, _) in enumerate(ranges) if i in folders]
     index = spark.createDataFrame(bounds, "location string, first_date date, last_date date")

@@ -67,6 +67,8 @@ APPOINTMENT_RAW = columns(
 )
 # patientid is declared varchar(50) in the raw table.
 PATIENT_ID_MAX_LENGTH = 50
+# Declared lengths of text columns; every write keeps them.
+MAX_LENGTHS = {"patientid": PATIENT_ID_MAX_LENGTH, "patient_id": PATIENT_ID_MAX_LENGTH}
 
 APPOINTMENT_FINAL = columns(
     "patient_id string, appointment_id bigint, gender string, age bigint, "

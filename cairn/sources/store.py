@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from cairn.schemas import MAX_LENGTHS
 from cairn.sources.fs import FileSystem
 
 
@@ -46,15 +47,26 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def within_length(value: Column, name: str) -> Column:
+    """``value``, or an error if it is longer than column ``name`` is declared."""
+    most = MAX_LENGTHS.get(name)
+    if most is None:
+        return value
+    return F.when(F.length(value) > most, F.raise_error(F.lit(f"{name} is longer than {most} characters"))).otherwise(value)
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Bind ``df``'s columns by position to ``schema``: rename and cast."""
+    """Bind ``df``'s columns by position to ``schema``: rename and cast.
+
+    A text longer than its column is declared fails the write.
+    """
     if len(df.columns) != len(schema.fields):
         raise ValueError(
             f"expected {len(schema.fields)} columns, got {len(df.columns)}"
         )
     return df.select(
         [
-            F.col(f"`{src}`").cast(field.dataType).alias(field.name)
+            within_length(F.col(f"`{src}`").cast(field.dataType), field.name).alias(field.name)
             for src, field in zip(df.columns, schema.fields)
         ]
     )

@@ -78,10 +78,15 @@ class TrackedTable:
         text = self.store.fs.read_text(f"{self.store.path(self.name)}/_ALSO_APPLIED")
         return [int(x) for x in (text or "").split()]
 
-    def table(self) -> DataFrame:
-        """The table as it stands after every recorded commit."""
+    def table(self, upto: int | None = None) -> DataFrame:
+        """The table as it stands after every recorded commit, or after ``upto``,
+        which must not precede the commits the stored table already reflects."""
         base = self.base_commit()
         later = self.changes().filter(F.col("commit_seq") > F.lit(base))
+        if upto is not None:
+            if upto < base:
+                raise ValueError(f"the stored table already reflects commit {base}")
+            later = later.filter(F.col("commit_seq") <= F.lit(upto))
         done = self._also_applied()
         if done:
             later = later.filter(~F.col("commit_seq").isin(done))
@@ -216,6 +221,11 @@ class ChangeStream:
         self.fs.write_text(f"{self.state}/epoch", str(epoch))
         return start
 
+    def drop(self) -> None:
+        """End the stream; it reports nothing until it is opened again."""
+        for leaf in ("start", "position"):
+            self.fs.write_text(f"{self.state}/{leaf}", "")
+
     def position(self) -> int:
         """Last commit consumed (or the start position)."""
         pos = self._read_int("position")

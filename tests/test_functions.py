@@ -24,25 +24,22 @@ def raw_row(**kw):
     return tuple(base[c] for c in RAW_COLUMNS)
 
 
-def test_golden_rows(spark):
+def test_transformed_rows(spark):
     raw = spark.createDataFrame(
         [
-            raw_row(patientid="P10019999E", appointmentid=10001),
-            raw_row(patientid="P100188888E", appointmentid=10003, age=26,
-                    scheduledday=dt.datetime(2024, 6, 1, 10), appointmentday=dt.datetime(2024, 6, 5),
-                    neighbourhood="CALIFORNIA"),
+            raw_row(patientid="m-1", appointmentid=71, age=68, hipertension=1, handcap=3, sms_received=0, no_show="No",
+                    scheduledday=dt.datetime(2025, 1, 30, 18, 5), appointmentday=dt.datetime(2025, 2, 2)),
+            raw_row(patientid="m-2", appointmentid=72, age=25, no_show="YES", neighbourhood=None),
         ],
         APPOINTMENT_RAW,
     )
     out = {r["appointment_id"]: r for r in transform_appointments(raw).collect()}
-    r = out[10001]
-    assert r["age_group"] == "Youth"
-    assert r["appointment_date"] == dt.date(2024, 5, 5)
-    assert r["waiting_days"] == 4
-    assert (r["scholarship"], r["hypertension"], r["handicap"], r["sms_received"]) == ("Yes", "No", "No", "Yes")
+    r = out[71]
+    assert (r["appointment_date"], r["waiting_days"]) == (dt.date(2025, 2, 2), 3)
+    assert (r["hypertension"], r["handicap"], r["sms_received"]) == ("Yes", "Yes", "No")
     # 'YES' is not 'Yes': the attendance rule is case-sensitive.
-    assert r["attendance_status"] == "Visited"
-    assert out[10003]["neighborhood"] == "CALIFORNIA"
+    assert out[72]["attendance_status"] == "Visited" and out[72]["age_group"] == "Youth"
+    assert out[72]["neighborhood"] is None
 
 
 def test_boundaries(spark):

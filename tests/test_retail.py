@@ -102,6 +102,9 @@ def test_stored_mart_jobs(spark, workspace):
     assert len(ranges) >= 2
     for a, b in zip(ranges, ranges[1:]):
         assert a["hi"] < b["lo"]  # files hold disjoint date ranges
+    for path in {r["f"] for r in clustered.select(F.input_file_name().alias("f")).collect()}:
+        dates = [r["date"] for r in spark.read.parquet(path).coalesce(1).select("date").collect()]
+        assert dates == sorted(dates)
     kept = retail.delete_mart_rows(store, before="2000-12-01")
     assert kept.filter(F.col("date") < dt.date(2000, 12, 1)).count() == 0 and kept.count() == 3
 
