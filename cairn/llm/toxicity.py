@@ -4,10 +4,11 @@ One character model is learnt from toxic and one from ordinary texts.  Where a
 class has seen little, both back off to the same continuation counts, gathered
 from all documents, so a rare expression speaks for neither class.
 
-Every word gets the difference of its two log-likelihoods.  A text's features
-are the length-normalised difference of the whole text, that of its most toxic
-word, and the mean of its three most toxic ones; a logistic curve fitted on
-labelled rows that the language models have not seen turns them into a score.
+Every word gets the difference of its two log-likelihoods, once letter by letter
+and once as a whole word.  A text's features are the length-normalised difference
+of the whole text and, for both views, that of its most toxic word and the mean
+of its three most toxic ones; a logistic curve fitted on labelled rows that the
+language models have not seen turns them into a score.
 """
 
 from __future__ import annotations
@@ -20,18 +21,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.llm.hashing import mix
+from cairn.llm.hashing import mix, word_hashes
 from cairn.llm.storage import rekeyed, stored
 
 ORDER = 6  # bytes; one n-gram fits a bigint
 DISCOUNT = 0.75
-# What executors hold of the models: one number for each hashed n-gram, 16 MB in
-# all.  An n-gram that shares a place with a more frequent one gets its value.
+# What is taken from a whole word's count of 1, 2 and more (modified Kneser-Ney).
+WORD_DISCOUNTS = (0.7, 1.1, 1.4)
+# Whole words are numbered from here, n-grams below.
+WORDS_FROM = 1 << 62
+# What executors hold of the models: one number for each hashed n-gram and word,
+# 32 MB in all.  An n-gram that shares a place with a more frequent one gets its value.
 TABLE_BITS = 22
 # Labelled rows that the logistic curve is fitted on.
 CALIBRATION_ROWS = 20_000
 # A task hands on its counts when it holds this many n-grams.
 CHUNK = 4_000_000
+FEATURES = 5
 
 
 def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -43,6 +49,12 @@ def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     return (three[:-3] << np.uint64(24)) | three[3:], data[ORDER - 1 :]
 
 
+def whole_words(text: str) -> np.ndarray:
+    """The text's distinct words as numbers."""
+    words = np.unique(word_hashes(text.lower().encode("utf-8", "surrogatepass")))
+    return (words >> np.uint64(2)) | np.uint64(WORDS_FROM)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(ngram, toxic, ordinary) from (text, label); unlabelled texts count 0 for either class."""
 
@@ -70,8 +82,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting, size, total = {None: [], 0: [], 1: []}, 0, None
     for rows in batches:
         for text, label in zip(rows.column(0), rows.column(1).to_pylist()):
-            codes = ngrams(text.as_py() or "")[0]
+            text = text.as_py() or ""
+            codes = ngrams(text)[0]
             waiting[label].append(codes)
+            if label is not None:
+                waiting[label].append(whole_words(text))
             size += len(codes)
             if size >= CHUNK:
                 total = summed(counted(waiting) + ([total] if total else []))
@@ -113,8 +128,33 @@ def evidence(counts: DataFrame) -> DataFrame:
     )
 
 
+def word_evidence(counts: DataFrame) -> DataFrame:
+    """The same for whole words, which back off to their share of all labelled texts' words.
+
+    Words of a single text say nothing and are left out.
+    """
+    def discount(label: str) -> Column:
+        return F.when(F.col(label) == 0, 0.0).when(F.col(label) == 1, WORD_DISCOUNTS[0]).when(
+            F.col(label) == 2, WORD_DISCOUNTS[1]).otherwise(WORD_DISCOUNTS[2])
+
+    total = counts.agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
+                       F.sum(discount("toxic")).alias("toxic_off"), F.sum(discount("ordinary")).alias("ordinary_off")).first()
+    seen = F.col("toxic") + F.col("ordinary")
+    if not total["toxic"] or not total["ordinary"]:
+        return counts.select("ngram", seen.alias("seen"), F.lit(0.0).cast("float").alias("ratio"))
+    share = seen / float(total["toxic"] + total["ordinary"])
+
+    def probability(label: str) -> Column:
+        return (F.col(label) - discount(label) + total[f"{label}_off"] * share) / float(total[label])
+
+    return counts.where(seen > 1).select(
+        "ngram", seen.alias("seen"), F.log(probability("toxic") / probability("ordinary")).cast("float").alias("ratio"))
+
+
 def _place(code: np.ndarray) -> np.ndarray:
-    return (mix(code) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+    """N-grams have the first half of the table, whole words the second."""
+    half = (code >> np.uint64(62)).astype(np.int64) << TABLE_BITS
+    return (mix(code) >> np.uint64(64 - TABLE_BITS)).astype(np.int64) + half
 
 
 def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,17 +163,22 @@ def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([place, rows.column(1), rows.column(2)], ["place", "seen", "ratio"])
 
 
-def features(text: str | None, table: np.ndarray) -> tuple[float, float, float]:
-    """Evidence per byte, of the most toxic word, and of the three most toxic words on average."""
+def _most(words: np.ndarray) -> tuple[float, float]:
+    """The largest value, and the mean of the three largest, negative ones as 0."""
+    top = np.partition(words, -3)[-3:] if len(words) > 3 else words
+    return float(top.max()), float(np.maximum(top, 0).sum() / 3)
+
+
+def features(text: str | None, table: np.ndarray) -> tuple[float, ...]:
+    """Evidence per byte; by letters and by whole words: of the most toxic word, and of the three most toxic ones."""
     codes, last = ngrams(text or "")
     ends = np.flatnonzero(last == 32)[1:]  # the first space stands before the first word
     if not len(ends):
-        return 0.0, 0.0, 0.0
+        return (0.0,) * FEATURES
     ratio = table[_place(codes)]
     starts = np.concatenate([[0], ends[:-1]])
     words = np.add.reduceat(ratio[: ends[-1]], starts)
-    top = np.sort(np.partition(words, -3)[-3:] if len(words) > 3 else words)
-    return float(ratio.mean()), float(top[-1]), float(np.maximum(top, 0).sum() / 3)
+    return float(ratio.mean()), *_most(words), *_most(table[_place(whole_words(text))])
 
 
 @dataclass
@@ -144,7 +189,7 @@ class ToxicityModel:
     weights: np.ndarray  # the last one is the constant
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        x = np.array([features(t, self.table) for t in texts]).reshape(-1, 3)
+        x = np.array([features(t, self.table) for t in texts]).reshape(-1, FEATURES)
         z = ((x - self.centre) / self.scale) @ self.weights[:-1] + self.weights[-1]
         return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
@@ -176,11 +221,13 @@ def train(docs: DataFrame, text_column: str = "text", label_column: str = "label
     counts = docs.select("text", F.when(~F.col("held"), F.col("label")).alias("label")).mapInArrow(
         _count, "ngram bigint, toxic bigint, ordinary bigint")
     counts = stored(counts.groupBy("ngram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "ngrams")
+    ratios = evidence(counts.where(F.col("ngram") < WORDS_FROM)).union(
+        word_evidence(counts.where(F.col("ngram") >= WORDS_FROM)))
     rows = (
-        evidence(counts).mapInArrow(_placed, "place bigint, seen bigint, ratio float")
+        ratios.mapInArrow(_placed, "place bigint, seen bigint, ratio float")
         .groupBy("place").agg(F.max(F.struct("seen", "ratio"))["ratio"].alias("ratio")).toArrow()
     )
-    table = np.zeros(1 << TABLE_BITS, np.float32)
+    table = np.zeros(2 << TABLE_BITS, np.float32)
     table[rows.column("place").to_numpy()] = rows.column("ratio").to_numpy()
 
     shared = docs.sparkSession.sparkContext.broadcast(table)
@@ -189,19 +236,19 @@ def train(docs: DataFrame, text_column: str = "text", label_column: str = "label
         for batch in batches:
             x = [features(t.as_py(), shared.value) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1), *(pa.array([r[i] for r in x], pa.float64()) for i in range(3)), batch.column(2)],
-                ["label", "a", "b", "c", "draw"])
+                [batch.column(1), pa.array(x, pa.list_(pa.float64())), batch.column(2)], ["label", "x", "draw"])
 
     known = (
         docs.where("held and label is not null").select("text", "label", F.xxhash64(F.lit(1), "text").alias("draw"))
-        .mapInArrow(measure, "label int, a double, b double, c double, draw bigint")
+        .mapInArrow(measure, "label int, x array<double>, draw bigint")
         .orderBy("draw", "label").limit(CALIBRATION_ROWS).toArrow()
     )
     y = known.column("label").to_numpy().astype(float)
-    x = np.column_stack([known.column(c).to_numpy() for c in "abc"]).reshape(-1, 3)
+    x = np.array(known.column("x").to_pylist()).reshape(-1, FEATURES)
     if len(set(y)) < 2:
         share = (y.sum() + 0.5) / (len(y) + 10)
-        return ToxicityModel(table, np.zeros(3), np.ones(3), np.array([0, 0, 0, np.log(share / (1 - share))]))
+        return ToxicityModel(table, np.zeros(FEATURES), np.ones(FEATURES),
+                             np.array([0] * FEATURES + [np.log(share / (1 - share))]))
     centre, scale = x.mean(axis=0), x.std(axis=0) + 1e-9
     return ToxicityModel(table, centre, scale, _logistic((x - centre) / scale, y))
 
