@@ -261,7 +261,8 @@ def near_duplicates(
     )
     mixed = placed.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
     unsettled = stored(placed.join(mixed.select(rekeyed("key").alias("key")), "key"), "unsettled")
-    links = links.union(_remaining_links(unsettled, classes, texts, words, percent))
+    # The components found so far stand for their links, one for each member.
+    links = labels.toDF("a", "b").union(_remaining_links(unsettled, classes, texts, words, percent))
     # Rows that share an id but not a text tie their classes together.
     same_id = linkable.join(classes.select("digest_1", "digest_2", F.col("id").alias("first")), ["digest_1", "digest_2"])
     same_id = stored(same_id.select("id", "first").distinct(), "members")
