@@ -26,23 +26,13 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         .distinct(),
         "links",
     )
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == before or state[0] == 0:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
-                edges.select("low", "low").distinct()
-            )
-        before = state
+    while not _all_stars(edges):
         # Each larger neighbour of a node now links to the node's smallest neighbour.
         nearest = (
             edges.union(edges.select("low", "high")).toDF("node", "other")
             .groupBy("node").agg(F.least(F.min("other"), "node").alias("least"))
         )
-        edges = (
-            edges.join(nearest, F.col("low") == rekeyed("node"))
-            .select("high", F.col("least").alias("low")).distinct()
-        )
+        edges = edges.join(nearest, F.col("low") == rekeyed("node")).select("high", F.col("least").alias("low"))
         # Each node and its smaller neighbours now link to the smallest of them.
         nearest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
         edges = stored(
@@ -53,3 +43,14 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
             .distinct(),
             "links",
         )
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
+        edges.select("low", "low").distinct()
+    )
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node either links to one smaller node or is linked to, never both."""
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("links"), F.lit(0).alias("linked")).union(
+        edges.select("low", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("links").alias("links"), F.max("linked").alias("linked"))
+    return nodes.where("links + linked > 1").agg(F.count("*")).first()[0] == 0
