@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cairn.operators.joins import broadcast_bound
+
 ACTION = "change_action"
 INSERT = "INSERT"
 DELETE = "DELETE"
@@ -103,7 +105,26 @@ def pending_counts(feed: DataFrame, payload: Sequence[str]) -> DataFrame:
 
 def apply_changes(base: DataFrame, feed: DataFrame, payload: Sequence[str]) -> DataFrame:
     """The table after the changes: each image's copies are its base copies
-    plus its net score, none when that is zero or less."""
+    plus its net score, none when that is zero or less.
+
+    Base rows whose image (by hash) the feed doesn't touch pass through
+    unshuffled, unless the feed has too many images to broadcast.
+    """
+    types = {f.name: f.dataType for f in base.schema.fields}
+    feed = feed.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) for c in payload], ACTION)
+    base = base.select(*_cols(payload))
+    image = F.xxhash64(*_cols(payload)).alias("_image")
+    touched = feed.select(image).distinct()
+    if touched.count() > broadcast_bound(touched):
+        return _counted_changes(base, feed, payload)
+    touched = F.broadcast(touched)
+    hashed = base.select("*", image)
+    untouched = hashed.join(touched, "_image", "left_anti").drop("_image")
+    met = hashed.join(touched, "_image", "left_semi").drop("_image")
+    return untouched.unionByName(_counted_changes(met, feed, payload))
+
+
+def _counted_changes(base: DataFrame, feed: DataFrame, payload: Sequence[str]) -> DataFrame:
     counts = (
         base.select(*_cols(payload), F.lit(1).alias("_d"))
         .unionByName(feed.select(*_cols(payload), sign(F.col(ACTION)).alias("_d")))

@@ -80,14 +80,20 @@ def upsert(
     target row matches two or more source rows.
 
     The source (a batch of changes) is broadcast when its size allows, so the
-    target is read once and never shuffled.  The source is used several
-    times; pass it persisted when it is expensive to compute.
+    target is never shuffled.  Otherwise rows with a NULL key, which match
+    nothing, stay out of the joins, where they would all meet in one task.  The
+    source is used several times; pass it persisted when it is expensive to compute.
     """
     columns = list(columns or target.columns)
     src = source.select(*columns)
     if max_broadcast_rows is None:
         max_broadcast_rows = broadcast_bound(src)
     small = src.count() <= max_broadcast_rows
+    unkeyed = None
+    if not small:
+        no_key = F.col(key).isNull()
+        unkeyed = target.filter(no_key).select(*columns).unionByName(src.filter(no_key))
+        target, src = target.filter(~no_key), src.filter(~no_key)
 
     def side(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
@@ -117,4 +123,5 @@ def upsert(
     )
     matched_keys = target.select(key).join(side(src.select(key)), key, "left_semi").distinct()
     inserted = src.join(matched_keys, key, "left_anti")
-    return updated.unionByName(inserted.select(*columns))
+    merged = updated.unionByName(inserted.select(*columns))
+    return merged if unkeyed is None else merged.unionByName(unkeyed)

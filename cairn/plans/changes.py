@@ -42,17 +42,18 @@ def commit_window(feed: DataFrame, after: int | None = None, upto: int | None =
 def with_update_flag(net: DataFrame, key: str = "id") -> DataFrame:
     """Add ``is_update``: the key is not NULL and the net changes hold both an
     INSERT and a DELETE row for it."""
+    keyed = net.filter(F.col(key).isNotNull())
     flags = (
-        net.filter(F.col(key).isNotNull())
-        .groupBy(key)
+        keyed.groupBy(key)
         .agg(
             F.max(F.col(ACTION) == INSERT).alias("_ins"),
             F.max(F.col(ACTION) == DELETE).alias("_del"),
         )
         .select(key, (F.col("_ins") & F.col("_del")).alias("is_update"))
     )
-    out = net.join(flags, key, "left")
-    return out.select(*net.columns, F.coalesce(F.col("is_update"), F.lit(False)).alias("is_update"))
+    flagged = keyed.join(flags, key).select(*net.columns, "is_update")
+    # Rows without a key would all meet in one task of the join.
+    return flagged.unionByName(net.filter(F.col(key).isNull()).withColumn("is_update", F.lit(False)))
 
 
 def orphan_deletes(base: DataFrame, feed: DataFrame, payload: Sequence[str], id_col: str) -> DataFrame:

@@ -77,19 +77,24 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark)
-        self._views: dict[str, str] = {}
 
     def publish(self, name: str, view: str) -> None:
         """Keep a session view named ``view`` showing the table's current
         contents: it is registered again after every write to the table, so
-        views defined over it by name see later writes."""
-        self._views[name] = view
-        self._refresh_view(name)
+        views defined over it by name see later writes.  The name is kept beside
+        the table, so writes by other stores of the session count too."""
+        views = self._views(name)
+        if view not in views:
+            self.fs.write_text(f"{self.path(name)}/_VIEWS", "\n".join([*views, view]))
+        self.read(name).createOrReplaceTempView(view)
 
-    def _refresh_view(self, name: str) -> None:
-        view = self._views.get(name)
-        if view is not None and self.exists(name):
-            self.read(name).createOrReplaceTempView(view)
+    def _views(self, name: str) -> list[str]:
+        return (self.fs.read_text(f"{self.path(name)}/_VIEWS") or "").splitlines()
+
+    def _refresh_views(self, name: str) -> None:
+        for view in self._views(name):
+            if self.spark.catalog.tableExists(view):  # else another session's
+                self.read(name).createOrReplaceTempView(view)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -209,7 +214,7 @@ class TableStore:
         gen = self._next_gen(name)
         self._write_part(data, name, gen, "base")
         self.fs.write_text(f"{self.path(name)}/_CURRENT", f"{gen} {tag}".rstrip())
-        self._refresh_view(name)
+        self._refresh_views(name)
         return gen
 
     def adopt(self, name: str, paths: list[str], schema: StructType, tag: str = "adopted") -> str:
@@ -222,7 +227,7 @@ class TableStore:
         self.fs.mkdirs(f"{self.path(name)}/{gen}")
         self.fs.write_text(f"{self.path(name)}/{gen}/_EXTERNAL", "\n".join(paths))
         self.fs.write_text(f"{self.path(name)}/_CURRENT", f"{gen} {tag}")
-        self._refresh_view(name)
+        self._refresh_views(name)
         return gen
 
     def create_bucketed(self, name: str, schema: StructType, key: str, buckets: int) -> str:
@@ -243,7 +248,7 @@ class TableStore:
         self._write_part(data, name, gen, "base")
         self.fs.write_text(f"{self.path(name)}/{gen}/_EXTERNAL", "\n".join(keep))
         self.fs.write_text(f"{self.path(name)}/_CURRENT", f"{gen} {tag}".rstrip())
-        self._refresh_view(name)
+        self._refresh_views(name)
         return gen
 
     def replace_split(
@@ -270,7 +275,7 @@ class TableStore:
         }
         self.fs.write_text(f"{self.path(name)}/{gen}/_EXTERNAL", "\n".join(folders[k] for k in sorted(folders)))
         self.fs.write_text(f"{self.path(name)}/_CURRENT", f"{gen} {tag}".rstrip())
-        self._refresh_view(name)
+        self._refresh_views(name)
         return folders
 
     def stream_paths(self, name: str) -> list[str]:
@@ -305,9 +310,13 @@ class TableStore:
         if label in self._committed_parts(name, gen):
             return False
         self._write_part(conform(df, self.schema(name)), name, gen, label)
-        self._refresh_view(name)
+        self._refresh_views(name)
         return True
 
-    def has_part(self, name: str, label: str) -> bool:
+    def labels(self, name: str) -> list[str]:
+        """Labels of the parts committed since the table was last replaced."""
         gen, _ = self.current(name)
-        return label in self._committed_parts(name, gen)
+        return list(self._committed_parts(name, gen))
+
+    def has_part(self, name: str, label: str) -> bool:
+        return label in self.labels(name)

@@ -32,6 +32,10 @@ from cairn.schemas import feed_schema
 from cairn.sources.store import TableStore
 
 
+# Before a commit's number in tags and part labels.
+COMMIT = "commit-"
+
+
 class StopAfterWrite(RuntimeError):
     """Raised on purpose after a batch's target write and before its position
     is saved, to exercise restarts."""
@@ -68,26 +72,31 @@ class TrackedTable:
 
     def base_commit(self) -> int:
         """The commit the stored table reflects (0 for an adopted snapshot)."""
-        text = self.store.fs.read_text(f"{self.store.path(self.name)}/_BASE_COMMIT")
-        return int(text) if text else 0
-
-    def _set_base_commit(self, seq: int) -> None:
-        self.store.fs.write_text(f"{self.store.path(self.name)}/_BASE_COMMIT", str(seq))
-
-    def _also_applied(self) -> list[int]:
-        text = self.store.fs.read_text(f"{self.store.path(self.name)}/_ALSO_APPLIED")
-        return [int(x) for x in (text or "").split()]
+        return self._reflected()[0]
+
+    def _reflected(self) -> tuple[int, list[int]]:
+        """The commit up to which the stored table reflects every change, and
+        the later commits it reflects too.
+
+        Each write names its commit in what makes it live (a replacement's tag,
+        an appended part's label), so a stop can't part the two."""
+        _, tag = self.store.current(self.name)
+        base = int(tag.removeprefix(COMMIT)) if tag.startswith(COMMIT) else 0
+        named = [label.rpartition(f".{COMMIT}")[2] for label in self.store.labels(self.name)]
+        later = sorted({int(n) for n in named if n.isdigit() and int(n) > base})
+        while later and later[0] == base + 1:
+            base = later.pop(0)
+        return base, later
 
     def table(self, upto: int | None = None) -> DataFrame:
         """The table as it stands after every recorded commit, or after ``upto``,
         which must not precede the commits the stored table already reflects."""
-        base = self.base_commit()
+        base, done = self._reflected()
         later = self.changes().filter(F.col("commit_seq") > F.lit(base))
         if upto is not None:
             if upto < base:
                 raise ValueError(f"the stored table already reflects commit {base}")
             later = later.filter(F.col("commit_seq") <= F.lit(upto))
-        done = self._also_applied()
         if done:
             later = later.filter(~F.col("commit_seq").isin(done))
         return apply_changes(self.stored(), later, self.payload)
@@ -153,17 +162,9 @@ class TrackedTable:
         seq = self.record(rows.select(*self.payload, F.lit("INSERT").alias(ACTION)), label)
         if seq is None:
             return None
-        self.store.append(self.name, rows.select(*self.payload), label)
-        base = self.base_commit()
-        if seq <= base:
-            pass  # already reflected (a repeated call)
-        elif seq == base + 1:
-            self._set_base_commit(seq)  # the stored table was up to date
-        elif seq not in self._also_applied():
-            done = self._also_applied() + [seq]
-            self.store.fs.write_text(
-                f"{self.store.path(self.name)}/_ALSO_APPLIED", " ".join(map(str, done))
-            )
+        base, later = self._reflected()
+        if seq > base and seq not in later:  # else a repeated call
+            self.store.append(self.name, rows.select(*self.payload), f"{label}.{COMMIT}{seq}")
         return seq
 
     def update_where(self, cond, assignments) -> int | None:
@@ -182,14 +183,13 @@ class TrackedTable:
         seq = self.record(changes)
         if seq is None:
             return None
-        self.store.replace(self.name, update_where(current, cond, assignments), tag=f"commit-{seq}")
-        self._set_base_commit(seq)
+        self.store.replace(self.name, update_where(current, cond, assignments), tag=f"{COMMIT}{seq}")
         return seq
 
     def truncate(self) -> None:
         """Remove every row, keeping the declared schema."""
-        self.store.truncate(self.name)
-        self._set_base_commit(self.last_commit())
+        empty = self.store.spark.createDataFrame([], self.schema)
+        self.store.replace(self.name, empty, tag=f"{COMMIT}{self.last_commit()}")
 
 
 class ChangeStream:

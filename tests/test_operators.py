@@ -61,10 +61,11 @@ def test_diff_round_trip(spark):
 T = "id bigint, v string"
 
 
-def test_upsert_cases(spark):
+@pytest.mark.parametrize("most_broadcast", [None, 0])
+def test_upsert_cases(spark, most_broadcast):
     target = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2"), (None, "n")], T)
     source = spark.createDataFrame([(2, None), (3, "c"), (None, "m"), (5, "e"), (5, "e2")], T)
-    got = rows(upsert(target, source, "id"))
+    got = rows(upsert(target, source, "id", max_broadcast_rows=most_broadcast))
     # both copies of id 2 take the NULL; new ids, a NULL id and a repeated
     # unmatched id are inserted; the NULL-id target row stays.
     assert got == rows(spark.createDataFrame(
