@@ -67,8 +67,8 @@ def segments(units: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, .
     return grams[at], mix(span_hash(total, first, last + window) ^ mix(shape)), first, last
 
 
-def _anchors(unit: str, window: int, anchor: int, whole: bool):
-    """Anchor hashes of (doc, digest, text); with ``whole``, their segments too."""
+def _anchors(unit: str, window: int, anchor: int):
+    """The anchors of (doc, digest, text) with their segments."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,9 +76,6 @@ def _anchors(unit: str, window: int, anchor: int, whole: bool):
                 part = batch.slice(at, 500)
                 found = [segments(UNITS[unit](_encoded(t.as_py())), window, anchor) for t in part.column(2)]
                 a, s, first, last = (np.concatenate(x) for x in zip(*found))
-                if not whole:
-                    yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64))], ["anchor"])
-                    continue
                 rows = np.repeat(np.arange(part.num_rows), [len(f[0]) for f in found])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(rows)), part.column(1).take(pa.array(rows)),
@@ -123,10 +120,9 @@ def _identified(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def repeated_windows(texts: DataFrame, unit: str, window: int, anchor: int) -> DataFrame:
     """(doc, digest, spans): runs (first, last) of window starts whose windows also start elsewhere."""
     doc = "doc bigint, digest bigint"
-    seeds = texts.mapInArrow(_anchors(unit, window, anchor, False), "anchor bigint")
-    repeated = stored(seeds.groupBy("anchor").count().where("count > 1").select("anchor"), "seeds")
-    found = texts.mapInArrow(
-        _anchors(unit, window, anchor, True), f"{doc}, anchor bigint, segment bigint, first int, last int")
+    found = stored(texts.mapInArrow(
+        _anchors(unit, window, anchor), f"{doc}, anchor bigint, segment bigint, first int, last int"), "anchors")
+    repeated = stored(found.groupBy("anchor").count().where("count > 1").select("anchor"), "seeds")
     found = stored(found.join(repeated, "anchor"), "segments")
 
     different = stored(
