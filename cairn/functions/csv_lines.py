@@ -8,7 +8,8 @@ line:
 
 * one trailing carriage return is dropped; lines then empty are ignored;
 * fields are split on commas outside double quotes; inside quotes a doubled
-  quote is a quote; an empty unquoted field is NULL; nothing is trimmed;
+  quote is a quote; an empty unquoted field is NULL; nothing is trimmed; a
+  field that is quoted only in part keeps its quotes;
 * integers are decimal numerals, fractions rounding half away from zero;
 * timestamps are ``yyyy-mm-dd hh:mm:ss``, ``yyyy-mm-ddThh:mm:ssZ`` (taken as
   written) or ``yyyy-mm-dd`` (midnight).
@@ -32,9 +33,11 @@ TIMESTAMP_COLUMNS = [
 ]
 
 # One field followed by its comma; the line gets a trailing comma appended so
-# every field has one.  Quoted: "..." with "" as an escaped quote.  Possessive
-# quantifiers keep Java's regex engine from backtracking on long fields.
-FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,"]*+),'
+# every field has one.  Commas within "..." don't end it, wherever the quotes
+# stand.  Possessive quantifiers keep Java's regex engine from backtracking on
+# long fields.
+QUOTED = r'"(?:[^"]++|"")*+"'
+FIELD_PATTERN = rf'((?:{QUOTED}|[^,"]++)*+),'
 NUMERAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -57,7 +60,7 @@ def is_data_line(line_no: Column, line: Column) -> Column:
 def _unquote(token: Column) -> Column:
     inner = token.substr(F.lit(2), F.length(token) - F.lit(2))
     return (
-        F.when(token.startswith('"'), F.regexp_replace(inner, '""', '"'))
+        F.when(token.rlike(rf"^{QUOTED}\z"), F.regexp_replace(inner, '""', '"'))
         .when(token == "", F.lit(None).cast("string"))
         .otherwise(token)
     )

@@ -150,3 +150,13 @@ def test_csv_against_python_reader(spark, data_dir):
             assert got["no_show"] == (fields[13] or None)
             checked += 1
     assert checked > 0
+
+
+def test_quotes_inside_a_field(spark):
+    fields = ['VILA "X"', 'x "y, z"', '"A" B', '"a ""b"" c"']
+    lines = [f"P{i},{i},F,2024-05-01,2024-05-05,25,{f},1,0,0,0,0,1,No" for i, f in enumerate(fields)]
+    lines.append('P9,9,F,2024-05-01,2024-05-05,25,"open,1,0,0,0,0,1,No')
+    df = spark.createDataFrame([("f.csv", i + 2, x) for i, x in enumerate(lines)], "file_name string, line_no bigint, line string")
+    got = {r["line_no"]: (r["reason"], r["neighbourhood"]) for r in parse_lines(df).collect()}
+    assert got == {2: (None, 'VILA "X"'), 3: (None, 'x "y, z"'), 4: (None, '"A" B'), 5: (None, 'a "b" c'),
+                   6: ("field_count", None)}
