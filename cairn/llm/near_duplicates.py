@@ -30,8 +30,8 @@ from cairn.operators.joins import bounded_broadcast
 # million; one at 0.85 with 1 in 10**8.
 BANDS = 32
 BAND_ROWS = 5
-# Documents compared with each other at a time.
-BLOCK_SIZE = 128
+# Shingles and band keys in a block of documents that are compared at a time (512 KB).
+BLOCK_SIZE = 65_536
 
 
 def sketch(shingles: np.ndarray, bins: int) -> np.ndarray:
@@ -177,13 +177,14 @@ def _remaining_links(unsettled: DataFrame, classes: DataFrame, texts: DataFrame,
     """Links between members of one bucket that lie in different components so far.
 
     ``unsettled`` holds all members of buckets with several components.  The
-    documents are packed into blocks of about BLOCK_SIZE, near each other if they
-    share a hub.  Blocks that meet in a bucket are compared as a whole, so no
+    documents are packed into blocks of about BLOCK_SIZE numbers, near each other if
+    they share a hub.  Blocks that meet in a bucket are compared as a whole, so no
     pair of documents becomes a row unless it is a link.
     """
-    near = unsettled.groupBy("id").agg(F.min("hub").alias("near"), F.first("label").alias("label"))
+    near = unsettled.groupBy("id").agg(
+        F.min("hub").alias("near"), F.first("label").alias("label"), F.first("n").alias("n"))
     near = stored(near, "open")
-    counts = near.groupBy("near").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("parts"))
+    counts = near.groupBy("near").agg(F.ceil(F.sum(F.col("n") + BANDS) / BLOCK_SIZE).alias("parts"))
     part = F.pmod(F.xxhash64("id"), F.col("parts"))
     blocks = stored(
         near.join(counts.select(rekeyed("near").alias("near"), "parts"), "near")
