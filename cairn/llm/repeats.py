@@ -8,8 +8,10 @@ found is every window that also starts anywhere else, in any document.
    Consecutive windows with one anchor form a segment.
 2. *Join.*  Only anchors that occur more than once go on.
 3. *Extend.*  Anchors are extended both ways to their whole segments.  Equal
-   segments repeat as a whole; where segments around one anchor differ, the
-   window is slid over them from end to end, once for each different segment.
+   segments repeat as a whole.  Where segments around one anchor differ, a common
+   window still holds half a window less the anchor on one side of it, so only
+   segments that share such a side are left.  The window is slid over them from
+   end to end, once for each different segment.
 4. Overlapping repeats are merged, which leaves the maximal ones.
 
 All comparisons are groupings by content, so a passage with n copies costs n
@@ -49,10 +51,14 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments(units: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """Anchor hash, segment hash, first and last window start of each segment of a text."""
+    """Anchor hash, segment hash, first and last window start of each segment of a text.
+
+    Last come the hashes of the units left and right of the anchor, as many as any
+    window has on its longer side; -1 where no window of the segment has so many.
+    """
     if len(units) < window:
         none = np.zeros(0, np.uint64)
-        return none, none, none.astype(np.int64), none.astype(np.int64)
+        return (none, none, *[none.astype(np.int64)] * 4)
     total = prefix_hash(units)
     starts = np.arange(len(units) - anchor + 1)
     grams = span_hash(total, starts, starts + anchor)
@@ -64,7 +70,17 @@ def segments(units: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, .
     last = np.concatenate([cuts, [len(chosen) - 1]])
     at = chosen[first]
     shape = ((at - first) << 32 | (last - first)).astype(np.uint64)
-    return grams[at], mix(span_hash(total, first, last + window) ^ mix(shape)), first, last
+    side = (window - anchor + 1) // 2
+    end = at + anchor
+    left = _side_hash(total, at - side, at, at - side >= first)
+    right = _side_hash(total, end, end + side, end + side <= last + window)
+    return grams[at], mix(span_hash(total, first, last + window) ^ mix(shape)), first, last, left, right
+
+
+def _side_hash(total: np.ndarray, start: np.ndarray, end: np.ndarray, within: np.ndarray) -> np.ndarray:
+    """31-bit hashes of the spans; -1 for those not within their segment."""
+    content = span_hash(total, np.where(within, start, 0), np.where(within, end, 0))
+    return np.where(within, (content >> np.uint64(33)).astype(np.int64), -1)
 
 
 def _anchors(unit: str, window: int, anchor: int):
@@ -75,13 +91,13 @@ def _anchors(unit: str, window: int, anchor: int):
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 found = [segments(UNITS[unit](_encoded(t.as_py())), window, anchor) for t in part.column(2)]
-                a, s, first, last = (np.concatenate(x) for x in zip(*found))
+                a, s, *places = (np.concatenate(x) for x in zip(*found))
                 rows = np.repeat(np.arange(part.num_rows), [len(f[0]) for f in found])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(rows)), part.column(1).take(pa.array(rows)),
                      pa.array(a.view(np.int64)), pa.array(s.view(np.int64)),
-                     pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
-                    ["doc", "digest", "anchor", "segment", "first", "last"])
+                     *[pa.array(p.astype(np.int32)) for p in places]],
+                    ["doc", "digest", "anchor", "segment", "first", "last", "left", "right"])
 
     return run
 
@@ -121,21 +137,27 @@ def repeated_windows(texts: DataFrame, unit: str, window: int, anchor: int) -> D
     """(doc, digest, spans): runs (first, last) of window starts whose windows also start elsewhere."""
     doc = "doc bigint, digest bigint"
     found = stored(texts.mapInArrow(
-        _anchors(unit, window, anchor), f"{doc}, anchor bigint, segment bigint, first int, last int"), "anchors")
+        _anchors(unit, window, anchor),
+        f"{doc}, anchor bigint, segment bigint, first int, last int, left int, right int"), "anchors")
     repeated = stored(found.groupBy("anchor").count().where("count > 1").select("anchor"), "seeds")
     found = stored(found.join(repeated, "anchor"), "segments")
 
     different = stored(
         found.groupBy("anchor", "segment").agg(
-            F.count("*").alias("copies"), F.min(F.struct("doc", "digest", "first", "last")).alias("at"))
+            F.count("*").alias("copies"),
+            F.min(F.struct("doc", "digest", "first", "last", "left", "right")).alias("at"))
         .select("anchor", "segment", "copies", "at.*"), "different-segments")
     whole = found.join(
         different.where("copies > 1").select("anchor", "segment"), ["anchor", "segment"], "left_semi"
     ).select("doc", "digest", "first", "last")
 
-    open_anchors = different.groupBy("anchor").count().where("count > 1").select(rekeyed("anchor").alias("anchor"))
+    sides = different.select("anchor", "segment", F.posexplode(F.array("left", "right")).alias("side", "content"))
+    sides = sides.where("content >= 0")
+    shared = sides.groupBy("anchor", "side", "content").count().where("count > 1").select(
+        rekeyed("anchor").alias("anchor"), "side", "content")
+    alike = sides.join(shared, ["anchor", "side", "content"]).select("anchor", "segment").distinct()
     to_slide = stored(
-        different.join(open_anchors, "anchor")
+        different.join(alike, ["anchor", "segment"])
         .groupBy("doc", "digest").agg(F.collect_list(F.struct("anchor", "first", "last", "copies")).alias("parts")),
         "open-segments")
     wanted = bounded_broadcast(to_slide.select("doc", "digest"))
