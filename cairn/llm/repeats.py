@@ -10,8 +10,8 @@ found is every window that also starts anywhere else, in any document.
 3. *Extend.*  Anchors are extended both ways to their whole segments.  Equal
    segments repeat as a whole.  Where segments around one anchor differ, a common
    window still holds half a window less the anchor on one side of it, so only
-   segments that share such a side are left.  The window is slid over them from
-   end to end, once for each different segment.
+   segments that share such a side are left.  The window is slid over them on the
+   shared sides, once for each different segment.
 4. Overlapping repeats are merged, which leaves the maximal ones.
 
 All comparisons are groupings by content, so a passage with n copies costs n
@@ -51,14 +51,14 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments(units: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """Anchor hash, segment hash, first and last window start of each segment of a text.
+    """Anchor hash, segment hash, first and last window start, anchor start of each segment of a text.
 
     Last come the hashes of the units left and right of the anchor, as many as any
     window has on its longer side; -1 where no window of the segment has so many.
     """
     if len(units) < window:
         none = np.zeros(0, np.uint64)
-        return (none, none, *[none.astype(np.int64)] * 4)
+        return (none, none, *[none.astype(np.int64)] * 5)
     total = prefix_hash(units)
     starts = np.arange(len(units) - anchor + 1)
     grams = span_hash(total, starts, starts + anchor)
@@ -70,11 +70,16 @@ def segments(units: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, .
     last = np.concatenate([cuts, [len(chosen) - 1]])
     at = chosen[first]
     shape = ((at - first) << 32 | (last - first)).astype(np.uint64)
-    side = (window - anchor + 1) // 2
+    side = _longer_side(window, anchor)
     end = at + anchor
     left = _side_hash(total, at - side, at, at - side >= first)
     right = _side_hash(total, end, end + side, end + side <= last + window)
-    return grams[at], mix(span_hash(total, first, last + window) ^ mix(shape)), first, last, left, right
+    return grams[at], mix(span_hash(total, first, last + window) ^ mix(shape)), first, last, at, left, right
+
+
+def _longer_side(window: int, anchor: int) -> int:
+    """Any window has so many units at least left or right of its anchor."""
+    return (window - anchor + 1) // 2
 
 
 def _side_hash(total: np.ndarray, start: np.ndarray, end: np.ndarray, within: np.ndarray) -> np.ndarray:
@@ -97,7 +102,7 @@ def _anchors(unit: str, window: int, anchor: int):
                     [part.column(0).take(pa.array(rows)), part.column(1).take(pa.array(rows)),
                      pa.array(a.view(np.int64)), pa.array(s.view(np.int64)),
                      *[pa.array(p.astype(np.int32)) for p in places]],
-                    ["doc", "digest", "anchor", "segment", "first", "last", "left", "right"])
+                    ["doc", "digest", "anchor", "segment", "first", "last", "at", "left", "right"])
 
     return run
 
@@ -138,15 +143,15 @@ def repeated_windows(texts: DataFrame, unit: str, window: int, anchor: int) -> D
     doc = "doc bigint, digest bigint"
     found = stored(texts.mapInArrow(
         _anchors(unit, window, anchor),
-        f"{doc}, anchor bigint, segment bigint, first int, last int, left int, right int"), "anchors")
+        f"{doc}, anchor bigint, segment bigint, first int, last int, at int, left int, right int"), "anchors")
     repeated = stored(found.groupBy("anchor").count().where("count > 1").select("anchor"), "seeds")
     found = stored(found.join(repeated, "anchor"), "segments")
 
     different = stored(
         found.groupBy("anchor", "segment").agg(
             F.count("*").alias("copies"),
-            F.min(F.struct("doc", "digest", "first", "last", "left", "right")).alias("at"))
-        .select("anchor", "segment", "copies", "at.*"), "different-segments")
+            F.min(F.struct("doc", "digest", "first", "last", "at", "left", "right")).alias("one"))
+        .select("anchor", "segment", "copies", "one.*"), "different-segments")
     whole = found.join(
         different.where("copies > 1").select("anchor", "segment"), ["anchor", "segment"], "left_semi"
     ).select("doc", "digest", "first", "last")
@@ -155,9 +160,15 @@ def repeated_windows(texts: DataFrame, unit: str, window: int, anchor: int) -> D
     sides = sides.where("content >= 0")
     shared = sides.groupBy("anchor", "side", "content").count().where("count > 1").select(
         rekeyed("anchor").alias("anchor"), "side", "content")
-    alike = sides.join(shared, ["anchor", "side", "content"]).select("anchor", "segment").distinct()
+    alike = sides.join(shared, ["anchor", "side", "content"]).groupBy("anchor", "segment").agg(
+        (F.min("side") == 0).alias("on_left"), (F.max("side") == 1).alias("on_right"))
+    # Windows whose longer side is not shared occur once.
+    side = _longer_side(window, anchor)
+    first = F.when(F.col("on_left"), F.col("first")).otherwise(
+        F.greatest("first", F.col("at") + F.lit(anchor + side - window)))
+    last = F.when(F.col("on_right"), F.col("last")).otherwise(F.least("last", F.col("at") - F.lit(side)))
     to_slide = stored(
-        different.join(alike, ["anchor", "segment"])
+        different.join(alike, ["anchor", "segment"]).withColumns({"first": first, "last": last})
         .groupBy("doc", "digest").agg(F.collect_list(F.struct("anchor", "first", "last", "copies")).alias("parts")),
         "open-segments")
     wanted = bounded_broadcast(to_slide.select("doc", "digest"))
