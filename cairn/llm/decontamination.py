@@ -1,13 +1,19 @@
-"""Benchmark decontamination: rare n-gram seeds, then local alignment.
+"""Benchmark decontamination: word-pair seeds, then local alignment.
 
-The words of every text are scanned for the rarest n-grams of each benchmark
-item; rarity is counted over all texts.  Where seeds hit, Smith-Waterman
-alignment of the item with the passage around them tells edited copies from
-chance, so a passage need not be verbatim.
+The words of every text are scanned for pairs of neighbouring words of each
+benchmark item.  Where seeds hit, Smith-Waterman alignment of the item with the
+passage around them tells edited copies from chance, so a passage need not be
+verbatim.
+
+No copy escapes the seeds.  Equal words form at most one run more than there are
+edits, so an alignment that scores s shares at least s - 1 of the item's pairs.
+All pairs but s - 2 therefore always include a shared one, whichever they are;
+the pairs left out are those most common in the texts.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -20,12 +26,14 @@ from pyspark.sql import functions as F
 
 from cairn.llm.hashing import BASE, mix, word_hashes
 
-SEED_WORDS = 3
+SEED_WORDS = 2
 # Benchmark items that executors hold at a time; a larger benchmark takes more passes.
 ITEMS_PER_PASS = 20_000
 # An alignment scores 1 for an equal word and -1 for a changed, missing or added
 # one; this share of the item's words is a copy.  One word in four may be changed.
 LEAST_SCORE = 0.5
+# A copy of a short item scores this much at least.
+LEAST_WORDS = 3
 
 MATCH = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("end_word", pa.int64())]))
 
@@ -42,22 +50,32 @@ def _grams(words: np.ndarray) -> np.ndarray:
     return mix(total)
 
 
+def least_score(item: np.ndarray) -> int:
+    """The lowest alignment score of a copy of the item."""
+    return max(LEAST_WORDS, math.ceil(LEAST_SCORE * len(item)))
+
+
 @dataclass
 class Benchmark:
-    """Items with their word hashes, and where each seed stands in which items."""
+    """Items with their word hashes and sorted pairs, and where each seed stands in which items."""
 
     items: dict[int, np.ndarray]
+    pairs: dict[int, np.ndarray] = field(default_factory=dict)
     seeds: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
     places: dict[int, list[tuple[int, int]]] = field(default_factory=dict)
 
     def choose_seeds(self, counts: dict[int, int]) -> None:
-        """Take the rarer half of each item's n-grams; ties at the median are all taken."""
+        """Take the rarest pairs of each item, as many as no copy can do without; ties are all taken."""
         places = defaultdict(list)
         for item, words in self.items.items():
-            grams = _grams(words).tolist()
-            common = np.median([counts.get(g, 0) for g in grams]) if grams else 0
-            for at, g in enumerate(grams):
-                if counts.get(g, 0) <= common:
+            if len(words) < LEAST_WORDS:
+                continue
+            grams = _grams(words)
+            self.pairs[item] = np.unique(grams)
+            seen = [counts.get(g, 0) for g in grams.tolist()]
+            common = sorted(seen)[len(words) - least_score(words)]
+            for at, g in enumerate(grams.tolist()):
+                if seen[at] <= common:
                     places[g].append((item, at))
         self.places = dict(places)
         self.seeds = np.array(sorted(places), np.uint64)
@@ -103,12 +121,14 @@ def matches(text: str | None, benchmark: Benchmark) -> list[dict]:
             if i + 1 < len(starts) and starts[i + 1] - start <= slack:
                 upto = start if upto < 0 else upto
                 continue
-            first = max(0, (upto if upto >= 0 else start) - slack)
-            score, at = align(own, words[first : start + len(own) + slack])
+            first, last = max(0, (upto if upto >= 0 else start) - slack), start + len(own) + slack
+            upto = -1
+            if len(_among(grams[first : last - 1], benchmark.pairs[item])) < least_score(own) - 1:
+                continue
+            score, at = align(own, words[first:last])
             if score > best:
                 best, end = score, first + at
-            upto = -1
-        if best >= LEAST_SCORE * len(own):
+        if best >= least_score(own):
             found.append({"item_id": item, "score": best / len(own), "end_word": end})
     return sorted(found, key=lambda m: m["item_id"])
 
