@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +31,9 @@ DISCOUNT = 0.75
 WORD_DISCOUNTS = (0.7, 1.1, 1.4)
 # Whole words are numbered from here, n-grams below.
 WORDS_FROM = 1 << 62
-# What executors hold of the models: one number for each hashed n-gram and word,
-# 32 MB in all.  An n-gram that shares a place with a more frequent one gets its value.
-TABLE_BITS = 22
+# N-grams and words whose evidence a task holds at a time, in about 70 MB; a
+# larger model is read part by part.
+PART_ENTRIES = 4_000_000
 # Labelled rows that the logistic curve is fitted on.
 CALIBRATION_ROWS = 20_000
 # A task hands on its counts when it holds this many n-grams.
@@ -100,7 +101,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def evidence(counts: DataFrame) -> DataFrame:
-    """(ngram, seen, ratio): the log of toxic over ordinary probability of each n-gram's last byte."""
+    """(ngram, ratio): the log of toxic over ordinary probability of each n-gram's last byte."""
     counts = counts.withColumn("context", F.shiftright("ngram", 8)).withColumn(
         "shorter", F.col("ngram").bitwiseAND(F.lit((1 << 8 * (ORDER - 1)) - 1)))
     contexts = counts.groupBy("context").agg(
@@ -123,8 +124,7 @@ def evidence(counts: DataFrame) -> DataFrame:
     return (
         counts.join(contexts.withColumn("context", rekeyed("context")), "context")
         .join(followers.select(rekeyed("shorter").alias("shorter"), backoff.alias("backoff")), "shorter")
-        .select("ngram", (F.col("toxic") + F.col("ordinary")).alias("seen"),
-                F.log(probability("toxic") / probability("ordinary")).cast("float").alias("ratio"))
+        .select("ngram", F.log(probability("toxic") / probability("ordinary")).cast("float").alias("ratio"))
     )
 
 
@@ -141,26 +141,62 @@ def word_evidence(counts: DataFrame) -> DataFrame:
                        F.sum(discount("toxic")).alias("toxic_off"), F.sum(discount("ordinary")).alias("ordinary_off")).first()
     seen = F.col("toxic") + F.col("ordinary")
     if not total["toxic"] or not total["ordinary"]:
-        return counts.select("ngram", seen.alias("seen"), F.lit(0.0).cast("float").alias("ratio"))
+        return counts.select("ngram", F.lit(0.0).cast("float").alias("ratio"))
     share = seen / float(total["toxic"] + total["ordinary"])
 
     def probability(label: str) -> Column:
         return (F.col(label) - discount(label) + total[f"{label}_off"] * share) / float(total[label])
 
     return counts.where(seen > 1).select(
-        "ngram", seen.alias("seen"), F.log(probability("toxic") / probability("ordinary")).cast("float").alias("ratio"))
+        "ngram", F.log(probability("toxic") / probability("ordinary")).cast("float").alias("ratio"))
 
 
-def _place(code: np.ndarray) -> np.ndarray:
-    """N-grams have the first half of the table, whole words the second."""
-    half = (code >> np.uint64(62)).astype(np.int64) << TABLE_BITS
-    return (mix(code) >> np.uint64(64 - TABLE_BITS)).astype(np.int64) + half
+class Evidence:
+    """What each n-gram and whole word says, by its exact number; others say 0.
 
+    The numbers stand in the order of their hashes, which never coincide, behind
+    an index of the hashes' first bits.
+    """
 
-def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in batches:
-        place = pa.array(_place(rows.column(0).to_numpy().astype(np.uint64)))
-        yield pa.RecordBatch.from_arrays([place, rows.column(1), rows.column(2)], ["place", "seen", "ratio"])
+    def __init__(self, code: np.ndarray, ratio: np.ndarray) -> None:
+        key = mix(code.astype(np.uint64))
+        order = np.argsort(key)
+        bits = max(1, len(key).bit_length())
+        self.shift = np.uint64(64 - bits)
+        size = np.bincount((key >> self.shift).astype(np.int64), minlength=1 << bits)
+        self.first = (np.cumsum(size) - size).astype(np.int32)
+        self.key = np.append(key[order], np.uint64((1 << 64) - 1))
+        self.ratio = np.append(ratio[order], 0).astype(np.float32)
+
+    def of(self, code: np.ndarray) -> np.ndarray:
+        key = mix(code)
+        at = self.first[key >> self.shift]
+        found = self.key[at]
+        before = np.flatnonzero(found < key)
+        while len(before):
+            at[before] += 1
+            found[before] = self.key[at[before]]
+            before = before[found[before] < key[before]]
+        return np.where(found == key, self.ratio[at], np.float32(0))
+
+
+def _shared(ratios: DataFrame) -> list[Broadcast]:
+    """The evidence in parts that fit a task's memory, each sent to the executors by itself."""
+    ratios = stored(ratios.where("ratio != 0"), "evidence")
+    n = max(1, -(-ratios.count() // PART_ENTRIES))
+    parts = []
+    for i in range(n):
+        rows = ratios.where(F.pmod(F.xxhash64("ngram"), F.lit(n)) == i).toArrow()
+        evidence = Evidence(rows.column("ngram").to_numpy(), rows.column("ratio").to_numpy())
+        parts.append(ratios.sparkSession.sparkContext.broadcast(evidence))
+    return parts
+
+
+def _opened(parts: list[Broadcast]) -> Iterator[Evidence]:
+    """One part after the other.  ``value`` would keep each in memory, so it only serves a single one."""
+    for part in parts:
+        path = getattr(part, "_path", None)
+        yield part.value if len(parts) == 1 or path is None else part.load_from_path(path)
 
 
 def _most(words: np.ndarray) -> tuple[float, float]:
@@ -169,28 +205,37 @@ def _most(words: np.ndarray) -> tuple[float, float]:
     return float(top.max()), float(np.maximum(top, 0).sum() / 3)
 
 
-def features(text: str | None, table: np.ndarray) -> tuple[float, ...]:
-    """Evidence per byte; by letters and by whole words: of the most toxic word, and of the three most toxic ones."""
+def _weighed(text: str | None, evidence: Evidence) -> list[np.ndarray]:
+    """Evidence per byte, of each word by letters, and of each distinct whole word; sums over parts of a model hold for all of it."""
     codes, last = ngrams(text or "")
     ends = np.flatnonzero(last == 32)[1:]  # the first space stands before the first word
     if not len(ends):
-        return (0.0,) * FEATURES
-    ratio = table[_place(codes)]
+        return []
+    ratio, whole = np.split(evidence.of(np.concatenate([codes, whole_words(text)])), [len(codes)])
     starts = np.concatenate([[0], ends[:-1]])
-    words = np.add.reduceat(ratio[: ends[-1]], starts)
-    return float(ratio.mean()), *_most(words), *_most(table[_place(whole_words(text))])
+    return [ratio.mean(keepdims=True), np.add.reduceat(ratio[: ends[-1]], starts), whole]
+
+
+def features(texts: list[str | None], parts: list[Broadcast]) -> np.ndarray:
+    """Evidence per byte; by letters and by whole words: of the most toxic word, and of the three most toxic ones."""
+    total: list[list[np.ndarray]] = [[] for _ in texts]
+    for evidence in _opened(parts):
+        for i, text in enumerate(texts):
+            more = _weighed(text, evidence)
+            total[i] = [a + b for a, b in zip(total[i], more)] if total[i] else more
+    rows = [(float(t[0][0]), *_most(t[1]), *_most(t[2])) if t else (0.0,) * FEATURES for t in total]
+    return np.array(rows).reshape(-1, FEATURES)
 
 
 @dataclass
 class ToxicityModel:
-    table: np.ndarray
+    parts: list[Broadcast]  # of the evidence
     centre: np.ndarray
     scale: np.ndarray
     weights: np.ndarray  # the last one is the constant
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        x = np.array([features(t, self.table) for t in texts]).reshape(-1, FEATURES)
-        z = ((x - self.centre) / self.scale) @ self.weights[:-1] + self.weights[-1]
+        z = ((features(texts, self.parts) - self.centre) / self.scale) @ self.weights[:-1] + self.weights[-1]
         return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
 
@@ -223,18 +268,11 @@ def train(docs: DataFrame, text_column: str = "text", label_column: str = "label
     counts = stored(counts.groupBy("ngram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "ngrams")
     ratios = evidence(counts.where(F.col("ngram") < WORDS_FROM)).union(
         word_evidence(counts.where(F.col("ngram") >= WORDS_FROM)))
-    rows = (
-        ratios.mapInArrow(_placed, "place bigint, seen bigint, ratio float")
-        .groupBy("place").agg(F.max(F.struct("seen", "ratio"))["ratio"].alias("ratio")).toArrow()
-    )
-    table = np.zeros(2 << TABLE_BITS, np.float32)
-    table[rows.column("place").to_numpy()] = rows.column("ratio").to_numpy()
-
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    parts = _shared(ratios)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = [features(t.as_py(), shared.value) for t in batch.column(0)]
+            x = features(batch.column(0).to_pylist(), parts).tolist()
             yield pa.RecordBatch.from_arrays(
                 [batch.column(1), pa.array(x, pa.list_(pa.float64())), batch.column(2)], ["label", "x", "draw"])
 
@@ -247,10 +285,10 @@ def train(docs: DataFrame, text_column: str = "text", label_column: str = "label
     x = np.array(known.column("x").to_pylist()).reshape(-1, FEATURES)
     if len(set(y)) < 2:
         share = (y.sum() + 0.5) / (len(y) + 10)
-        return ToxicityModel(table, np.zeros(FEATURES), np.ones(FEATURES),
+        return ToxicityModel(parts, np.zeros(FEATURES), np.ones(FEATURES),
                              np.array([0] * FEATURES + [np.log(share / (1 - share))]))
     centre, scale = x.mean(axis=0), x.std(axis=0) + 1e-9
-    return ToxicityModel(table, centre, scale, _logistic((x - centre) / scale, y))
+    return ToxicityModel(parts, centre, scale, _logistic((x - centre) / scale, y))
 
 
 def with_score(docs: DataFrame, model: ToxicityModel, text_column: str = "text", score_column: str = "score") -> DataFrame:
@@ -258,10 +296,8 @@ def with_score(docs: DataFrame, model: ToxicityModel, text_column: str = "text",
 
     A null text counts as empty; an empty one is scored too.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
-        return pa.array(shared.value.scores(text.to_pylist()))
+        return pa.array(model.scores(text.to_pylist()))
 
     return docs.withColumn(score_column, score(F.col(text_column).cast("string")))

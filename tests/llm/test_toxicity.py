@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from cairn.llm.toxicity import train, with_score
+import numpy as np
+
+from cairn.llm import toxicity
+from cairn.llm.toxicity import Evidence, train, with_score
 
 RUDE = ["grobnix", "snarlot", "vexmud"]
 
@@ -35,3 +38,24 @@ def test_without_labels(spark):
     model = train(empty)
     assert with_score(spark.createDataFrame([("some text",)], "text string"), model).first().score < 0.5
     assert with_score(empty, model).count() == 0
+
+
+def test_every_ngram_keeps_its_own_evidence():
+    code = np.unique(np.random.default_rng(3).integers(0, 1 << 48, 3_000_000))
+    known, other = code[::2], code[1::2]
+    ratio = np.arange(1, len(known) + 1, dtype=np.float32)
+    evidence = Evidence(known, ratio)
+    assert (evidence.of(known.astype(np.uint64)) == ratio).all()
+    assert not evidence.of(other.astype(np.uint64)).any()
+    assert not Evidence(known[:0], ratio[:0]).of(other.astype(np.uint64)).any()
+
+
+def test_a_model_in_parts_gives_the_same_scores(spark, prose, monkeypatch):
+    docs = spark.createDataFrame(make(200, 3, prose) + [(-1, None, None)], "id int, text string, label int")
+    scores = []
+    for entries in (10**6, 3000):
+        monkeypatch.setattr(toxicity, "PART_ENTRIES", entries)
+        model = train(docs)
+        scores.append([r.score for r in with_score(docs, model).orderBy("id").collect()])
+    assert len(model.parts) > 1
+    assert np.allclose(*scores, atol=1e-3)
