@@ -15,7 +15,7 @@ from cairn.plans.ingest import BadLiteralError, SAMPLE_APPOINTMENTS, typed_liter
 from cairn.plans.risk_model import missed_label, score, train
 from cairn.schemas import APPOINTMENT_RAW
 from cairn.streaming.ingest import FileIngest, LoadError
-from conftest import rows
+from helpers import rows
 
 HEADER = "patientid,appointmentid,gender,scheduledday,appointmentday,age,neighbourhood,scholarship,hipertension,diabetes,alcoholism,handcap,sms_received,no_show"
 

@@ -11,7 +11,7 @@ from cairn.operators.limits import cap_rows
 from cairn.operators.multiset import apply_changes, expand_counts, multiset_diff, net_changes
 from cairn.operators.mutate import AmbiguousMergeError, classify_matches, delete_where, update_where, upsert
 from cairn.operators.prefix import max_before
-from conftest import rows
+from helpers import rows
 
 FEED = "commit_seq bigint, change_action string, id bigint, product string"
 PAYLOAD = ["id", "product"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cairn.plans import retail
 from cairn.schemas import MART
 from cairn.sources.store import TableStore
-from conftest import rows
+from helpers import rows
 
 SALES = ("ss_ticket_number bigint, ss_sold_date_sk bigint, ss_sold_time_sk bigint, ss_item_sk bigint, "
          "ss_customer_sk bigint, ss_store_sk bigint, ss_quantity bigint, ss_sales_price decimal(7,2)")
