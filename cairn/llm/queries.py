@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm import (
-    decontamination, mixing, near_duplicates, personal_data, repeats, sharding, toxicity, vectors,
+    decontamination, exact_duplicates, manifest, mixing, near_duplicates, personal_data, phrases, repeats, sharding,
+    toxicity, vectors,
 )
 from cairn.operators.joins import bounded_broadcast
 from cairn.sources.tables import read_table
@@ -84,13 +85,44 @@ def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", F.explode("matches").alias("match")).select("doc_id", "match.*")
 
 
+def _spans_of(kind: int) -> Column:
+    """How many spans of ``base`` are of a kind."""
+    return F.size(F.filter("base", lambda span: span["kind"] == kind))
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data and credentials of every document."""
     found = personal_data.personal_data(read_table(spark, folder, "documents"))
-    count = [
-        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{name}")
-        for k, name in enumerate(personal_data.KINDS[:4])
-    ]
+    count = [_spans_of(k).cast("bigint").alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS[:4])]
     return found.select(
         "doc_id", *count, F.sha2(personal_data.described(F.col("base")), 256).alias("base_sha256"),
         personal_data.described(F.concat("base", "secrets")).alias("spans"))
+
+
+def _digest_text(column: str) -> Column:
+    return F.lower(F.hex(column)).alias(column)
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle proof of every document, and what it says of the documents once half of them lost their line breaks."""
+    docs = read_table(spark, folder, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    leaves = docs.select(
+        *columns, manifest.leaf_digest(*columns, "text").alias("leaf"),
+        manifest.leaf_digest(*columns, F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))).alias("found"))
+    proofs = manifest.with_folded_root(manifest.manifest(leaves, carried=["found"]), "found")
+    return proofs.select(
+        "doc_id", *map(_digest_text, ["leaf", "subroot", "root"]), F.sha2(F.lower(F.hex("witness")), 256).alias("proof_sha256"),
+        _digest_text("folded_root"), (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The document that stays for every document, of those equal but for white space."""
+    return exact_duplicates.exact_duplicates(read_table(spark, folder, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
