@@ -30,7 +30,8 @@ from cairn.operators.joins import bounded_broadcast
 
 # One place in so many begins a new chunk.
 TRIGGER_RATE = 16
-BLOCK_BYTES = 8 << 20
+# Hashing takes about 50 times as much memory.
+BLOCK_BYTES = 2 << 20
 # The bit table of frequent items: bits for each item, and at most.
 BITS_PER_ITEM = 32
 MOST_BITS = 1 << 29
