@@ -20,7 +20,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +34,8 @@ BLOCK_BYTES = 2 << 20
 # The bit table of frequent items: bits for each item, and at most.
 BITS_PER_ITEM = 32
 MOST_BITS = 1 << 29
+# Phrases that share these bits of their hash are counted as one where only a bound is needed.
+COUNTED_BITS = np.uint64((1 << 40) - 1)
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -156,7 +157,8 @@ def _count(length: int, frequent: list):
             if frequent:
                 known = _holds(np.frombuffer(frequent[0].value, np.uint8), chunks.keys(1))
                 good &= known & np.append(known[1:], False)
-            found = pa.table({"key": chunks.keys(length)[good].view(np.int64), "n": chunks.n[good]})
+            keys = chunks.keys(length)[good] & COUNTED_BITS
+            found = pa.table({"key": keys.view(np.int64), "n": chunks.n[good]})
             yield from found.group_by("key").aggregate([("n", "sum")]).rename_columns(["key", "n"]).to_batches()
 
     return run
@@ -240,7 +242,7 @@ def collocations(
     texts = docs.select(
         F.coalesce(F.col(lang_column), F.lit("und")).alias("lang"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     chunks = texts.mapInArrow(_parse_texts(longest - 1), "lang string, chunk string, own bigint, n bigint")
-    dictionary = stored(chunks.groupBy("lang", "chunk", "own").agg(F.sum("n").alias("n")), "dictionary")
+    dictionary = stored(chunks.groupBy("lang", "chunk", "own").agg(F.sum("n").alias("n")), "dictionary", "zstd")
     totals = dictionary.groupBy("lang").agg(F.sum(F.col("own") * F.col("n")).alias("total"))
     counts = phrase_counts(dictionary, longest, least)
     phrases = counts.where("words > 1")

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from cairn.config import new_workspace
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """``df`` written as Parquet to the shared folder and read back.
 
     This cuts the lineage: a lost executor costs a re-read, not a re-run of all
     earlier steps.
     """
     path = new_workspace(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
