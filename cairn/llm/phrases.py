@@ -7,8 +7,9 @@ every phrase that begins before that trigger; phrases that begin in it belong to
 the next chunk alone.  The distinct chunks form a dictionary with frequencies, and
 phrases are counted in the dictionary, weighted.
 
-A phrase is as rare as its rarest part.  So the dictionary is read three times: for
-words, for pairs of frequent words, and for phrases that hold frequent pairs only.
+A phrase is as rare as its rarest part.  So the dictionary is read for words, for
+pairs of frequent words, for triples of frequent pairs, and for phrases that hold
+frequent triples only.
 What is frequent goes to the tasks as a bit table of bounded size.  It may say yes
 too often but never no, and only bears on the work, as the last pass counts the
 phrases themselves.
@@ -34,6 +35,8 @@ BLOCK_BYTES = 2 << 20
 # The bit table of frequent items: bits for each item, and at most.
 BITS_PER_ITEM = 32
 MOST_BITS = 1 << 29
+# Up to this length, phrases are counted by hash first.
+MOST_COUNTED = 3
 # Phrases that share these bits of their hash are counted as one where only a bound is needed.
 COUNTED_BITS = np.uint64((1 << 40) - 1)
 
@@ -147,36 +150,41 @@ def _holds(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def _likely(chunks: Chunks, length: int, frequent: list) -> np.ndarray:
+    """Where phrases of so many words begin whose parts are all frequent, as far as known.
+
+    ``frequent`` holds the bit tables of phrases of one word, two words and so on.
+    """
+    good = chunks.room >= length
+    if frequent:
+        size = min(length, len(frequent))
+        known = _holds(np.frombuffer(frequent[size - 1].value, np.uint8), chunks.keys(size))
+        for i in range(min(length - size + 1, len(good))):
+            good[: len(good) - i] &= known[i:]
+    return np.flatnonzero(good)
+
+
 def _count(length: int, frequent: list):
-    """Occurrences by hash of the phrases of one or two words, of frequent words only."""
+    """Occurrences by hash of the phrases of a length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             chunks = Chunks(block)
-            good = chunks.room >= length
-            if frequent:
-                known = _holds(np.frombuffer(frequent[0].value, np.uint8), chunks.keys(1))
-                good &= known & np.append(known[1:], False)
-            keys = chunks.keys(length)[good] & COUNTED_BITS
-            found = pa.table({"key": keys.view(np.int64), "n": chunks.n[good]})
+            at = _likely(chunks, length, frequent)
+            found = pa.table({"key": (chunks.keys(length)[at] & COUNTED_BITS).view(np.int64), "n": chunks.n[at]})
             yield from found.group_by("key").aggregate([("n", "sum")]).rename_columns(["key", "n"]).to_batches()
 
     return run
 
 
 def _phrases(longest: int, frequent: list):
-    """Occurrences of the phrases whose words and pairs of words are all frequent."""
+    """Occurrences of the phrases of up to ``longest`` words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            chunks = Chunks(block)
-            words, pairs = (_holds(np.frombuffer(f.value, np.uint8), chunks.keys(i + 1)) for i, f in enumerate(frequent))
-            found, good = [], words
+            chunks, found = Chunks(block), []
             for length in range(1, longest + 1):
-                if length > 1:
-                    # One more pair, at the end.
-                    good = (good if length > 2 else words) & np.append(pairs[length - 2 :], np.zeros(length - 2, bool))[: len(pairs)]
-                at = np.flatnonzero(good & (chunks.room >= length))
+                at = _likely(chunks, length, frequent)
                 found.append(pa.table({
                     "lang": block.column("lang").take(pa.array(chunks.chunk[at])),
                     "phrase": _strings(chunks.data, chunks.start[at], chunks.end[at + length - 1]),
@@ -203,8 +211,8 @@ def phrase_counts(dictionary: DataFrame, longest: int, least: int) -> DataFrame:
     """Every phrase of up to ``longest`` words that occurs ``least`` times or more: lang, phrase, words, n."""
     spark, frequent = dictionary.sparkSession, []
     seeded = dictionary.withColumn("seed", F.xxhash64("lang"))
-    for length in (1, 2):
-        counts = seeded.mapInArrow(_count(length, frequent[:1]), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    for length in range(1, min(longest, MOST_COUNTED) + 1):
+        counts = seeded.mapInArrow(_count(length, frequent[:]), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
         frequent.append(spark.sparkContext.broadcast(bit_table(stored(counts.where(F.col("n") >= least).select("key"), "frequent"))))
     counts = seeded.mapInArrow(_phrases(longest, frequent), "lang string, phrase string, words int, n bigint")
     counts = stored(counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrase-counts")
