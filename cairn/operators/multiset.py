@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.operators.joins import broadcast_bound
@@ -165,3 +165,33 @@ def tagged_difference(
         *_cols(columns),
         F.when(F.col(ACTION) == INSERT, F.lit(tags[0])).otherwise(F.lit(tags[1])).alias(tag_col),
     )
+
+
+def change_history(base: DataFrame, feed: DataFrame, payload: Sequence[str]) -> DataFrame:
+    """How many copies of each image the table held, and from which commit to which.
+
+    One row per image and unbroken span with the same ``copies`` above 0.
+    ``from_commit`` is NULL if the span began before the first commit, ``to_commit``
+    if it still holds.  Change rows are summed per image and commit first, so an
+    image has at most one row for each commit that touched it.
+    """
+    steps = (
+        base.select(*_cols(payload), F.lit(None).cast("long").alias("from_commit"), F.lit(1).alias("_d"))
+        .unionByName(feed.select(*_cols(payload), F.col("commit_seq").alias("from_commit"), sign(F.col(ACTION)).alias("_d")))
+        .groupBy(*_cols(payload), "from_commit")
+        .agg(F.sum("_d").cast("long").alias("_d"))
+    )
+    # NULL, the state before the first commit, sorts first.
+    image = Window.partitionBy(*_cols(payload)).orderBy("from_commit")
+    held = steps.withColumn("copies", F.greatest(F.sum("_d").over(image.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)))
+    changed = held.withColumn("_before", F.coalesce(F.lag("copies").over(image), F.lit(0)))
+    changed = changed.filter(F.col("copies") != F.col("_before"))
+    spans = changed.withColumn("to_commit", F.lead("from_commit").over(image)).filter(F.col("copies") > 0)
+    return spans.select(*_cols(payload), "copies", "from_commit", "to_commit")
+
+
+def as_of(history: DataFrame, commit: int, payload: Sequence[str]) -> DataFrame:
+    """The table as it stood after a commit, from its history; 0 gives the state before the first."""
+    began = F.col("from_commit").isNull() | (F.col("from_commit") <= commit)
+    lasts = F.col("to_commit").isNull() | (F.col("to_commit") > commit)
+    return expand_counts(history.filter(began & lasts).select(*_cols(payload), "copies"), "copies")

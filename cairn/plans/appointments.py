@@ -149,9 +149,8 @@ def waiting_days_quantiles(final: DataFrame, accuracy: int = 10_000) -> DataFram
 
 
 def distinct_patients_by_neighborhood(final: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct patients per neighbourhood (exact for small ones)."""
-    pairs = final.select("neighborhood", "patient_id").checkpoint()
-    return distinct_estimate(pairs, ["neighborhood"], "patient_id", "distinct_patients", rsd)
+    """Estimated distinct patients per neighbourhood."""
+    return distinct_estimate(final, ["neighborhood"], "patient_id", "distinct_patients", rsd)
 
 
 def row_counts(raw: DataFrame, feed: DataFrame) -> DataFrame:

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from cairn.config import new_workspace, tune
 from cairn.operators.multiset import (
-    ACTION, DELETE, INSERT, apply_changes, expand_counts, multiset_diff, net_changes,
+    ACTION, DELETE, INSERT, apply_changes, change_history, expand_counts, multiset_diff, net_changes,
     pending_counts, sign,
 )
 from cairn.operators.joins import bounded_broadcast
 from cairn.operators.prefix import max_before
-from cairn.schemas import APPOINTMENT_RAW, STAGED_SALES
+from cairn.schemas import APPOINTMENT_RAW, SALES_HISTORY, STAGED_SALES
 from cairn.sources.store import TableStore
 from cairn.sources.tables import Tables, table_path
 from cairn.streaming.change_stream import ChangeStream, TrackedTable
@@ -148,6 +148,15 @@ def staged_sales_current_job(spark: SparkSession, folder: str) -> DataFrame:
     return apply_changes(t.staged_sales, t.staged_sales_feed, SALES_PAYLOAD)
 
 
+def staged_sales_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the staging table's history, from which ``as_of`` reads it after any commit."""
+    tune(spark)
+    t = Tables(spark, folder)
+    store = TableStore(spark, new_workspace(spark, "staging-history"))
+    store.replace("sales_raw_history", change_history(t.staged_sales, t.staged_sales_feed, SALES_PAYLOAD), schema=SALES_HISTORY)
+    return store.read("sales_raw_history")
+
+
 def appointment_raw_current_job(spark: SparkSession, folder: str) -> DataFrame:
     tune(spark)
     t = Tables(spark, folder)
@@ -217,6 +226,20 @@ f AS (SELECT id, bool_or(change_action = 'INSERT') AND bool_or(change_action = '
 SELECT n.*, coalesce(f.u, false) AS is_update FROM n LEFT JOIN f ON n.id = f.id
 """
 STAGED_SALES_CURRENT_SQL = _current_sql("staged_sales", "staged_sales_feed", SALES_PAYLOAD)
+STAGED_SALES_HISTORY_SQL = """
+WITH commits AS (SELECT DISTINCT commit_seq AS c FROM staged_sales_feed UNION SELECT 0),
+ev AS (
+  SELECT id, product, price, amount, store_id, 0 AS c, 1 AS d FROM staged_sales
+  UNION ALL
+  SELECT id, product, price, amount, store_id, commit_seq, CASE change_action WHEN 'INSERT' THEN 1 WHEN 'DELETE' THEN -1 ELSE 0 END
+  FROM staged_sales_feed),
+e AS (SELECT id, product, price, amount, store_id, c, SUM(d) AS d FROM ev GROUP BY ALL),
+s AS (SELECT *, GREATEST(SUM(d) OVER (PARTITION BY id, product, price, amount, store_id ORDER BY c), 0) AS copies FROM e),
+b AS (SELECT *, LAG(copies, 1, 0) OVER (PARTITION BY id, product, price, amount, store_id ORDER BY c) AS before FROM s),
+n AS (SELECT *, LEAD(c) OVER (PARTITION BY id, product, price, amount, store_id ORDER BY c) AS ended FROM b WHERE copies <> before)
+SELECT id, product, price, amount, store_id, copies::BIGINT AS copies, NULLIF(c, 0) AS from_commit, ended AS to_commit
+FROM n WHERE copies > 0
+"""
 APPOINTMENT_RAW_CURRENT_SQL = _current_sql("appointment_raw", "appointment_feed", RAW_PAYLOAD)
 SNAPSHOT_DIFF_SQL = f"""
 WITH cur AS ({STAGED_SALES_CURRENT_SQL}),

@@ -3,6 +3,7 @@ the nightly run that ties ingestion to the appointment pipeline."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +12,20 @@ from pyspark.sql import functions as F
 from cairn.config import new_workspace, tune
 from cairn.functions.csv_lines import RAW_COLUMNS, convert_fields, good_rows, parse_lines
 from cairn.plans.appointments import DASHBOARD_VIEW, AppointmentPipeline, pipeline_from, transform_sql
+from cairn.plans.changes import APPOINTMENT_RAW_CURRENT_SQL
 from cairn.sources.store import TableStore
 from cairn.sources.tables import Tables, table_path
-from cairn.streaming.ingest import FileIngest, LoadError, ingest_status, quarantine, stage_listing
+from cairn.streaming.ingest import FileIngest, LoadError, ingest_status, quarantine, stage_lines, stage_listing
+
+log = logging.getLogger(__name__)
 
 # Literal rows inserted by default: made-up appointments, as text in raw
 # column order (patientid, appointmentid, gender, scheduledday, appointmentday,
 # age, neighbourhood, scholarship, hipertension, diabetes, alcoholism, handcap,
 # sms_received, no_show).
 SAMPLE_APPOINTMENTS = (
-    ("desk-7", "900000017", "M", "2025-02-11T08:15:00Z", "2025-03-03", "61.5", "HARBOUR SIDE",
-     "0", "1", "1", "0", "2", "0", "No"),
-    ("desk-8", "900000018", None, "2025-02-12 16:40:30", "2025-02-12", "7", None,
-     "0", "0", "0", "0", "0", None, "Yes"),
+    ("P-20417", "900000001", "F", "2025-03-04T09:15:00Z", "2025-03-11", "41.5", "VILA NOVA",
+     "0", "1", None, "0", "0", "1", "No"),
 )
 
 
@@ -85,8 +87,8 @@ def appointment_bulk_load_job(spark: SparkSession, folder: str) -> DataFrame:
     p, ingest = _ingest(spark, folder, "bulk-load")
     try:
         ingest.bulk_load(Tables(spark, folder).appointment_csv)
-    except LoadError:
-        pass
+    except LoadError as bad:
+        log.warning("nothing loaded: %s", bad)
     return p.raw.stored()
 
 
@@ -97,14 +99,28 @@ def appointment_pipe_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     return p.raw.stored()
 
 
+def load_folder(spark: SparkSession, workspace: str, path: str) -> FileIngest:
+    """Load the CSV files under ``path`` into the raw table of a workspace, which is created if there is none.
+
+    Files with a bad line are left out, and files loaded before are not loaded again.
+    """
+    p = AppointmentPipeline(spark, workspace)
+    ingest = FileIngest(p.store, p.raw)
+    if not p.store.exists(ingest.history):
+        p.raw.create()
+        ingest.create_history()
+    ingest.refresh(stage_lines(spark, path))
+    return ingest
+
+
 def appointment_append_rows_job(
     spark: SparkSession, folder: str, rows: Sequence[Sequence[str | None]] = SAMPLE_APPOINTMENTS
 ) -> DataFrame:
-    """Insert literal rows into the raw table, recorded as one INSERT commit."""
+    """Insert literal rows into the raw table, recorded as one INSERT commit; returns the table with all commits."""
     tune(spark)
     p, _ = _ingest(spark, folder, "append-rows")
     p.raw.append_rows(typed_literals(spark, rows), "literal-rows")
-    return p.raw.stored()
+    return p.raw.table()
 
 
 def nightly_run(p: AppointmentPipeline, ingest: FileIngest, lines: DataFrame) -> DataFrame:
@@ -140,14 +156,11 @@ SELECT coalesce(s.file_name, h.file_name) AS file_name, s.file_name IS NOT NULL
        h.file_name IS NOT NULL AS loaded, h.rows_loaded, s.data_lines
 FROM s FULL OUTER JOIN loaded_files h ON s.file_name = h.file_name
 """
-APPEND_ROWS_SQL = """
-SELECT * FROM appointment_raw
+APPEND_ROWS_SQL = f"""
+SELECT * FROM ({APPOINTMENT_RAW_CURRENT_SQL})
 UNION ALL
-SELECT * FROM (VALUES
-  ('desk-7', 900000017::BIGINT, 'M', TIMESTAMP '2025-02-11 08:15:00', TIMESTAMP '2025-03-03 00:00:00',
-   62::BIGINT, 'HARBOUR SIDE', 0::BIGINT, 1::BIGINT, 1::BIGINT, 0::BIGINT, 2::BIGINT, 0::BIGINT, 'No'),
-  ('desk-8', 900000018::BIGINT, NULL, TIMESTAMP '2025-02-12 16:40:30', TIMESTAMP '2025-02-12 00:00:00',
-   7::BIGINT, NULL, 0::BIGINT, 0::BIGINT, 0::BIGINT, 0::BIGINT, 0::BIGINT, NULL, 'Yes'))
+SELECT 'P-20417', 900000001, 'F', TIMESTAMP '2025-03-04 09:15:00', TIMESTAMP '2025-03-11 00:00:00',
+       42, 'VILA NOVA', 0, 1, NULL, 0, 0, 1, 'No'
 """
 
 _RAW = ", ".join(RAW_COLUMNS)

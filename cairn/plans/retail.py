@@ -20,7 +20,8 @@ Plan choices for very large fact tables:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from bisect import bisect, bisect_left
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,7 +95,7 @@ def build_mart(
     return out.select([F.col(f.name).cast(f.dataType) for f in MART.fields])
 
 
-def _dated_fact(sales: DataFrame, date_dim: DataFrame, products: DataFrame, cols: list[str]) -> DataFrame:
+def dated_fact(sales: DataFrame, date_dim: DataFrame, products: DataFrame, cols: list[str]) -> DataFrame:
     """Fact rows whose day and product exist, with the sale date ``d_date``."""
     fact = sales.select(*cols)
     dates = date_dim.select("d_date_sk", "d_date")
@@ -104,7 +105,7 @@ def _dated_fact(sales: DataFrame, date_dim: DataFrame, products: DataFrame, cols
                           key_source=sales)
 
 
-def _star(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def star(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     t = Tables(spark, folder)
     return t.store_sales, t.shoppers, t.date_dim, t.products
 
@@ -112,7 +113,7 @@ def _star(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataF
 # -- reports over the star -----------------------------------------------------
 def daily_sales(sales: DataFrame, shoppers: DataFrame, date_dim: DataFrame, products: DataFrame) -> DataFrame:
     """Per sale date: total price, product lines and customer lines, by date."""
-    fact = _dated_fact(
+    fact = dated_fact(
         sales, date_dim, products, ["ss_sold_date_sk", "ss_item_sk", "ss_customer_sk", "ss_sales_price"]
     )
     pre = fact.groupBy("d_date", "ss_customer_sk").agg(
@@ -151,7 +152,7 @@ def daily_sales_from_mart(mart: DataFrame) -> DataFrame:
 
 def customer_spend(sales: DataFrame, shoppers: DataFrame, date_dim: DataFrame, products: DataFrame) -> DataFrame:
     """Total price per (customer_id, first_name); NULL is a value of its own."""
-    fact = _dated_fact(sales, date_dim, products, ["ss_sold_date_sk", "ss_item_sk", "ss_customer_sk", "ss_sales_price"])
+    fact = dated_fact(sales, date_dim, products, ["ss_sold_date_sk", "ss_item_sk", "ss_customer_sk", "ss_sales_price"])
     pre = fact.groupBy("ss_customer_sk").agg(F.sum("ss_sales_price").alias("_price"))
     people = shoppers.select("c_customer_sk", "c_customer_id", "c_first_name")
     j = lookup_join(pre, people, F.col("ss_customer_sk") == F.col("c_customer_sk"))
@@ -162,7 +163,7 @@ def customer_spend(sales: DataFrame, shoppers: DataFrame, date_dim: DataFrame, p
 
 def category_counts(sales: DataFrame, shoppers: DataFrame, date_dim: DataFrame, products: DataFrame) -> DataFrame:
     """Mart rows per product category, smallest count first."""
-    fact = _dated_fact(sales, date_dim, products, ["ss_sold_date_sk", "ss_item_sk", "ss_customer_sk"])
+    fact = dated_fact(sales, date_dim, products, ["ss_sold_date_sk", "ss_item_sk", "ss_customer_sk"])
     pre = fact.groupBy("ss_customer_sk", "ss_item_sk").agg(F.count(F.lit(1)).alias("_lines"))
     pre = lookup_join(
         pre, shoppers.select("c_customer_sk"), F.col("ss_customer_sk") == F.col("c_customer_sk"), "left_semi"
@@ -181,16 +182,15 @@ def approx_daily_distinct_customers(
 ) -> DataFrame:
     """Estimated distinct non-NULL customer_id values per sale date.
 
-    A HyperLogLog++ sketch per date (relative standard deviation ``rsd``),
-    exact for dates with few customers (see ``operators.approx``).  The fact
+    A HyperLogLog sketch per date (relative standard deviation ``rsd``).  The fact
     is first reduced to distinct (date, shopper key) pairs, so the house card
     is one pair per date before the shopper lookup.
     """
-    fact = _dated_fact(sales, date_dim, products, ["ss_sold_date_sk", "ss_item_sk", "ss_customer_sk"])
+    fact = dated_fact(sales, date_dim, products, ["ss_sold_date_sk", "ss_item_sk", "ss_customer_sk"])
     pre = fact.select("d_date", "ss_customer_sk").distinct()
     j = lookup_join(pre, shoppers.select("c_customer_sk", "c_customer_id"),
                     F.col("ss_customer_sk") == F.col("c_customer_sk"))
-    pairs = j.select(F.col("d_date").alias("date"), F.col("c_customer_id")).checkpoint()
+    pairs = j.select(F.col("d_date").alias("date"), F.col("c_customer_id"))
     return distinct_estimate(pairs, ["date"], "c_customer_id", "distinct_customers", rsd)
 
 
@@ -283,35 +283,105 @@ def cluster_by_date(store: TableStore, name: str = "campaign_sales",
     makes one large file.  The ranges are recorded with the folders, so
     one-day lookups open only the folders covering their days.
     """
+    return _write_clustered(store, name, store.read(name), rows_per_file, [], [], _applied_delivery(store, name))
+
+
+# A stored range of dates: folder, first date, last date.
+DateFile = tuple[str, dt.date, dt.date]
+DELIVERY = "delivery-"
+
+
+def _applied_delivery(store: TableStore, name: str) -> int:
+    """The last delivery that the stored mart holds; 0 if none."""
+    _, found, number = store.current(name)[1].rpartition(DELIVERY)
+    return int(number) if found else 0
+
+
+def _tag(what: str, delivery: int) -> str:
+    return f"{what},{DELIVERY}{delivery}" if delivery else what
+
+
+def date_ranges(days: list[tuple[dt.date, int]], rows_per_range: int, kept: Sequence[dt.date] = ()) -> list[list]:
+    """Sorted dates with their row counts as [first, last, rows] of about so many rows.
+
+    No range reaches over a date in ``kept`` (sorted), where a range that stays begins.
+    """
+    ranges: list[list] = []
+    for day, n in days:
+        if (not ranges or ranges[-1][2] + n > rows_per_range
+                or bisect(kept, day) != bisect(kept, ranges[-1][1])):
+            ranges.append([day, day, 0])
+        ranges[-1][1] = day
+        ranges[-1][2] += n
+    return ranges
+
+
+def _write_clustered(
+    store: TableStore, name: str, rows: DataFrame, rows_per_file: int, kept: list[DateFile], keep: list[str], delivery: int,
+) -> DataFrame:
+    """Make ``rows``, clustered by date, and the folders ``keep`` the mart; ``kept`` are their date ranges."""
     spark = store.spark
-    mart = store.read(name)
-    per_day = mart.groupBy("date").count().collect()
+    per_day = rows.groupBy("date").count().collect()
     days = sorted((r["date"], r["count"]) for r in per_day if r["date"] is not None)
     # Small marts still get one range per core, so the rewrite stays parallel.
     total = sum(n for _, n in days)
     target = max(1, min(rows_per_file, -(-total // spark.sparkContext.defaultParallelism)))
-    ranges: list[list] = []  # [first, last, rows]
-    range_of: list[tuple[dt.date, int]] = []
-    for day, n in days:
-        if not ranges or ranges[-1][2] + n > target:
-            ranges.append([day, day, 0])
-        ranges[-1][1] = day
-        ranges[-1][2] += n
-        range_of.append((day, len(ranges) - 1))
+    ranges = date_ranges(days, target, sorted(first for _, first, _ in kept))
+    firsts = [first for first, _, _ in ranges]
     undated = len(ranges)  # rows without a date get a range of their own
-    mapping = spark.createDataFrame(range_of, "date date, _range int")
-    assigned = mart.join(bounded_broadcast(mapping), "date", "left").select(
+    mapping = spark.createDataFrame([(day, bisect(firsts, day) - 1) for day, _ in days], "date date, _range int")
+    assigned = rows.join(bounded_broadcast(mapping), "date", "left").select(
         *[F.col(f.name) for f in MART.fields],
         F.coalesce(F.col("_range"), F.lit(undated)).alias("_range"),
     )
     clustered = assigned.repartitionById(undated + 1, "_range").sortWithinPartitions("_range", "date")
-    folders = store.replace_split(name, clustered, "_range", schema=MART, tag="clustered-by-date")
-    bounds = [(folders[i], first, last) for i, (first, last, _) in enumerate(ranges) if i in folders]
+    folders = store.replace_split(name, clustered, "_range", schema=MART, tag=_tag("clustered-by-date", delivery), keep=keep)
+    bounds = [*kept, *((folders[i], first, last) for i, (first, last, _) in enumerate(ranges) if i in folders)]
     index = spark.createDataFrame(bounds, "location string, first_date date, last_date date")
     store.replace(f"{name}__date_ranges", index, tag=store.version(name))
     return store.read(name)
 
 
+def _date_files(store: TableStore, name: str) -> list[DateFile] | None:
+    """The stored date ranges, at most one for each date; None if they aren't known for the mart as it stands."""
+    index = f"{name}__date_ranges"
+    if not store.exists(index) or store.current(index)[1] != store.version(name):
+        return None
+    return [tuple(r) for r in store.read(index).collect()]
+
+
+def refresh_by_date(
+    store: TableStore, arrivals: DataFrame, shoppers: DataFrame, date_dim: DataFrame, products: DataFrame,
+    name: str = "campaign_sales", rows_per_file: int = CLUSTER_ROWS_PER_FILE,
+) -> DataFrame:
+    """Add newly delivered sale lines to a stored mart that is clustered by date.
+
+    Only files whose date range holds a date of the new lines are rewritten; all
+    others stay part of the mart as they are.  The mart names the last delivery it
+    holds, in the step that makes the new files live, so a repeated or interrupted
+    run applies no delivery twice.  Deliveries must come in the order of their number.
+    """
+    applied = _applied_delivery(store, name)
+    arrivals = arrivals.filter(F.col("delivery_no") > applied)
+    latest = arrivals.agg(F.max("delivery_no")).first()[0]
+    if latest is None:
+        return store.read(name)
+    files = _date_files(store, name)
+    if files is None:
+        cluster_by_date(store, name, rows_per_file)
+        files = _date_files(store, name)
+    store.replace(f"{name}__new_lines", build_mart(arrivals, shoppers, date_dim, products), schema=MART)
+    new = store.read(f"{name}__new_lines")
+    days = sorted(r["date"] for r in new.select("date").distinct().collect())
+    touched = {folder for folder, first, last in files if bisect(days, last) > bisect_left(days, first)}
+    rows = new
+    if touched:
+        rows = store.spark.read.schema(MART).parquet(*sorted(touched)).unionByName(new)
+    return _write_clustered(
+        store, name, rows, rows_per_file, [f for f in files if f[0] not in touched],
+        [folder for folder in store.folders(name) if folder not in touched], latest)
+
+
 def sales_on_dates_clustered(
     store: TableStore, days: Sequence[str] = DEFAULT_LOOKUP_DAYS, name: str = "campaign_sales"
 ) -> DataFrame:
@@ -319,15 +389,9 @@ def sales_on_dates_clustered(
     days, opening only the files whose date range covers one of them."""
     wanted = [dt.date.fromisoformat(d) for d in days]
     mart = store.read(name)
-    index = f"{name}__date_ranges"
-    if not store.exists(index) or store.current(index)[1] != store.version(name):
-        files = None
-    else:
-        covers = F.lit(False)
-        for d in wanted:
-            covers = covers | ((F.col("first_date") <= F.lit(d)) & (F.col("last_date") >= F.lit(d)))
-        files = [r["location"] for r in store.read(index).filter(covers).select("location").collect()]
-    if files is not None:
+    known = _date_files(store, name)
+    if known is not None:
+        files = [folder for folder, first, last in known if any(first <= d <= last for d in wanted)]
         mart = store.spark.read.schema(MART).parquet(*files) if files else mart.limit(0)
     return mart.filter(F.col("date").isin(wanted)).select("date", "price", "item_id", "customer_id")
 
@@ -336,86 +400,77 @@ def delete_mart_rows(store: TableStore, before: str = DEFAULT_DELETE_BEFORE, nam
     """Remove mart rows dated before ``before`` (NULL dates stay) and store the result."""
     mart = store.read(name)
     kept = delete_where(mart, F.col("date") < F.lit(dt.date.fromisoformat(before)))
-    store.replace(name, kept, schema=MART, tag=f"deleted-before-{before}")
+    store.replace(name, kept, schema=MART, tag=_tag(f"deleted-before-{before}", _applied_delivery(store, name)))
     return store.read(name)
 
 
 class ResultCache:
     """Keeps query results for reuse while their source table is unchanged.
 
-    Entries are keyed by a name and the source's version; asking with a newer
-    version drops (unpersists) the kept result and computes it afresh.
+    A result is kept in its order on the shared storage, so it outlives lost
+    executors.  Entries are keyed by a name and the source's version; asking with a
+    newer version forgets the kept result and computes it afresh.
     """
 
     def __init__(self):
         self._entries: dict[str, tuple[str, DataFrame]] = {}
 
-    def get(self, name: str, version: str, compute) -> DataFrame:
+    def get(self, name: str, version: str, compute: Callable[[], DataFrame]) -> DataFrame:
         kept = self._entries.get(name)
-        if kept is not None and kept[0] == version:
-            return kept[1]
-        if kept is not None:
-            kept[1].unpersist()
-        df = compute().persist()
-        df.count()
-        self._entries[name] = (version, df)
-        return df
-
-    def clear(self) -> None:
-        for _, df in self._entries.values():
-            df.unpersist()
-        self._entries.clear()
+        if kept is None or kept[0] != version:
+            self._entries[name] = kept = (version, compute().checkpoint())
+        return kept[1]
 
 
 # -- jobs over a data folder -----------------------------------------------------
 def daily_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     tune(spark)
-    return daily_sales(*_star(spark, folder))
+    return daily_sales(*star(spark, folder))
 
 
 def customer_spend_job(spark: SparkSession, folder: str) -> DataFrame:
     tune(spark)
-    return customer_spend(*_star(spark, folder))
+    return customer_spend(*star(spark, folder))
 
 
 def category_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     tune(spark)
-    return category_counts(*_star(spark, folder))
+    return category_counts(*star(spark, folder))
 
 
 def approx_daily_distinct_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     tune(spark)
-    return approx_daily_distinct_customers(*_star(spark, folder))
+    return approx_daily_distinct_customers(*star(spark, folder))
 
 
 def mart_dropped_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     tune(spark)
-    return dropped_rows(*_star(spark, folder))
+    return dropped_rows(*star(spark, folder))
 
 
 def sales_on_date_job(spark: SparkSession, folder: str) -> DataFrame:
     tune(spark)
-    return sales_on_dates(spark, *_star(spark, folder))
+    return sales_on_dates(spark, *star(spark, folder))
 
 
 def mart_full_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     tune(spark)
-    return build_mart(*_star(spark, folder))
+    return build_mart(*star(spark, folder))
 
 
 def mart_preview_job(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     tune(spark)
-    return preview(build_mart(*_star(spark, folder)), n)
+    return preview(build_mart(*star(spark, folder)), n)
 
 
 def sales_by_date_job(spark: SparkSession, folder: str) -> DataFrame:
     tune(spark)
-    return sales_by_date(build_mart(*_star(spark, folder)))
+    return sales_by_date(build_mart(*star(spark, folder)))
 
 
 def _stored_mart(spark: SparkSession, folder: str, purpose: str) -> TableStore:
     store = TableStore(spark, new_workspace(spark, purpose))
-    write_mart(store, build_mart(*_star(spark, folder), parallel_input=True))
+    write_mart(store, build_mart(*star(spark, folder), parallel_input=True))
     return store
 
 
@@ -423,7 +478,7 @@ def campaign_sales_build_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the mart; returns the stored table."""
     tune(spark)
     store = TableStore(spark, new_workspace(spark, "campaign-sales"))
-    return write_mart(store, build_mart(*_star(spark, folder), parallel_input=True))
+    return write_mart(store, build_mart(*star(spark, folder), parallel_input=True))
 
 
 def retail_daily_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,6 +494,15 @@ def mart_cluster_by_date_job(spark: SparkSession, folder: str) -> DataFrame:
     return cluster_by_date(store)
 
 
+def mart_daily_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and cluster the mart, then bring in the newly delivered sale lines."""
+    tune(spark)
+    store = _stored_mart(spark, folder, "mart-refresh")
+    cluster_by_date(store)
+    _, *lookups = star(spark, folder)
+    return refresh_by_date(store, Tables(spark, folder).store_sales_arrivals, *lookups)
+
+
 def sales_on_date_clustered_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store and cluster the mart by date, then serve the one-day lookups from
     the files covering those days."""
@@ -484,6 +548,12 @@ JOIN date_dim d ON s.ss_sold_date_sk = d.d_date_sk
 JOIN products i ON s.ss_item_sk = i.i_item_sk
 """
 
+MART_DAILY_REFRESH_SQL = f"""
+{MART_SQL}
+UNION ALL
+{MART_SQL.replace("FROM store_sales s", "FROM store_sales_arrivals s")}
+"""
+
 DAILY_SALES_SQL = f"""
 WITH mart AS ({MART_SQL})
 SELECT date, CAST(SUM(price) AS DECIMAL(17,2)) AS total_price,

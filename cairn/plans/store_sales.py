@@ -16,6 +16,7 @@ store table is small (one row per store) and is broadcast after a size check.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from cairn.config import new_workspace, tune
 from cairn.operators.joins import lookup_join
 from cairn.operators.multiset import ACTION, apply_changes, net_changes, tagged_difference
 from cairn.operators.mutate import classify_matches, upsert
-from cairn.schemas import SALES_FINAL, STAGED_SALES
+from cairn.schemas import SALES_FINAL, STAGED_SALES, STORES
 from cairn.sources.store import TableStore, bucket_of
 from cairn.sources.tables import Tables, table_path
 from cairn.streaming.change_stream import ChangeStream, StopAfterWrite, TrackedTable, net_inserts
@@ -34,6 +35,8 @@ FINAL_COLUMNS = SALES_FINAL.names
 STAGING = "sales_raw_staging"
 FINAL = "sales_final_table"
 STREAM = "sales_stream"
+# Stores opened or corrected by default: made-up (store_id, location, employees).
+CHANGED_STORES = ((900, "harbour", 25), (1, "old mill", 60))
 # The capture sequence appends the first window of commits and merges the rest.
 APPEND_WINDOW_END = 500
 # The final table is bucketed by id when large: a merge then rewrites only the
@@ -122,6 +125,22 @@ class SalesCapture:
         finally:
             source.unpersist()
 
+    def change_stores(self, changed: DataFrame) -> None:
+        """Open or correct stores, and carry them into the final table in one step.
+
+        Each row of ``changed`` (store_id, location, employees; ids distinct) replaces
+        all rows of its store.  The final rows of these stores are made anew from the
+        stored staging table, which also adds sales whose store was unknown; all other
+        rows stay.  A repeated run changes nothing.
+        """
+        ids = changed.select("store_id")
+        self.store.replace("stores", lookup_join(self.stores, ids, "store_id", "left_anti").select(*STORES.names)
+                           .unionByName(changed), schema=STORES)
+        self.stores = self.store.read("stores")
+        kept = lookup_join(self.final(), ids, "store_id", "left_anti").select(*FINAL_COLUMNS)
+        anew = enrich(lookup_join(self.staging.stored(), ids, "store_id", "left_semi"), self.stores)
+        self.store.replace(FINAL, kept.unionByName(anew), schema=SALES_FINAL)
+
     def consume_append(self) -> None:
         self.stream.consume(self._append)
 
@@ -201,6 +220,17 @@ def sales_merge_restart_job(spark: SparkSession, folder: str, split: int = APPEN
     return cap.final()
 
 
+def sales_store_backfill_job(
+    spark: SparkSession, folder: str, changed: Sequence[tuple[int, str | None, int | None]] = CHANGED_STORES
+) -> DataFrame:
+    """Initial load, then open or correct stores; returns the final table."""
+    tune(spark)
+    cap, _ = _capture(spark, folder, "store-backfill", with_feed=False)
+    cap.load_initial()
+    cap.change_stores(spark.createDataFrame(changed, STORES))
+    return cap.final()
+
+
 def staged_sales_update_job(spark: SparkSession, folder: str, row_id: int = 1, product: str = "potato") -> DataFrame:
     """Rename the product of staging rows with ``row_id``; returns the commit's change rows."""
     tune(spark)
@@ -273,6 +303,13 @@ SELECT * FROM s WHERE s.id IS NULL OR s.id NOT IN (SELECT id FROM t WHERE id IS
 
 
 SALES_INITIAL_LOAD_SQL = _enrich_sql("SELECT * FROM staged_sales")
+SALES_STORE_BACKFILL_SQL = """
+WITH st AS (
+  SELECT * FROM stores WHERE store_id IS NULL OR store_id NOT IN (1, 900)
+  UNION ALL SELECT * FROM (VALUES (900, 'harbour', 25), (1, 'old mill', 60)))
+SELECT r.id, r.product, r.price, r.amount, r.store_id, st.location, st.employees
+FROM staged_sales r JOIN st ON r.store_id = st.store_id
+"""
 SALES_INCREMENTAL_APPEND_SQL = f"""
 {SALES_INITIAL_LOAD_SQL}
 UNION ALL

@@ -96,6 +96,11 @@ LOADED_FILES = columns(
     "file_name string, loaded_at timestamp_ntz, rows_loaded bigint"
 )
 STAGE_LINES = columns("file_name string, line_no bigint, line string")
+SALES_HISTORY = columns(
+    "id bigint, product string, price double, amount double, store_id bigint, "
+    "copies bigint, from_commit bigint, to_commit bigint"
+)
+FILE_STATUS = columns("file_name string, data_rows bigint, first_bad_line bigint, first_bad_reason string")
 QUARANTINE = columns(
     "file_name string, line_no bigint, line string, reason string"
 )

@@ -30,6 +30,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,6 +181,15 @@ class TableStore:
         found = self._bucket_paths(name, gen)
         return self._read_paths(name, [p for b in buckets for p in found.get(b, [])])
 
+    def read_part(self, name: str, label: str) -> DataFrame:
+        """The rows appended under a label since the table was last replaced."""
+        gen, _ = self.current(name)
+        return self._read_paths(name, [self._committed_parts(name, gen)[label]])
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that the current generation lists by reference."""
+        return self._external(name, self.current(name)[0])
+
     # -- writes -----------------------------------------------------------
     def _write_part(self, df: DataFrame, name: str, gen: str, label: str) -> str:
         target = f"{self.path(name)}/{gen}/p-{label}~{uuid.uuid4().hex[:8]}"
@@ -252,13 +262,15 @@ class TableStore:
         return gen
 
     def replace_split(
-        self, name: str, df: DataFrame, split_col: str, schema: StructType | None = None, tag: str = ""
+        self, name: str, df: DataFrame, split_col: str, schema: StructType | None = None, tag: str = "",
+        keep: Sequence[str] = (),
     ) -> dict[int, str]:
         """Replace the table with ``df`` written as one folder per value of the
         integer column ``split_col`` (the column itself is not stored).
 
         Returns value -> folder.  The new generation lists the folders, so the
-        table reads as usual and a reader may also open single folders.
+        table reads as usual and a reader may also open single folders.  Folders
+        of earlier generations given as ``keep`` stay part of the table.
         """
         schema = schema or self.schema(name)
         with_split = StructType(schema.fields + [StructField(split_col, IntegerType(), True)])
@@ -273,7 +285,7 @@ class TableStore:
             int(d.split("=", 1)[1]): f"{target}/{d}"
             for d in self.fs.list_dirs(target) if d.startswith(f"{split_col}=")
         }
-        self.fs.write_text(f"{self.path(name)}/{gen}/_EXTERNAL", "\n".join(folders[k] for k in sorted(folders)))
+        self.fs.write_text(f"{self.path(name)}/{gen}/_EXTERNAL", "\n".join([*keep, *(folders[k] for k in sorted(folders))]))
         self.fs.write_text(f"{self.path(name)}/_CURRENT", f"{gen} {tag}".rstrip())
         self._refresh_views(name)
         return folders

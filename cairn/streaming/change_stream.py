@@ -131,9 +131,7 @@ class TrackedTable:
         rows (no commit).  Recording a label that is already in the feed
         writes nothing and returns that commit's number."""
         if label is not None and self.store.has_part(self.feed, label):
-            gen, _ = self.store.current(self.feed)
-            part = self.store._committed_parts(self.feed, gen)[label]
-            top = self.store.spark.read.parquet(part).agg(F.max("commit_seq")).collect()[0][0]
+            top = self.store.read_part(self.feed, label).agg(F.max("commit_seq")).first()[0]
             return None if top is None else int(top)
         if not change_rows.limit(1).collect():
             return None
@@ -160,12 +158,22 @@ class TrackedTable:
         with the same label after a failure writes nothing twice."""
         label = label or f"rows-{uuid.uuid4().hex}"
         seq = self.record(rows.select(*self.payload, F.lit("INSERT").alias(ACTION)), label)
-        if seq is None:
-            return None
+        if seq is not None:
+            self._store_recorded(label, seq)
+        return seq
+
+    def finish_append(self, label: str) -> bool:
+        """Store the rows that an interrupted ``append_rows`` recorded; False if it recorded none."""
+        if not self.store.has_part(self.feed, label):
+            return False
+        self._store_recorded(label, self.store.read_part(self.feed, label).agg(F.max("commit_seq")).first()[0])
+        return True
+
+    def _store_recorded(self, label: str, seq: int) -> None:
         base, later = self._reflected()
         if seq > base and seq not in later:  # else a repeated call
-            self.store.append(self.name, rows.select(*self.payload), f"{label}.{COMMIT}{seq}")
-        return seq
+            rows = self.store.read_part(self.feed, label).select(*self.payload)
+            self.store.append(self.name, rows, f"{label}.{COMMIT}{seq}")
 
     def update_where(self, cond, assignments) -> int | None:
         """Update matching rows: record each match as a DELETE of the old image

@@ -8,32 +8,33 @@ table records every loaded file with its row count and load time.
 bad lines, skipping and reporting files with bad lines.  ``bulk_load`` is all
 or nothing: any bad line fails the load before anything is written.
 
-Restart safety: before writing, the set of files to load is recorded as an
-*intent* under a label derived from the file names.  The raw rows (with their
-INSERT change rows) and the history rows are appended under that label, which
-each store skips when already present; the intent is cleared last.  A run that
-finds an intent finishes it first, so a stop at any point loads no file twice.
+Restart safety: the state of the new files is stored as a table, and the label of
+the load as an *intent*.  The raw rows (with their INSERT change rows) and the
+history rows are appended under that label; the intent is cleared last.  A run
+that finds an intent whose rows were recorded stores what is missing, without the
+staged files; otherwise the files count as new.  So a stop at any point loads no
+file twice.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import hashlib
-import json
 import logging
-from dataclasses import dataclass, field
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.csv_lines import RAW_COLUMNS, is_data_line, parse_lines
 from cairn.operators.joins import lookup_join
-from cairn.schemas import LOADED_FILES, QUARANTINE
+from cairn.schemas import FILE_STATUS, LOADED_FILES, QUARANTINE
 from cairn.sources.store import TableStore
 from cairn.streaming.change_stream import TrackedTable
 
 log = logging.getLogger(__name__)
 
+# Skipped files named in the log; the stored state of the files has them all.
+MOST_LOGGED = 20
+
 
 class LoadError(RuntimeError):
     """A staged file has a bad line; nothing was loaded."""
@@ -45,25 +46,21 @@ class LoadError(RuntimeError):
         self.reason = reason
 
 
-@dataclass
-class IngestReport:
-    loaded: list[tuple[str, int]] = field(default_factory=list)
-    skipped: list[tuple[str, int, str]] = field(default_factory=list)
-
-
 def stage_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of every file under ``path`` as (file_name, line_no, line).
+    """The lines of every file under ``path`` as (file_name, line_no, line); only a line feed ends a line.
 
-    Each file is read whole by one task (``wholetext``) so that line numbers
-    are exact; staged CSV drops are expected to be modest in size.
+    Large files are read in blocks by several tasks.  The lines of each block are
+    counted first, so every line knows its number in the file.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value")
-    )
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return files.select(
-        "file_name", F.posexplode(F.split(body, "\n")).alias("_pos", "line")
-    ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_start"),
+        F.col("value").alias("line"), F.monotonically_increasing_id().alias("_row"))
+    blocks = text.groupBy("file_name", "_start").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        "file_name", "_start", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+    return lookup_join(text, blocks, ["file_name", "_start"]).select(
+        "file_name", (F.col("_row") + F.col("_shift")).alias("line_no"), "line")
 
 
 def list_stage_files(spark: SparkSession, path: str) -> DataFrame:
@@ -102,6 +99,7 @@ class FileIngest:
         self.store = store
         self.raw = raw
         self.history = history
+        self.status = f"{history}__latest_files"
         self.intent_path = f"{store.path(history)}/_INTENT"
 
     def adopt_history(self, path: str) -> None:
@@ -119,58 +117,53 @@ class FileIngest:
         return lookup_join(lines, done, "file_name", "left_anti")
 
     # -- loading ----------------------------------------------------------------
-    def _load(self, lines: DataFrame, files: dict[str, int], label: str) -> None:
-        chosen = self.store.spark.createDataFrame([(f,) for f in files], "file_name string")
-        rows = lookup_join(parse_lines(lines), chosen, "file_name", "left_semi")
+    def _check(self, lines: DataFrame) -> DataFrame:
+        """The stored state of every staged file not loaded before."""
+        self._finish_interrupted()
+        self.store.replace(self.status, file_status(self.pending_lines(lines)), schema=FILE_STATUS)
+        return self.store.read(self.status)
+
+    def _load(self, lines: DataFrame) -> None:
+        """Load the files that were found good."""
+        label = f"load-{uuid.uuid4().hex}"
+        self.store.fs.write_text(self.intent_path, label)
+        rows = lookup_join(parse_lines(lines), self._good().select("file_name"), "file_name", "left_semi")
         self.raw.append_rows(rows.filter(F.col("reason").isNull()).select(*RAW_COLUMNS), label)
-        now = dt.datetime.now().replace(microsecond=0)
-        history = self.store.spark.createDataFrame(
-            [(f, now, n) for f, n in sorted(files.items())], LOADED_FILES
-        )
-        self.store.append(self.history, history, label)
+        self._record(label)
+
+    def _good(self) -> DataFrame:
+        return self.store.read(self.status).filter(F.col("first_bad_line").isNull())
+
+    def _record(self, label: str) -> None:
+        self.store.append(self.history, self._good().select("file_name", F.localtimestamp(), "data_rows"), label)
         self.store.fs.write_text(self.intent_path, "")
 
-    def _finish_intent(self, lines: DataFrame) -> None:
-        text = self.store.fs.read_text(self.intent_path)
-        if text:
-            intent = json.loads(text)
-            self._load(lines, intent["files"], intent["label"])
-
-    def _start(self, lines: DataFrame, files: dict[str, int]) -> None:
-        if not files:
-            return
-        digest = hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:16]
-        label = f"load-{digest}"
-        self.store.fs.write_text(self.intent_path, json.dumps({"label": label, "files": files}))
-        self._load(lines, files, label)
-
-    def refresh(self, lines: DataFrame) -> IngestReport:
-        """Load every new staged file that has no bad line; skip and report the others."""
-        self._finish_intent(lines)
-        status = file_status(self.pending_lines(lines)).collect()
-        report = IngestReport()
-        good: dict[str, int] = {}
-        for r in status:
-            if r["first_bad_line"] is None:
-                good[r["file_name"]] = r["data_rows"]
-                report.loaded.append((r["file_name"], r["data_rows"]))
-            else:
-                report.skipped.append((r["file_name"], r["first_bad_line"], r["first_bad_reason"]))
-                log.warning("skipped %s: line %s is bad (%s)", r["file_name"], r["first_bad_line"], r["first_bad_reason"])
-        self._start(lines, good)
-        return report
-
-    def bulk_load(self, lines: DataFrame) -> IngestReport:
-        """Load every new staged file, or nothing if any of them has a bad line."""
-        self._finish_intent(lines)
-        status = file_status(self.pending_lines(lines)).collect()
-        bad = sorted((r["file_name"], r["first_bad_line"], r["first_bad_reason"])
-                     for r in status if r["first_bad_line"] is not None)
-        if bad:
-            raise LoadError(*bad[0])
-        files = {r["file_name"]: r["data_rows"] for r in status}
-        self._start(lines, files)
-        return IngestReport(loaded=sorted(files.items()))
+    def _finish_interrupted(self) -> None:
+        label = self.store.fs.read_text(self.intent_path)
+        # If the load hadn't recorded its rows, its files are still new.
+        if label and self.raw.finish_append(label):
+            self._record(label)
+
+    def refresh(self, lines: DataFrame) -> DataFrame:
+        """Load every new staged file that has no bad line, and skip the others.
+
+        Returns the new files: file_name, data_rows, and first_bad_line and
+        first_bad_reason of those skipped.
+        """
+        status = self._check(lines)
+        skipped = status.filter(F.col("first_bad_line").isNotNull())
+        for r in skipped.orderBy("file_name").limit(MOST_LOGGED).collect():
+            log.warning("skipped %s: line %s is bad (%s)", r["file_name"], r["first_bad_line"], r["first_bad_reason"])
+        self._load(lines)
+        return status
+
+    def bulk_load(self, lines: DataFrame) -> DataFrame:
+        """Load every new staged file, or nothing if any of them has a bad line; returns them as ``refresh`` does."""
+        status = self._check(lines)
+        for r in status.filter(F.col("first_bad_line").isNotNull()).orderBy("file_name").limit(1).collect():
+            raise LoadError(r["file_name"], r["first_bad_line"], r["first_bad_reason"])
+        self._load(lines)
+        return status
 
 
 def quarantine(store: TableStore, lines: DataFrame, name: str = "appointment_quarantine") -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from cairn.plans import appointments as ap
 from cairn.plans.changes import feed_findings
-from cairn.plans.ingest import BadLiteralError, SAMPLE_APPOINTMENTS, typed_literals
+from cairn.plans.ingest import BadLiteralError, SAMPLE_APPOINTMENTS, load_folder, typed_literals
 from cairn.plans.risk_model import missed_label, score, train
 from cairn.schemas import APPOINTMENT_RAW
-from cairn.streaming.ingest import FileIngest, LoadError
+from cairn.streaming.ingest import FileIngest, LoadError, stage_lines
 from helpers import rows
 
 HEADER = "patientid,appointmentid,gender,scheduledday,appointmentday,age,neighbourhood,scholarship,hipertension,diabetes,alcoholism,handcap,sms_received,no_show"
@@ -43,15 +43,15 @@ def test_full_refresh_incremental_and_dashboard(spark, workspace):
     assert p.final().schema == ap.APPOINTMENT_FINAL
     p.stream.open()
     view = p.define_dashboard()
-    assert view.count() == 2
+    assert view.count() == 1
     p.raw.append_rows(typed_literals(spark, [("P3", "7", "M", "2024-07-01", "2024-07-02", "70", "X",
                                               "0", "0", "0", "0", "2", "0", "Yes")]))
     p.consume()
-    assert spark.table(ap.DASHBOARD_VIEW).count() == 3  # later writes show through the view
+    assert spark.table(ap.DASHBOARD_VIEW).count() == 2  # later writes show through the view
     new = spark.table(ap.DASHBOARD_VIEW).filter("patient_id = 'P3'").collect()[0]
     assert (new["age_group"], new["handicap"], new["attendance_status"]) == ("Senior Citizens", "Yes", "Missed")
     p.consume()  # nothing pending: nothing added
-    assert p.final().count() == 3
+    assert p.final().count() == 2
 
 
 def test_literal_rows_fail_whole(spark):
@@ -71,12 +71,10 @@ def test_pipe_refresh_loads_each_file_once(spark, workspace):
         "b.csv": [HEADER, line("P3", 3), "P4,4,F,2024-05-01", ""],
         "c.csv": [HEADER],
     }
-    report = ingest.refresh(stage(spark, files))
-    assert sorted(report.loaded) == [("a.csv", 2), ("c.csv", 0)]
-    assert report.skipped == [("b.csv", 3, "field_count")]
+    assert rows(ingest.refresh(stage(spark, files))) == [
+        ("a.csv", 2, None, None), ("b.csv", 2, 3, "field_count"), ("c.csv", 0, None, None)]
     assert p.raw.stored().count() == 2
-    again = ingest.refresh(stage(spark, files))
-    assert again.loaded == [] and p.raw.stored().count() == 2
+    assert rows(ingest.refresh(stage(spark, files)).select("file_name")) == [("b.csv",)] and p.raw.stored().count() == 2
     files["d.csv"] = [HEADER, line("P5", 5)]
     ingest.refresh(stage(spark, files))
     assert p.raw.stored().count() == 3
@@ -86,22 +84,47 @@ def test_pipe_refresh_loads_each_file_once(spark, workspace):
     assert p.stream.pending().count() == 3
 
 
-def test_interrupted_load_is_finished_once(spark, workspace):
+@pytest.mark.parametrize("step", ["record", "_store_recorded", "_record"])
+def test_interrupted_load_is_finished_once(spark, workspace, monkeypatch, step):
+    """Stopped before the change rows, the raw rows or the history are written."""
     p = pipeline(spark, workspace)
     ingest = FileIngest(p.store, p.raw)
     ingest.create_history()
-    lines = stage(spark, {"a.csv": [HEADER, line("P1", 1), line("P2", 2)]})
-    # A run that stopped after appending the raw rows but before the history:
-    ingest.store.fs.write_text(ingest.intent_path, '{"label": "load-x", "files": {"a.csv": 2}}')
-    p.raw.append_rows(p.raw.stored().limit(0).unionByName(
-        typed_literals(spark, [("P1", "1", "F", "2024-05-01 10:00:00", "2024-05-03", "40", "CENTRAL",
-                                "0", "0", "0", "0", "0", "1", "No"),
-                               ("P2", "2", "F", "2024-05-01 10:00:00", "2024-05-03", "40", "CENTRAL",
-                                "0", "0", "0", "0", "0", "1", "No")])), "load-x")
-    ingest.refresh(lines)
-    assert p.raw.stored().count() == 2
-    assert p.raw.changes().count() == 2
-    assert rows(ingest.loaded().select("file_name", "rows_loaded")) == [("a.csv", 2)]
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(ingest if step == "_record" else p.raw, step, stop)
+        ingest.refresh(stage(spark, {"a.csv": [HEADER, line("P1", 1), line("P2", 2)], "b.csv": [HEADER, line("P3", 3)]}))
+    # One file left the stage meanwhile; it counts as loaded only if its rows are there.
+    ingest.refresh(stage(spark, {"a.csv": [HEADER, line("P1", 1), line("P2", 2)]}))
+    found = [("a.csv", 2)] if step == "record" else [("a.csv", 2), ("b.csv", 1)]
+    assert rows(ingest.loaded().select("file_name", "rows_loaded")) == found
+    assert p.raw.stored().count() == p.raw.changes().count() == sum(n for _, n in found)
+
+
+def test_large_files_are_read_in_blocks(spark, workspace, tmp_path):
+    # Made-up files: many times larger than a block, of one line without an end, and with a bad last line.
+    big = [line(f"P{i}", i) for i in range(3000)]
+    (tmp_path / "big.csv").write_text("\n".join([HEADER, *big, big[7]]) + "\n")
+    (tmp_path / "header.csv").write_text("whatever")
+    (tmp_path / "bad.csv").write_text("\n".join([HEADER, "", *big, "P1,2"]) + "\n")
+    (tmp_path / "odd.csv").write_bytes(f"\ufeff\n{line('é' * 50, 1)}\r\n\n{line('P,1', 2).replace('P,1', chr(34) + 'P,1' + chr(34))}".encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = stage_lines(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 10
+        numbers = lines.filter("file_name like '%big.csv'").orderBy("line_no").collect()
+        assert [(r.line_no, r.line) for r in numbers] == list(enumerate([HEADER, *big, big[7]], 1))
+        ingest = load_folder(spark, workspace, str(tmp_path))
+        assert ingest.raw.stored().count() == 3003
+        assert rows(ingest.store.read(ingest.status).filter("first_bad_line > 0").select("first_bad_line", "first_bad_reason")) == [
+            (3003, "field_count")]
+        assert sorted(r.rows_loaded for r in ingest.loaded().collect()) == [0, 2, 3001]
+        assert load_folder(spark, workspace, str(tmp_path)).raw.stored().count() == 3003
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_bulk_load_all_or_nothing(spark, workspace):
@@ -209,6 +232,6 @@ def test_nightly_run_twice_adds_nothing(spark, workspace):
     p.define_dashboard()
     lines = stage(spark, {"a.csv": [HEADER, line("P1", 1), line("P2", 2, "Yes")]})
     first = nightly_run(p, ingest, lines).count()
-    assert first == 4
-    assert nightly_run(p, ingest, lines).count() == 4
+    assert first == 3
+    assert nightly_run(p, ingest, lines).count() == 3
     assert p.stream.pending().count() == 0
