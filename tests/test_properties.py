@@ -7,7 +7,7 @@ from collections import Counter
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from cairn.operators.multiset import apply_changes, multiset_diff, net_changes
+from cairn.operators.multiset import apply_changes, as_of, change_history, multiset_diff, net_changes
 
 SCHEMA = "id bigint, product string"
 FEED = "commit_seq bigint, change_action string, id bigint, product string"
@@ -42,3 +42,23 @@ def test_change_algebra(spark, base, feed):
     diff = multiset_diff(b, current, ["id", "product"])
     rebuilt = apply_changes(b, diff, ["id", "product"])
     assert sorted((tuple(r) for r in rebuilt.collect()), key=key) == want_current
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(base=st.lists(image, max_size=8), feed=st.lists(change, max_size=20))
+def test_history_reads_as_of_any_commit(spark, base, feed):
+    b = spark.createDataFrame(base, SCHEMA)
+    history = change_history(b, spark.createDataFrame([(s, a, i, p) for s, a, (i, p) in feed], FEED), ["id", "product"]).persist()
+    for commit in range(6):
+        counts = Counter(base)
+        for s, action, img in feed:
+            counts[img] += (1 if action == "INSERT" else -1) if s <= commit else 0
+        want = Counter({img: n for img, n in counts.items() if n > 0})
+        assert Counter(tuple(r) for r in as_of(history, commit, ["id", "product"]).collect()) == want
+    # Spans are unbroken: where one ends and another begins, the number of copies differs.
+    spans = {(r.id, r.product, r.from_commit): r for r in history.collect()}
+    assert len(spans) == history.count()
+    for r in spans.values():
+        following = spans.get((r.id, r.product, r.to_commit)) if r.to_commit else None
+        assert following is None or following.copies != r.copies
+    history.unpersist()

@@ -119,7 +119,8 @@ def test_cached_listing_follows_rewrites(spark, workspace):
 
     first = cache.get("l", store.version("campaign_sales"), listing)
     second = cache.get("l", store.version("campaign_sales"), listing)
-    assert first is second and "InMemoryTableScan" in second._jdf.queryExecution().executedPlan().toString()
+    assert first is second and "ExistingRDD" in _plan(second)
+    assert [r.date for r in second.collect()] == sorted(r.date for r in second.collect())
     retail.delete_mart_rows(store, before="2000-12-01")
     third = cache.get("l", store.version("campaign_sales"), listing)
     assert third is not first and third.count() == 3
@@ -154,3 +155,38 @@ def test_clustered_lookup_opens_few_files(spark, workspace):
     assert len(opened) == 1 < files
     retail.delete_mart_rows(store, before="2000-01-01")  # the mart changes: ranges no longer used
     assert rows(retail.sales_on_dates_clustered(store, ["2000-12-27"])) == rows(got)
+
+
+def test_refresh_rewrites_touched_dates_only(spark, workspace):
+    """Made-up deliveries: 1 and 2 bring lines of a known day and a new one, 3 none that reaches the mart."""
+    s, c, d, p = star(spark)
+    later = spark.createDataFrame([(4, dt.date(2001, 1, 1), 2001, 1, 1, "x", "q"), (5, dt.date(2003, 1, 3), 2003, 1, 3, "x", "q")], DATES)
+    d = d.unionByName(later)
+    arrivals = spark.createDataFrame([
+        (1, 50, 2, 1, 100, 10, 1, 1, Decimal("1.00")), (1, 50, 2, 1, 100, 10, 1, 1, Decimal("1.00")),
+        (2, 51, 4, 1, 101, 12, 1, 1, None), (3, 52, 3, 1, 101, 99, 1, 1, None),
+    ], f"delivery_no bigint, {SALES}")
+    store = TableStore(spark, workspace)
+    retail.write_mart(store, retail.build_mart(s, c, d, p))
+    retail.cluster_by_date(store, rows_per_file=1)
+    before = set(store.folders("campaign_sales"))
+
+    for upto, new_files in ((1, 1), (3, 1), (3, 0)):
+        delivered = arrivals.filter(F.col("delivery_no") <= upto)
+        mart = retail.refresh_by_date(store, delivered, c, d, p, rows_per_file=1)
+        full = retail.build_mart(s.unionByName(delivered.drop("delivery_no")), c, d, p)
+        assert rows(mart) == rows(full)
+        after = set(store.folders("campaign_sales"))
+        assert len(after - before) == new_files  # all others stay as they are
+        before = after
+        ranges = sorted((r.first_date, r.last_date) for r in store.read("campaign_sales__date_ranges").collect())
+        assert len(ranges) == len(after) and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    # A rewrite remembers what was delivered.
+    retail.delete_mart_rows(store, before="1990-01-01")
+    assert rows(retail.refresh_by_date(store, arrivals, c, d, p)) == rows(full)
+
+
+def test_date_ranges_leave_room_for_files_that_stay():
+    day = [dt.date(2000, 1, k) for k in range(1, 10)]
+    assert retail.date_ranges([(day[0], 5), (day[1], 4), (day[2], 3)], 10) == [[day[0], day[1], 9], [day[2], day[2], 3]]
+    assert retail.date_ranges([(day[0], 1), (day[4], 1), (day[5], 1)], 10, [day[2]]) == [[day[0], day[0], 1], [day[4], day[5], 2]]
