@@ -37,7 +37,7 @@ PART_ENTRIES = 4_000_000
 # Labelled rows that the logistic curve is fitted on.
 CALIBRATION_ROWS = 20_000
 # A task hands on its counts when it holds this many n-grams.
-CHUNK = 4_000_000
+CHUNK = 2_000_000
 FEATURES = 5
 
 
@@ -69,11 +69,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(waiting: dict) -> list[tuple[np.ndarray, ...]]:
         found = []
         for label, codes in waiting.items():
-            if codes:
+            if any(map(len, codes)):
                 code, n = np.unique(np.concatenate(codes), return_counts=True)
                 none = np.zeros(len(n), np.int64)
                 found.append((code, n if label == 1 else none, n if label == 0 else none))
-                codes.clear()
+            codes.clear()
         return found
 
     def batch(total: tuple[np.ndarray, ...]) -> pa.RecordBatch:
@@ -238,6 +238,11 @@ class ToxicityModel:
         z = ((features(texts, self.parts) - self.centre) / self.scale) @ self.weights[:-1] + self.weights[-1]
         return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
+    def release(self) -> None:
+        """Free the executors' copies; results that aren't stored yet can't be computed afterwards."""
+        for part in self.parts:
+            part.destroy()
+
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Ridge logistic regression by Newton steps."""

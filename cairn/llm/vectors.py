@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from cairn.llm.components import connected_components
 from cairn.llm.storage import stored
 
-BLOCK = 1024
+# Large blocks, as each is sent once for every cell that it visits; they are multiplied in small tiles.
+BLOCK = 8192
+TILE = 1024
 MOST_PIVOTS = 1024
 
 
@@ -78,8 +80,8 @@ def _visits(pivots: dict[int, np.ndarray], radius: float):
                 reach = (far - far[:, [home]] <= 2 * radius) & (near[:, [home]] - near <= radius * between)
                 out = [(home, True, ids, x)]
                 out += [(j, False, ids[reach[:, j]], x[reach[:, j]]) for j in range(home + 1, len(p)) if reach[:, j].any()]
-                for at in range(0, len(out), 16):
-                    part = out[at : at + 16]
+                for at in range(0, len(out), 2):
+                    part = out[at : at + 2]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([row["size"]] * len(part)), pa.array([o[0] for o in part]), pa.array([o[1] for o in part]),
                          pa.array([row["block"]] * len(part)), pa.array([o[2].tobytes() for o in part], pa.binary()),
@@ -111,18 +113,21 @@ def _links(cosine: float):
                 size, same = batch.column("size")[i].as_py(), batch.column("same")[i].as_py()
                 one, two = (np.frombuffer(batch.column(c)[i].as_py(), np.int64) for c in ("ids", "other_ids"))
                 x, y = (np.frombuffer(batch.column(c)[i].as_py()).reshape(-1, size) for c in ("vectors", "other_vectors"))
-                a, b = np.nonzero(x @ y.T >= cosine)
-                if same:
-                    a, b = a[a < b], b[a < b]
-                if not len(a):
-                    continue
                 # Ascending ids, so that the least member is the one with the least id.
                 ids, place = np.unique(np.concatenate([one, two]), return_inverse=True)
-                a, b = place[a], place[len(one) + b]
-                n = np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
-                part = ids[_parts(a, b, len(ids))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[n > 0]), pa.array(n[n > 0]), pa.array(part[n > 0])], ["id", "links", "part"])
+                n, part = np.zeros(len(ids), np.int64), np.arange(len(ids))
+                for at in range(0, len(x), TILE):
+                    a, b = np.nonzero(x[at : at + TILE] @ y.T >= cosine)
+                    if same:
+                        a, b = a[a + at < b], b[a + at < b]
+                    a, b = place[a + at], place[len(one) + b]
+                    n += np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
+                    # Only links between parts change them.
+                    a, b = part[a], part[b]
+                    part = _parts(a[a != b], b[a != b], len(ids))[part]
+                if n.any():
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[n > 0]), pa.array(n[n > 0]), pa.array(ids[part[n > 0]])], ["id", "links", "part"])
 
     return run
 

@@ -9,6 +9,7 @@ from cairn.llm import vectors
 
 def test_matches_all_cosines(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK", 40)
+    monkeypatch.setattr(vectors, "TILE", 16)
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(30, 8))
     x = np.concatenate([rng.normal(size=(200, 8)), *(c + rng.normal(size=(12, 8)) * 0.3 for c in centres), centres[:1].repeat(90, 0)])
