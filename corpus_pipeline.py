@@ -9,41 +9,80 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.config import tune
 from cairn.llm import decontamination, mixing, near_duplicates, queries, sharding, toxicity
 from cairn.llm.storage import stored
 from cairn.operators.joins import bounded_broadcast
 from cairn.sources.tables import read_table
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """A column name that ``docs`` doesn't have."""
+    while name in docs.columns:
+        name = f"_{name}"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents whose toxicity score is 0.5 or more."""
+    """Leave out documents whose toxicity score is 0.5 or more.
+
+    Null and empty texts are scored as empty ones.  Repeated rows stay or go
+    together.  All columns pass unchanged; an empty table gives an empty result.
+    """
+    tune(spark)
+    score = _free_name(docs, "score")
     model = queries.toxicity_model(spark, docs, folder)
-    return toxicity.with_score(docs, model, score_column="_score").where("_score < 0.5").select(docs.columns)
+    kept = stored(toxicity.with_score(docs, model, score_column=score).where(F.col(score) < 0.5).select(docs.columns), "not-toxic")
+    model.release()
+    return kept
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, and one row of rows sharing an id."""
-    groups = stored(near_duplicates.near_duplicates(docs), "groups")
-    docs = docs.join(bounded_broadcast(groups.where("not kept").select("doc_id")), "doc_id", "left_anti")
-    repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    repeated = bounded_broadcast(stored(repeated, "repeated-ids"))
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Documents without words and those with a null id all stay.  Rows sharing an id
+    are compared with nothing else: one row stays of each of their texts.  All
+    columns pass unchanged; an empty table gives an empty result.
+    """
+    tune(spark)
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
+    repeated = bounded_broadcast(repeated)
     single = docs.join(repeated, "doc_id", "left_anti")
-    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    groups = stored(near_duplicates.near_duplicates(single), "groups")
+    single = single.join(bounded_broadcast(groups.where("not kept").select("doc_id")), "doc_id", "left_anti")
+    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that hold a copy of a benchmark item."""
-    found = decontamination.with_benchmark_matches(docs, read_table(spark, folder, "benchmark"), match_column="_matches")
-    return found.where(F.size("_matches") == 0).select(docs.columns)
+    """Leave out documents that hold a copy of a benchmark item.
+
+    Null and empty texts hold none.  Repeated rows stay or go together.  All columns
+    pass unchanged; an empty table gives an empty result.
+    """
+    tune(spark)
+    matches = _free_name(docs, "matches")
+    found = decontamination.with_benchmark_matches(docs, read_table(spark, folder, "benchmark"), match_column=matches)
+    return found.where(F.size(matches) == 0).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of scarce sources, at most twice each; every document stays."""
-    return mixing.mix_sources(docs, max_repeats=2.0).select(docs.columns)
+    """Repeat documents of scarce sources, at most twice each; every document stays.
+
+    Null is a source of its own, and documents without words are used once.  All
+    columns pass unchanged; an empty table gives an empty result.
+    """
+    added = {"tokens", "weight", "epoch", "place"} & set(docs.columns)
+    aside = {c: _free_name(docs, f"{c}_given") for c in added}
+    mixed = mixing.mix_sources(docs.withColumnsRenamed(aside), max_repeats=2.0)
+    return mixed.select([F.col(aside.get(c, c)).alias(c) for c in docs.columns])
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Deal the rows into 24 shards of equal size."""
+    """Deal the rows into 24 shards of equal size, in the columns ``shard`` and ``slot``.
+
+    Null ids, repeated rows and an empty table are fine; input columns named as the
+    new ones are replaced.
+    """
     return sharding.shard_rows(docs, 24)
 
 
