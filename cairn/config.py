@@ -21,6 +21,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    # Rows for Python workers come in batches of bounded size, however long their texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Timestamps are zone-free (timestamp_ntz); pin the zone anyway so that any
     # zoned value a user passes in is read the same on every machine.
     "spark.sql.session.timeZone": "UTC",
