@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from cairn.config import new_workspace, tune
 from cairn.operators.joins import lookup_join
 from cairn.operators.multiset import ACTION, apply_changes, net_changes, tagged_difference
 from cairn.operators.mutate import classify_matches, upsert
-from cairn.schemas import SALES_FINAL, STAGED_SALES, STORES
+from cairn.schemas import MERGE_REPORT, SALES_FINAL, STAGED_SALES, STORES
 from cairn.sources.store import TableStore, bucket_of
 from cairn.sources.tables import Tables, table_path
 from cairn.streaming.change_stream import ChangeStream, StopAfterWrite, TrackedTable, net_inserts
@@ -43,7 +44,9 @@ APPEND_WINDOW_END = 500
 # buckets its ids fall in.  About this many rows per bucket (a comfortable
 # single-task write); a table that fits one bucket is kept plain.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 8192
+# Commits merged by each batch of the merge report, and the least number of buckets it is about.
+MERGE_WINDOWS = ((1, 500), (501, 1000))
+REPORT_BUCKETS = 32
 
 
 def enrich(sales: DataFrame, stores: DataFrame) -> DataFrame:
@@ -76,55 +79,95 @@ def merged(final: DataFrame, change_rows: DataFrame, stores: DataFrame) -> DataF
     return upsert(final, merge_source(change_rows, stores), "id", FINAL_COLUMNS)
 
 
+@dataclass
+class MergeCost:
+    """The buckets whose rows a merge read, and those it replaced or added to."""
+
+    read: set[int]
+    rewritten: set[int]
+
+
 class SalesCapture:
     """The staging table, its stream and the final table in one workspace."""
 
-    def __init__(self, spark: SparkSession, root: str, stores: DataFrame, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, stores: DataFrame, buckets: int | None = None,
+                 rows_per_bucket: int = ROWS_PER_BUCKET):
         self.spark = spark
         self.store = TableStore(spark, root)
         self.staging = TrackedTable(self.store, STAGING, STAGED_SALES)
         self.stream = ChangeStream(spark, self.staging, STREAM)
         self.stores = stores
         self.buckets = buckets
+        self.rows_per_bucket = rows_per_bucket
 
     def load_initial(self) -> None:
         """Write the final table from the stored staging snapshot (replacing it)."""
         snapshot = self.staging.stored()
-        buckets = self.buckets
-        if buckets is None:
-            buckets = min(MAX_BUCKETS, math.ceil(snapshot.count() / ROWS_PER_BUCKET))
-        if buckets > 1 and not self.store.exists(FINAL):
-            self.store.create_bucketed(FINAL, SALES_FINAL, "id", buckets)
+        if self.buckets and not self.store.exists(FINAL):
+            self.store.create_bucketed(FINAL, SALES_FINAL, "id", self.buckets)
         self.store.replace(FINAL, initial_load(snapshot, self.stores), schema=SALES_FINAL)
 
+    def _fit_buckets(self) -> None:
+        """Lay the final table out in more buckets once it has outgrown them."""
+        layout = self.store.bucketing(FINAL)
+        wanted = math.ceil(self.final().count() / self.rows_per_bucket)
+        if wanted > (2 * layout[1] if layout else 1):
+            self.store.rebucket(FINAL, "id", wanted)
+
     def final(self) -> DataFrame:
         return self.store.read(FINAL)
 
     def _append(self, change_rows: DataFrame, label: str) -> None:
         self.store.append(FINAL, append_source(change_rows, self.stores), label)
 
-    def _merge(self, change_rows: DataFrame, label: str) -> None:
-        # A replayed batch whose merge already replaced the table is skipped.
+    def _merge(self, change_rows: DataFrame, label: str) -> MergeCost | None:
+        """Upsert the changes on id; None if nothing was to do, as when a replayed batch was already merged."""
         if self.store.current(FINAL)[1] == label:
-            return
+            return None
+        self._fit_buckets()
         source = merge_source(change_rows, self.stores).persist()
         try:
             layout = self.store.bucketing(FINAL)
             if layout is None:
                 result = upsert(self.final(), source, "id", FINAL_COLUMNS)
                 self.store.replace(FINAL, result, schema=SALES_FINAL, tag=label)
-                return
+                return MergeCost({0}, {0})
             # Only the buckets holding the batch's ids are read and rewritten.
             key, n = layout
-            touched = sorted(r[0] for r in source.select(bucket_of(key, n)).distinct().collect())
+            touched = sorted(r[0] for r in source.select(bucket_of(key, n, FINAL_COLUMNS)).distinct().collect())
             if not touched:
-                return
-            target = self.store.read_buckets(FINAL, touched)
-            result = upsert(target, source, "id", FINAL_COLUMNS)
+                return None
+            read = self.store.filled_buckets(FINAL) & set(touched)
+            result = upsert(self.store.read_buckets(FINAL, touched), source, "id", FINAL_COLUMNS)
             self.store.replace_buckets(FINAL, result, touched, tag=label)
+            return MergeCost(read, set(touched))
         finally:
             source.unpersist()
 
+    def merge_report(self, feed: DataFrame, windows: Sequence[tuple[int, int]]) -> DataFrame:
+        """Merge windows of commits one after the other, and tell what each has cost.
+
+        One row per window: final rows updated and inserted, rows and buckets
+        afterwards, and the buckets whose rows were read and rewritten.
+        """
+        report = []
+        for first, last in windows:
+            changes = feed.filter(F.col("commit_seq").between(first, last))
+            outcome = classify_matches(self.final(), merge_source(changes, self.stores), "id").agg(
+                F.sum(F.when(F.col("outcome") == "update", F.col("target_rows"))),
+                F.sum(F.when(F.col("outcome") == "insert", F.col("source_rows")))).first()
+            cost = self._merge(changes, f"window-{first}-{last}") or MergeCost(set(), set())
+            filled = self.store.filled_buckets(FINAL) if self.store.bucketing(FINAL) else {0}
+            report.append((first, last, outcome[0] or 0, outcome[1] or 0, self.final().count(),
+                           len(filled), len(cost.read), len(cost.rewritten)))
+        return self.spark.createDataFrame(report, MERGE_REPORT)
+
+    def consume_append(self) -> None:
+        self.stream.consume(self._append)
+
+    def consume_merge(self, stop_after_write: bool = False) -> None:
+        self.stream.consume(self._merge, stop_after_write=stop_after_write)
+
     def change_stores(self, changed: DataFrame) -> None:
         """Open or correct stores, and carry them into the final table in one step.
 
@@ -141,12 +184,6 @@ class SalesCapture:
         anew = enrich(lookup_join(self.staging.stored(), ids, "store_id", "left_semi"), self.stores)
         self.store.replace(FINAL, kept.unionByName(anew), schema=SALES_FINAL)
 
-    def consume_append(self) -> None:
-        self.stream.consume(self._append)
-
-    def consume_merge(self, stop_after_write: bool = False) -> None:
-        self.stream.consume(self._merge, stop_after_write=stop_after_write)
-
 
 def _capture(spark: SparkSession, folder: str, purpose: str, with_feed: bool) -> tuple[SalesCapture, Tables]:
     t = Tables(spark, folder)
@@ -220,6 +257,17 @@ def sales_merge_restart_job(spark: SparkSession, folder: str, split: int = APPEN
     return cap.final()
 
 
+def sales_merge_bucket_report_job(
+    spark: SparkSession, folder: str, windows: Sequence[tuple[int, int]] = MERGE_WINDOWS
+) -> DataFrame:
+    """Initial load in buckets, then one merge for each window of commits; returns what the merges cost."""
+    tune(spark)
+    cap, t = _capture(spark, folder, "merge-report", with_feed=False)
+    cap.buckets = max(REPORT_BUCKETS, math.ceil(t.staged_sales.count() / ROWS_PER_BUCKET))
+    cap.load_initial()
+    return cap.merge_report(t.staged_sales_feed, windows)
+
+
 def sales_store_backfill_job(
     spark: SparkSession, folder: str, changed: Sequence[tuple[int, str | None, int | None]] = CHANGED_STORES
 ) -> DataFrame:

@@ -100,6 +100,10 @@ SALES_HISTORY = columns(
     "id bigint, product string, price double, amount double, store_id bigint, "
     "copies bigint, from_commit bigint, to_commit bigint"
 )
+MERGE_REPORT = columns(
+    "first_commit bigint, last_commit bigint, updated_rows bigint, inserted_rows bigint, final_rows bigint, "
+    "buckets_total bigint, buckets_read bigint, buckets_rewritten bigint"
+)
 FILE_STATUS = columns("file_name string, data_rows bigint, first_bad_line bigint, first_bad_reason string")
 QUARANTINE = columns(
     "file_name string, line_no bigint, line string, reason string"

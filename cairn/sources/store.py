@@ -22,6 +22,8 @@ Layout of a table folder::
   ``replace_buckets`` rewrites only some buckets, carrying the other bucket
   folders into the new generation by reference (listed in ``_EXTERNAL``).
   An upsert then costs the buckets its keys touch, not the whole table.
+  ``rebucket`` lays a grown table out in more buckets; every generation names
+  its own number, so readers never mix two layouts.
 
 One writer per table at a time is assumed.
 """
@@ -43,9 +45,10 @@ from cairn.sources.fs import FileSystem
 BUCKET = "_bucket"
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """The bucket of a key value (NULL keys share one bucket)."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def bucket_of(key: str, buckets: int, columns: Sequence[str]) -> Column:
+    """The bucket of a row, by its key; rows without one are spread by all their ``columns``."""
+    value = F.when(F.col(key).isNotNull(), F.xxhash64(key)).otherwise(F.xxhash64(*columns))
+    return F.pmod(value, F.lit(buckets)).cast("int")
 
 
 def within_length(value: Column, name: str) -> Column:
@@ -144,6 +147,8 @@ class TableStore:
     def bucketing(self, name: str) -> tuple[str, int] | None:
         """(key, number of buckets) of a bucketed table, else None."""
         text = self.fs.read_text(f"{self.path(name)}/_BUCKETS")
+        if self.exists(name):
+            text = self.fs.read_text(f"{self.path(name)}/{self.current(name)[0]}/_BUCKETS") or text
         if not text:
             return None
         key, n = text.split()
@@ -175,6 +180,10 @@ class TableStore:
             paths = self._external(name, gen) + sorted(self._committed_parts(name, gen).values())
         return self._read_paths(name, paths)
 
+    def filled_buckets(self, name: str) -> set[int]:
+        """The buckets that hold rows."""
+        return set(self._bucket_paths(name, self.current(name)[0]))
+
     def read_buckets(self, name: str, buckets: list[int]) -> DataFrame:
         """Only the rows of the given buckets of a bucketed table."""
         gen, _ = self.current(name)
@@ -191,15 +200,19 @@ class TableStore:
         return self._external(name, self.current(name)[0])
 
     # -- writes -----------------------------------------------------------
-    def _write_part(self, df: DataFrame, name: str, gen: str, label: str) -> str:
+    def _write_part(
+        self, df: DataFrame, name: str, gen: str, label: str, layout: tuple[str, int] | None = None
+    ) -> str:
         target = f"{self.path(name)}/{gen}/p-{label}~{uuid.uuid4().hex[:8]}"
-        layout = self.bucketing(name)
+        layout = layout or self.bucketing(name)
+        if layout is not None:
+            self.fs.write_text(f"{self.path(name)}/{gen}/_BUCKETS", f"{layout[0]} {layout[1]}")
         if layout is None:
             df.write.mode("errorifexists").parquet(target)
         else:
             # One task per bucket writes it: one file per bucket and write.
             key, n = layout
-            (df.withColumn(BUCKET, bucket_of(key, n)).repartition(BUCKET)
+            (df.withColumn(BUCKET, bucket_of(key, n, df.columns)).repartition(BUCKET)
              .write.mode("errorifexists").partitionBy(BUCKET).parquet(target))
         return target
 
@@ -253,7 +266,8 @@ class TableStore:
         key, n = self.bucketing(name)
         old, _ = self.current(name)
         keep = [p for b, ps in sorted(self._bucket_paths(name, old).items()) if b not in buckets for p in ps]
-        data = conform(df, self.schema(name)).filter(bucket_of(key, n).isin(list(buckets)))
+        data = conform(df, self.schema(name))
+        data = data.filter(bucket_of(key, n, data.columns).isin(list(buckets)))
         gen = self._next_gen(name)
         self._write_part(data, name, gen, "base")
         self.fs.write_text(f"{self.path(name)}/{gen}/_EXTERNAL", "\n".join(keep))
@@ -261,6 +275,14 @@ class TableStore:
         self._refresh_views(name)
         return gen
 
+    def rebucket(self, name: str, key: str, buckets: int) -> None:
+        """Lay the table's rows out anew in so many buckets; its contents and tag stay."""
+        _, tag = self.current(name)
+        gen = self._next_gen(name)
+        self._write_part(self.read(name), name, gen, "base", (key, buckets))
+        self.fs.write_text(f"{self.path(name)}/_CURRENT", f"{gen} {tag}".rstrip())
+        self._refresh_views(name)
+
     def replace_split(
         self, name: str, df: DataFrame, split_col: str, schema: StructType | None = None, tag: str = "",
         keep: Sequence[str] = (),
