@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cairn.llm import (
     decontamination, exact_duplicates, manifest, mixing, near_duplicates, personal_data, phrases, repeats, sharding,
-    toxicity, vectors,
+    suffixes, toxicity, vectors,
 )
 from cairn.operators.joins import bounded_broadcast
 from cairn.sources.tables import read_table
@@ -63,7 +63,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 200-byte strings that occur more than once."""
-    cut = repeats.remove_repeats(read_table(spark, folder, "documents"), "bytes", window=200, anchor=40)
+    cut = suffixes.remove_repeated_strings(read_table(spark, folder, "documents"), window=200)
     return cut.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 

@@ -186,7 +186,7 @@ def repeated_windows(texts: DataFrame, unit: str, window: int, anchor: int) -> D
         "repeats")
 
 
-def _cut(unit: str, window: int):
+def cut(unit: str, window: int):
     """Take the repeated units out of (id, text, spans)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,6 +234,6 @@ def remove_repeats(
     spans = repeated_windows(rows.select("doc", "digest", "text"), unit, window, anchor)
     return (
         rows.join(spans, ["doc", "digest"], "left").select("id", "text", "spans")
-        .mapInArrow(_cut(unit, window), "id bigint, n_units bigint, n_removed bigint, n_spans bigint, kept binary")
+        .mapInArrow(cut(unit, window), "id bigint, n_units bigint, n_removed bigint, n_spans bigint, kept binary")
         .withColumnRenamed("id", id_column)
     )
