@@ -23,6 +23,7 @@ strings share a name with a chance of 2**-64.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +45,8 @@ DIFFERENCE_COVERS = {
     133: [0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109],
 }
 BLOCK_BYTES = 2 << 20
-# Names sorted by one task at a time: 32 MB.
-TASK_NAMES = 4 << 20
+# Names in a slot, which one task sorts: 16 MB.
+SLOT_NAMES = 2 << 20
 
 _BLOCK = "block bigint, pieces binary, data binary"
 _PIECE = np.dtype([("first_key", "<i8"), ("second_key", "<i8"), ("offset", "<i8"), ("size", "<i8"), ("copies", "<i8")])
@@ -105,48 +106,43 @@ class Block:
             a + np.flatnonzero(np.resize(chosen, b - a - length + 1)) for a, b in zip(self.start, self.end)])
         return at, self.names(at, length)
 
-    def open_windows(self, window: int, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows over a sampled position whose string is repeated, and their names."""
-        at = self.sampled_positions_of(repeated, window)
+    def windows_over(self, at: np.ndarray, window: int) -> np.ndarray:
+        """Marks the starts of all windows over the given positions of the cover sample, as bits."""
         edge = np.zeros(int(self.end[-1]) + 1, np.int32)
         piece = np.searchsorted(self.end, at, "right")
         first = np.maximum(at - cover_period(window) + 1, self.start[piece])
         last = np.minimum(at, self.end[piece] - window)
         np.add.at(edge, first, 1)
         np.add.at(edge, np.maximum(last + 1, first), -1)
-        at = np.flatnonzero(np.cumsum(edge[:-1]) > 0)
-        return at, self.names(at, window)
+        return np.packbits(np.cumsum(edge[:-1]) > 0)
 
-    def sampled_positions_of(self, repeated: np.ndarray, window: int) -> np.ndarray:
-        at, names = self.sampled(window)
-        return at[repeated_at(names, repeated)]
 
-
-def _bounds(names: np.ndarray, slots: int) -> np.ndarray:
-    """Where each of the equal ranges of the sort order begins among sorted names; the end comes last."""
-    first = np.array([-(-(slot << 64) // slots) for slot in range(1, slots)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(names, first), [len(names)]])
+def _marked(bits: bytes) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8)))
 
 
 def repeated_at(names: np.ndarray, flags: np.ndarray) -> np.ndarray:
-    """Whether each name is repeated, from the flags of the distinct names in order."""
-    distinct, place, copies = np.unique(names, return_inverse=True, return_counts=True)
-    return (np.unpackbits(flags, count=len(distinct)).astype(bool) | (copies > 1))[place]
+    """Whether each name is repeated, in its block or by the flags of the distinct names in order."""
+    _, place, copies = np.unique(names, return_inverse=True, return_counts=True)
+    return (flags | (copies > 1))[place]
 
 
 def _sent(names_of: Callable[[Block, dict], np.ndarray], slots: int, wanted: range):
-    """The sorted distinct names of each block, one row for each slot of the sort order."""
+    """The sorted distinct names of each block, one row for each of the wanted slots of the sort order."""
+    # Slots are equal ranges of all 64-bit numbers; these are the last numbers of the wanted ones.
+    least = np.uint64(-(-(wanted.start << 64) // slots))
+    most = np.array([-(-((slot + 1) << 64) // slots) - 1 for slot in wanted], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                names = np.unique(names_of(Block(row["pieces"], row["data"]), row))
-                bounds = _bounds(names, slots)
-                filled = [s for s in wanted if bounds[s] < bounds[s + 1]]
+                names = names_of(Block(row["pieces"], row["data"]), row)
+                names = np.unique(names[(names >= least) & (names <= most[-1])])
+                ends = np.searchsorted(names, most, "right")
+                parts = [(s, names[a:b].tobytes()) for s, a, b in zip(wanted, [0, *ends], ends) if a < b]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["block"]] * len(filled), pa.int64()), pa.array(filled, pa.int32()),
-                     pa.array([names[bounds[s] : bounds[s + 1]].tobytes() for s in filled], pa.binary())],
-                    ["block", "slot", "names"])
+                    [pa.array([row["block"]] * len(parts), pa.int64()), pa.array([s for s, _ in parts], pa.int32()),
+                     pa.array([n for _, n in parts], pa.binary())], ["block", "slot", "names"])
 
     return run
 
@@ -184,43 +180,54 @@ def _sorted_bucket(blocks: DataFrame, names_of, slots: int, wanted: range) -> Da
         sent.repartition(len(wanted), "slot").mapInArrow(_ties, "block bigint, slot int, flags binary"), "ties", "zstd")
 
 
-def _with_flags(blocks: DataFrame, ties: DataFrame, name: str) -> DataFrame:
-    """``blocks`` with the flags of their distinct names, in order, as bits."""
+def _answered(blocks: DataFrame, ties: DataFrame, use: Callable[[dict, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+    """``use`` applied to each block and the flags of its distinct names, in order."""
 
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = [np.packbits(np.frombuffer(b"".join(f["flags"] for f in parts or []), np.uint8)).tobytes()
-                    for parts in batch.column("parts").to_pylist()]
-            yield batch.drop_columns(["parts"]).append_column(name, pa.array(bits, pa.binary()))
+            for row in batch.to_pylist():
+                yield use(row, np.frombuffer(b"".join(part["flags"] for part in row["parts"] or []), bool))
 
     parts = ties.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("slot", "flags"))).alias("parts"))
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in blocks.schema)
-    return blocks.join(parts, "block", "left").mapInArrow(joined, f"{fields}, {name} binary")
+    return blocks.join(parts, "block", "left").mapInArrow(run, schema)
 
 
-def _runs(window: int):
-    """Runs (first, last) of repeated window starts for each piece."""
+def _with_open_windows(window: int):
+    """A block with marks at the windows over a sampled position whose string is repeated."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block(row["pieces"], row["data"])
-                at, names = block.open_windows(window, np.frombuffer(row["sample"], np.uint8))
-                starts = np.zeros(int(block.end[-1]) + 1, np.int8)
-                starts[at[repeated_at(names, np.frombuffer(row["suffixes"], np.uint8))]] = 1
-                for piece, begin, end in zip(block.pieces, block.start, block.end):
-                    if piece["copies"] > 1:
-                        starts[begin : end - window + 1] = 1
-                # No window starts in the last bytes of a piece, so runs end within it.
-                change = np.diff(starts, prepend=0)
-                first, last = np.flatnonzero(change == 1), np.flatnonzero(change == -1) - 1
-                piece = np.searchsorted(block.end, first, "right")
-                shift = block.pieces["offset"][piece] - block.start[piece]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(block.pieces["first_key"][piece]), pa.array(block.pieces["second_key"][piece]),
-                     pa.array(first + shift), pa.array(last + shift)], ["first_key", "second_key", "first", "last"])
+    def use(row: dict, flags: np.ndarray) -> pa.RecordBatch:
+        block = Block(row["pieces"], row["data"])
+        at, names = block.sampled(window)
+        marks = block.windows_over(at[repeated_at(names, flags)], window)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([row["block"]], pa.int64()),
+             *[pa.array([value], pa.binary()) for value in (row["pieces"], row["data"], marks.tobytes())]],
+            ["block", "pieces", "data", "open"])
 
-    return run
+    return use
+
+
+def _runs(window: int):
+    """Runs (first, last) of repeated window starts for each piece of a block."""
+
+    def use(row: dict, flags: np.ndarray) -> pa.RecordBatch:
+        block = Block(row["pieces"], row["data"])
+        at = _marked(row["open"])
+        starts = np.zeros(int(block.end[-1]) + 1, np.int8)
+        starts[at[repeated_at(block.names(at, window), flags)]] = 1
+        for piece, begin, end in zip(block.pieces, block.start, block.end):
+            if piece["copies"] > 1:
+                starts[begin : end - window + 1] = 1
+        # No window starts in the last bytes of a piece, so runs end within it.
+        change = np.diff(starts, prepend=0)
+        first, last = np.flatnonzero(change == 1), np.flatnonzero(change == -1) - 1
+        piece = np.searchsorted(block.end, first, "right")
+        shift = block.pieces["offset"][piece] - block.start[piece]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(block.pieces["first_key"][piece]), pa.array(block.pieces["second_key"][piece]),
+             pa.array(first + shift), pa.array(last + shift)], ["first_key", "second_key", "first", "last"])
+
+    return use
 
 
 def repeated_strings(texts: DataFrame, window: int, buckets: int = 4) -> DataFrame:
@@ -236,20 +243,18 @@ def repeated_strings(texts: DataFrame, window: int, buckets: int = 4) -> DataFra
         distinct.mapInArrow(_packed(window), "pieces binary, data binary")
         .select(F.monotonically_increasing_id().alias("block"), "pieces", "data"), "blocks", rows_per_group=8)
     # About one position in ten is in the sample; the open suffixes may be nearly all positions.
-    tasks = 8 + blocks.count() * BLOCK_BYTES // buckets // TASK_NAMES
+    slots = 8 + blocks.count() * BLOCK_BYTES // buckets // SLOT_NAMES
 
-    ties = _sorted_bucket(blocks, lambda block, _: block.sampled(window)[1], tasks, range(tasks))
-    blocks = stored(_with_flags(blocks, ties, "sample"), "sampled-blocks", rows_per_group=8)
+    ties = _sorted_bucket(blocks, lambda block, _: block.sampled(window)[1], slots, range(slots))
+    blocks = stored(
+        _answered(blocks, ties, _with_open_windows(window), f"{_BLOCK}, open binary"), "sampled-blocks", rows_per_group=8)
 
     def suffixes(block: Block, row: dict) -> np.ndarray:
-        return block.open_windows(window, np.frombuffer(row["sample"], np.uint8))[1]
-
-    found = [_sorted_bucket(blocks, suffixes, buckets * tasks, range(b * tasks, (b + 1) * tasks)) for b in range(buckets)]
-    ties = found[0]
-    for other in found[1:]:
-        ties = ties.union(other)
-    runs = _with_flags(blocks, ties, "suffixes").mapInArrow(
-        _runs(window), "first_key bigint, second_key bigint, first bigint, last bigint")
+        return block.names(_marked(row["open"]), window)
+
+    found = [_sorted_bucket(blocks, suffixes, buckets * slots, range(b * slots, (b + 1) * slots)) for b in range(buckets)]
+    runs = _answered(
+        blocks, reduce(DataFrame.union, found), _runs(window), "first_key bigint, second_key bigint, first bigint, last bigint")
     return stored(
         runs.groupBy("first_key", "second_key").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "repeats")
 
