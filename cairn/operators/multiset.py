@@ -124,14 +124,23 @@ def apply_changes(base: DataFrame, feed: DataFrame, payload: Sequence[str]) -> D
     return untouched.unionByName(_counted_changes(met, feed, payload))
 
 
-def _counted_changes(base: DataFrame, feed: DataFrame, payload: Sequence[str]) -> DataFrame:
-    counts = (
+def _copies_after(base: DataFrame, feed: DataFrame, payload: Sequence[str]) -> DataFrame:
+    """Base copies plus net score (``_n``) of each image."""
+    return (
         base.select(*_cols(payload), F.lit(1).alias("_d"))
         .unionByName(feed.select(*_cols(payload), sign(F.col(ACTION)).alias("_d")))
         .groupBy(*_cols(payload))
         .agg(F.sum("_d").cast("long").alias("_n"))
     )
-    return expand_counts(counts, "_n")
+
+
+def _counted_changes(base: DataFrame, feed: DataFrame, payload: Sequence[str]) -> DataFrame:
+    return expand_counts(_copies_after(base, feed, payload), "_n")
+
+
+def distinct_after(base: DataFrame, feed: DataFrame, payload: Sequence[str]) -> DataFrame:
+    """The distinct rows of the table after the changes, without producing its copies."""
+    return _copies_after(base, feed, payload).filter("_n > 0").drop("_n")
 
 
 def multiset_diff(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,20 +7,26 @@
 * The *incremental* run consumes the raw table's change stream and appends the
   transform of every net INSERT row; DELETE rows are ignored, so an updated
   appointment keeps its old final row and gains a new one.
+* A *sync* carries corrected and deleted appointments into the stored final table
+  as well, rewriting only the files that hold outdated rows.
+* A *reset* drops the stream and empties both tables for a new start.
 * The *dashboard* is a named view of the final table's 17 columns that follows
   later writes, and the reports below aggregate it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.config import new_workspace, tune
 from cairn.functions.appointments import transform_appointments
 from cairn.operators.approx import distinct_estimate
-from cairn.operators.multiset import net_scores
-from cairn.schemas import APPOINTMENT_FINAL, APPOINTMENT_RAW
+from cairn.operators.joins import lookup_join
+from cairn.operators.multiset import apply_changes, expand_counts, net_scores
+from cairn.schemas import APPOINTMENT_FINAL, APPOINTMENT_RAW, DISCARDED, PATIENT_ID_MAX_LENGTH
 from cairn.sources.store import TableStore
 from cairn.sources.tables import Tables, table_path
 from cairn.streaming.change_stream import ChangeStream, TrackedTable, net_inserts
@@ -78,6 +84,55 @@ class AppointmentPipeline:
     def consume(self) -> None:
         self.stream.consume(self._append)
 
+    def _correct(self, change_rows: DataFrame, label: str) -> None:
+        """Make the final table hold, for every image that the changes touch, the
+        copies that the raw table now gives.
+
+        The target state is compared, not the changes, so a repeated batch, or the
+        deletion of a row that the raw table never held, changes nothing.
+        """
+        upto = change_rows.agg(F.max("commit_seq")).first()[0]
+        if upto is None or self.store.current(FINAL)[1] == label:
+            return
+        touched = transform_appointments(change_rows.select(*RAW_COLUMNS)).select(_image()).distinct().checkpoint()
+        raw = transform_appointments(self.raw.table(max(int(upto), self.raw.base_commit())))
+        stored = self.final().withColumn("_file", F.input_file_name())
+        counts = (
+            _of_images(raw, touched).select("*", F.lit(None).cast("string").alias("_file"), F.lit(1).alias("_new"))
+            .unionByName(_of_images(stored, touched).withColumn("_new", F.lit(0)))
+            .groupBy(*FINAL_COLUMNS)
+            .agg(F.sum("_new").alias("_new"), F.sum(1 - F.col("_new")).alias("_old"), F.collect_set("_file").alias("_files"))
+            .filter("_new <> _old").checkpoint()
+        )
+        # Missing copies are added; only surplus ones cost a rewrite of their files.
+        surplus = counts.filter("_new < _old")
+        files = [r[0] for r in surplus.select(F.explode("_files")).distinct().collect()]
+        rows = expand_counts(counts.filter("_new > _old").withColumn("_n", F.col("_new") - F.col("_old"))
+                             .select(*FINAL_COLUMNS, "_n"), "_n")
+        if files:
+            read = self.spark.read.schema(APPOINTMENT_FINAL).parquet(*[unquote(f) for f in files])
+            kept = _without(read, surplus)
+            left = expand_counts(surplus.select(*FINAL_COLUMNS, F.col("_new").alias("_n")), "_n")
+            rows = kept.unionByName(left).unionByName(rows)
+        self.store.replace_files(FINAL, rows, files, tag=label)
+
+    def sync(self) -> None:
+        """Consume every pending commit, so that the final table matches the raw table."""
+        self.stream.consume(self._correct)
+
+    def reset(self) -> DataFrame:
+        """Drop the stream and empty the raw and final tables, keeping their columns.
+
+        Returns one row per object with the rows discarded: those pending in the
+        stream, and those of each table.
+        """
+        pending = self.stream.pending().count() if self.stream.is_open() else 0
+        discarded = [(STREAM, pending), (RAW, self.raw.table().count()), (FINAL, self.final().count())]
+        self.stream.drop()
+        self.raw.truncate()
+        self.store.truncate(FINAL)
+        return self.spark.createDataFrame(discarded, DISCARDED)
+
     def define_dashboard(self) -> DataFrame:
         """Create the dashboard view over the final table, once."""
         self.store.publish(FINAL, f"{DASHBOARD_VIEW}_source")
@@ -91,6 +146,23 @@ class AppointmentPipeline:
         return self.store.read(FINAL)
 
 
+def _image() -> Column:
+    """A short name of a final row, from all of its columns."""
+    return F.xxhash64(*FINAL_COLUMNS).alias("_image")
+
+
+def _of_images(rows: DataFrame, images: DataFrame) -> DataFrame:
+    """The final rows whose short name is among the given ones."""
+    return lookup_join(rows.withColumn("_image", _image()), images, "_image", "left_semi").drop("_image")
+
+
+def _without(rows: DataFrame, outdated: DataFrame) -> DataFrame:
+    """The final rows that equal none of the outdated ones in all columns."""
+    gone = outdated.select(_image().alias("_gone"), F.struct(*FINAL_COLUMNS).alias("_row"))
+    same = (_image() == F.col("_gone")) & F.struct(*FINAL_COLUMNS).eqNullSafe(F.col("_row"))
+    return lookup_join(rows.select(*FINAL_COLUMNS), gone, same, "left_anti")
+
+
 def pipeline_from(spark: SparkSession, folder: str, purpose: str) -> AppointmentPipeline:
     """A pipeline over the folder's raw snapshot and feed, the final table
     built from the snapshot, and the stream opened before the first commit."""
@@ -175,6 +247,22 @@ def row_counts(raw: DataFrame, feed: DataFrame) -> DataFrame:
     return current.unionByName(final)
 
 
+def id_lengths(ids: DataFrame, table_name: str) -> DataFrame:
+    """One row about a table's patient ids (the only column of ``ids``) and their declared length."""
+    length = F.length(ids.columns[0])
+    return ids.agg(
+        F.count(F.lit(1)).alias("rows_checked"), F.max(length).cast("long").alias("longest"),
+        F.count_if(length > PATIENT_ID_MAX_LENGTH).alias("too_long"),
+    ).select(F.lit(table_name).alias("table_name"), "rows_checked", "longest", "too_long")
+
+
+def schema_check(raw: DataFrame, feed: DataFrame) -> DataFrame:
+    """Whether the patient ids of the current raw table, and those that the incremental
+    run means to leave in the final table, keep their declared length."""
+    return id_lengths(apply_changes(raw, feed, RAW_COLUMNS).select("patientid"), RAW).unionByName(
+        id_lengths(final_rows(raw, feed).select("patient_id"), FINAL))
+
+
 # -- jobs over a data folder -----------------------------------------------------
 def _final(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
@@ -214,6 +302,26 @@ def appointments_rebuild_and_reopen_job(spark: SparkSession, folder: str) -> Dat
     return p.final()
 
 
+def appointments_final_sync_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry every recorded commit, corrections and deletions too, into the final table."""
+    tune(spark)
+    p = pipeline_from(spark, folder, "appointments-sync")
+    p.sync()
+    return p.final()
+
+
+def appointment_reset_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Start the workflow anew; returns what was discarded."""
+    tune(spark)
+    return pipeline_from(spark, folder, "appointments-reset").reset()
+
+
+def appointment_schema_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    tune(spark)
+    t = Tables(spark, folder)
+    return schema_check(t.appointment_raw, t.appointment_feed)
+
+
 def raw_final_row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     tune(spark)
     t = Tables(spark, folder)
@@ -291,7 +399,7 @@ FROM (SELECT {_RAW_LIST},
 """
 FULL_REFRESH_SQL = transform_sql("SELECT * FROM appointment_raw")
 FINAL_SQL = f"{FULL_REFRESH_SQL} UNION ALL {transform_sql(NET_INSERTS_SQL)}"
-_CURRENT_RAW_SQL = f"""
+CURRENT_RAW_SQL = f"""
 WITH u AS (
   SELECT {_RAW_LIST}, 1 AS d FROM appointment_raw
   UNION ALL
@@ -299,12 +407,26 @@ WITH u AS (
 n AS (SELECT {_RAW_LIST}, SUM(d) AS n FROM u GROUP BY ALL HAVING SUM(d) > 0)
 SELECT {_RAW_LIST} FROM n, range(n::BIGINT)
 """
-REBUILD_SQL = transform_sql(_CURRENT_RAW_SQL)
+REBUILD_SQL = transform_sql(CURRENT_RAW_SQL)
 ROW_COUNTS_SQL = f"""
-SELECT 'appointment_raw' AS table_name, (SELECT COUNT(*) FROM ({_CURRENT_RAW_SQL})) AS row_count
+SELECT 'appointment_raw' AS table_name, (SELECT COUNT(*) FROM ({CURRENT_RAW_SQL})) AS row_count
 UNION ALL
 SELECT 'appointment_final', (SELECT COUNT(*) FROM ({FINAL_SQL}))
 """
+RESET_SQL = f"""
+SELECT '{STREAM}' AS object_name, (SELECT COALESCE(SUM(ABS(n)), 0)::BIGINT FROM (
+  SELECT SUM(CASE change_action WHEN 'INSERT' THEN 1 WHEN 'DELETE' THEN -1 ELSE 0 END) AS n
+  FROM appointment_feed GROUP BY {_RAW_LIST})) AS discarded_rows
+UNION ALL SELECT '{RAW}', (SELECT COUNT(*) FROM ({CURRENT_RAW_SQL}))
+UNION ALL SELECT '{FINAL}', (SELECT COUNT(*) FROM appointment_raw)
+"""
+SCHEMA_CHECK_SQL = f"""
+SELECT '{RAW}' AS table_name, COUNT(*) AS rows_checked, MAX(length(patientid)) AS longest,
+       COUNT(*) FILTER (WHERE length(patientid) > {PATIENT_ID_MAX_LENGTH}) AS too_long FROM ({CURRENT_RAW_SQL})
+UNION ALL
+SELECT '{FINAL}', COUNT(*), MAX(length(patient_id)), COUNT(*) FILTER (WHERE length(patient_id) > {PATIENT_ID_MAX_LENGTH})
+FROM ({FINAL_SQL})
+"""
 NO_SHOW_BY_AGE_GROUP_SQL = f"""
 SELECT age_group, COUNT(*) AS appointments, SUM(CASE WHEN attendance_status = 'Missed' THEN 1 ELSE 0 END) AS missed,
        SUM(CASE WHEN attendance_status = 'Missed' THEN 1 ELSE 0 END) / COUNT(*) AS missed_share

@@ -1,11 +1,12 @@
-"""Whom a campaign addresses, and with what: shopper scores and products bought together.
+"""Whom a campaign addresses, and with what: shopper scores and retention, products
+bought together, and offers made from them.
 
-Both read the sales star and use every sale line that belongs to the campaign mart.
+All read the sales star and use every sale line that belongs to the campaign mart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.config import tune
@@ -17,6 +18,7 @@ from cairn.plans.retail import MART_SQL, dated_fact, star
 GROUPS = 5
 # Tickets that two products must share.
 LEAST_TICKETS = 10
+OFFERS = 5
 
 
 def _scored(df: DataFrame, column: str, rows: int) -> Column:
@@ -83,6 +85,64 @@ def products_bought_together(
     return pairs.select("item_a", "item_b", "tickets_both", "tickets_a", "tickets_b", lift.alias("lift"))
 
 
+def shopper_retention(sales: DataFrame, shoppers: DataFrame, date_dim: DataFrame, products: DataFrame) -> DataFrame:
+    """How many of the shoppers won in each month buy again in later months, and for how much.
+
+    Sale lines are summed by shopper and month first; all later steps see a shopper
+    at most once a month.
+    """
+    lines = dated_fact(sales, date_dim, products, ["ss_sold_date_sk", "ss_item_sk", "ss_customer_sk", "ss_sales_price"])
+    months = lines.groupBy("ss_customer_sk", F.trunc("d_date", "month").alias("month")).agg(F.sum("ss_sales_price").alias("price"))
+    months = lookup_join(months, shoppers.select(F.col("c_customer_sk").alias("ss_customer_sk")), "ss_customer_sk", "left_semi")
+    first = F.min("month").over(Window.partitionBy("ss_customer_sk"))
+    since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    active = months.withColumn("cohort_month", first).groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_shoppers"), F.sum("price").cast("decimal(17,2)").alias("total_price"))
+    # All shoppers of a cohort are active in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_shoppers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active_shoppers",
+        (F.col("active_shoppers") / F.col("cohort_size")).alias("retention"), "total_price")
+
+
+def _exact_order(pairs: DataFrame) -> DataFrame:
+    """Add ``_high`` and ``_low``, which order pairs by lift exactly.
+
+    They are the first 36 decimals of tickets_both / (tickets_a * tickets_b): two
+    different quotients of up to a billion tickets a product differ within these.
+    """
+    unit = F.lit(10**18).cast("decimal(19,0)")
+    both, a, b = (F.col(f"tickets_{c}").cast("decimal(18,0)") for c in ("both", "a", "b"))
+    pairs = pairs.withColumn("_of", (a * b).cast("decimal(19,0)")).withColumn("_part", both * unit)
+    pairs = pairs.withColumn("_rest", F.expr("_part % _of").cast("decimal(19,0)") * unit)
+    return pairs.withColumn("_high", F.expr("_part div _of")).withColumn("_low", F.expr("_rest div _of"))
+
+
+def shopper_offers(
+    sales: DataFrame, shoppers: DataFrame, date_dim: DataFrame, products: DataFrame,
+    offers: int = OFFERS, least: int = LEAST_TICKETS,
+) -> DataFrame:
+    """For every shopper the products, never bought, with the highest lift to one they did buy.
+
+    Candidates and bought products meet in one aggregation by shopper and product,
+    so no second join has to remove what a shopper already has.
+    """
+    pairs = _exact_order(products_bought_together(sales, shoppers, date_dim, products, least))
+    score = F.struct("_high", "_low", "lift").alias("score")
+    pairs = pairs.select("item_a", "item_b", score).checkpoint()
+    directed = pairs.select(F.col("item_a").alias("_item"), F.col("item_b").alias("offer"), "score").unionByName(
+        pairs.select(F.col("item_b").alias("_item"), F.col("item_a").alias("offer"), "score"))
+    bought = dated_fact(sales, date_dim, products, ["ss_sold_date_sk", "ss_item_sk", "ss_customer_sk"])
+    bought = bought.select(F.col("ss_customer_sk").alias("id"), F.col("ss_item_sk").alias("item")).distinct()
+    bought = lookup_join(bought, shoppers.select(F.col("c_customer_sk").alias("id")), "id", "left_semi").checkpoint()
+    candidates = skew_safe_join(bought, directed, "item", "_item").select("id", F.col("offer").alias("item_id"), "score", F.lit(False).alias("has"))
+    owned = bought.select("id", F.col("item").alias("item_id"), F.lit(None).cast(candidates.schema["score"].dataType).alias("score"), F.lit(True).alias("has"))
+    best = candidates.unionByName(owned).groupBy("id", "item_id").agg(F.max("score").alias("score"), F.max("has").alias("has")).filter("NOT has")
+    order = Window.partitionBy("id").orderBy(F.desc("score"), "item_id")
+    return best.withColumn("offer_no", F.row_number().over(order)).filter(F.col("offer_no") <= offers).select(
+        "id", "offer_no", "item_id", F.col("score.lift").alias("lift"))
+
+
 def shopper_rfm_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     tune(spark)
     return shopper_rfm_scores(*star(spark, folder))
@@ -93,6 +153,16 @@ def products_bought_together_job(spark: SparkSession, folder: str) -> DataFrame:
     return products_bought_together(*star(spark, folder))
 
 
+def shopper_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    tune(spark)
+    return shopper_retention(*star(spark, folder))
+
+
+def shopper_offers_job(spark: SparkSession, folder: str) -> DataFrame:
+    tune(spark)
+    return shopper_offers(*star(spark, folder))
+
+
 # -- SQL stating the results (DuckDB dialect) ----------------------------------------
 SHOPPER_RFM_SCORES_SQL = f"""
 WITH p AS (
@@ -111,3 +181,23 @@ SELECT a.item_id AS item_a, b.item_id AS item_b, COUNT(*) AS tickets_both, any_v
 FROM l a JOIN l b ON a.ticket_no = b.ticket_no AND a.item_id < b.item_id JOIN n x ON x.item_id = a.item_id JOIN n y ON y.item_id = b.item_id
 GROUP BY a.item_id, b.item_id HAVING COUNT(*) >= 10
 """
+SHOPPER_RETENTION_SQL = f"""
+WITH m AS (SELECT id, date_trunc('month', date)::DATE AS month, price FROM ({MART_SQL})),
+c AS (SELECT id, MIN(month) AS cohort_month FROM m GROUP BY id),
+n AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_since, any_value(cohort_size) AS cohort_size,
+       COUNT(DISTINCT id) AS active_shoppers, COUNT(DISTINCT id) / any_value(cohort_size) AS retention,
+       CAST(SUM(price) AS DECIMAL(17,2)) AS total_price
+FROM m JOIN c USING (id) JOIN n USING (cohort_month) GROUP BY ALL
+"""
+# Quotients of the sizes that tests use differ in double precision whenever they differ at all.
+SHOPPER_OFFERS_SQL = f"""
+WITH p AS ({PRODUCTS_BOUGHT_TOGETHER_SQL}),
+d AS (SELECT item_a AS item, item_b AS offer, tickets_both / (tickets_a * tickets_b) AS q, lift FROM p
+      UNION ALL SELECT item_b, item_a, tickets_both / (tickets_a * tickets_b), lift FROM p),
+h AS (SELECT DISTINCT id, item_id FROM ({MART_SQL})),
+b AS (SELECT id, offer, MAX(q) AS q, arg_max(lift, q) AS lift FROM h JOIN d ON h.item_id = d.item
+      WHERE (id, offer) NOT IN (SELECT (id, item_id) FROM h) GROUP BY id, offer)
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY q DESC, offer)::INT AS offer_no, offer AS item_id, lift
+FROM b QUALIFY offer_no <= {OFFERS}
+"""

@@ -79,6 +79,20 @@ def merged(final: DataFrame, change_rows: DataFrame, stores: DataFrame) -> DataF
     return upsert(final, merge_source(change_rows, stores), "id", FINAL_COLUMNS)
 
 
+def store_revenue(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Revenue of each store and of each of its employees.
+
+    Sales are summed by store before the join, so a store with a large part of
+    all sales is no hot key.  A store listed twice counts twice, as in ``enrich``.
+    """
+    summed = sales.filter(F.col("store_id").isNotNull()).groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum(F.col("price") * F.col("amount")).alias("_revenue"))
+    joined = lookup_join(summed, stores.select("store_id", "location", "employees"), "store_id")
+    report = joined.groupBy("store_id", "location", "employees").agg(
+        F.sum("_lines").alias("sales_lines"), F.sum("_revenue").alias("revenue"))
+    return report.withColumn("revenue_per_employee", F.col("revenue") / F.nullif("employees", F.lit(0)))
+
+
 @dataclass
 class MergeCost:
     """The buckets whose rows a merge read, and those it replaced or added to."""
@@ -299,6 +313,12 @@ def staging_truncate_job(spark: SparkSession, folder: str) -> DataFrame:
     return cap.staging.stored()
 
 
+def store_revenue_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    tune(spark)
+    t = Tables(spark, folder)
+    return store_revenue(current_staging(t.staged_sales, t.staged_sales_feed), t.stores)
+
+
 def merge_match_classify_job(spark: SparkSession, folder: str) -> DataFrame:
     tune(spark)
     t = Tables(spark, folder)
@@ -387,6 +407,11 @@ WITH u AS (
 n AS (SELECT id, product, price, amount, store_id, SUM(d) AS n FROM u GROUP BY ALL HAVING SUM(d) > 0)
 SELECT id, product, price, amount, store_id FROM n, range(n::BIGINT)
 """
+STORE_REVENUE_REPORT_SQL = f"""
+SELECT store_id, location, employees, COUNT(*) AS sales_lines, SUM(price * amount) AS revenue,
+       SUM(price * amount) / NULLIF(employees, 0) AS revenue_per_employee
+FROM ({_enrich_sql(_CURRENT_SQL)}) GROUP BY store_id, location, employees
+"""
 SALES_FINAL_RECONCILE_SQL = f"""
 WITH f AS ({SALES_INCREMENTAL_MERGE_SQL}), e AS ({_enrich_sql(_CURRENT_SQL)}),
 u AS (SELECT *, 1 AS d FROM f UNION ALL SELECT *, -1 FROM e),

@@ -105,6 +105,7 @@ MERGE_REPORT = columns(
     "buckets_total bigint, buckets_read bigint, buckets_rewritten bigint"
 )
 FILE_STATUS = columns("file_name string, data_rows bigint, first_bad_line bigint, first_bad_reason string")
+DISCARDED = columns("object_name string, discarded_rows bigint")
 QUARANTINE = columns(
     "file_name string, line_no bigint, line string, reason string"
 )

@@ -24,6 +24,7 @@ Layout of a table folder::
   An upsert then costs the buckets its keys touch, not the whole table.
   ``rebucket`` lays a grown table out in more buckets; every generation names
   its own number, so readers never mix two layouts.
+* ``replace_files`` does the same for single data files of a plain table.
 
 One writer per table at a time is assumed.
 """
@@ -33,6 +34,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -275,6 +277,30 @@ class TableStore:
         self._refresh_views(name)
         return gen
 
+    def replace_files(self, name: str, df: DataFrame, files: Sequence[str], tag: str = "") -> str:
+        """New generation of a plain table in which ``df``'s rows stand in for the
+        given data files (named as ``input_file_name()`` does); all others stay as they are.
+
+        Folders without such a file are carried over whole, so the list of a table
+        stays short however many files it has.
+        """
+        if self.bucketing(name) is not None:
+            raise ValueError(f"{name} is laid out in buckets: use replace_buckets")
+        old, _ = self.current(name)
+        gone, keep = set(files), []
+        for path in self._external(name, old) + sorted(self._committed_parts(name, old).values()):
+            held = self._read_paths(name, [path]).inputFiles() if gone else []
+            if gone.isdisjoint(held):
+                keep.append(path)
+            else:
+                keep += [unquote(f) for f in sorted(held) if f not in gone]
+        gen = self._next_gen(name)
+        self._write_part(conform(df, self.schema(name)), name, gen, "base")
+        self.fs.write_text(f"{self.path(name)}/{gen}/_EXTERNAL", "\n".join(keep))
+        self.fs.write_text(f"{self.path(name)}/_CURRENT", f"{gen} {tag}".rstrip())
+        self._refresh_views(name)
+        return gen
+
     def rebucket(self, name: str, key: str, buckets: int) -> None:
         """Lay the table's rows out anew in so many buckets; its contents and tag stay."""
         _, tag = self.current(name)
