@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from cairn.plans import appointments, campaigns, changes, ingest, retail, risk_model, store_sales
+from cairn.plans import appointments, campaigns, changes, ingest, patient_history, retail, risk_model, store_sales
 
-MODULES = [retail, campaigns, store_sales, changes, appointments, ingest, risk_model]
+MODULES = [retail, campaigns, store_sales, changes, appointments, patient_history, ingest, risk_model]
 
 
 def jobs() -> dict:

@@ -1,4 +1,4 @@
-"""Shopper scores and product pairs against plain Python on made-up sales."""
+"""Shopper scores, retention, product pairs and offers against plain Python on made-up sales."""
 
 from __future__ import annotations
 
@@ -6,12 +6,15 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
 from cairn.operators.prefix import values_at
-from cairn.plans.campaigns import products_bought_together, shopper_rfm_scores
+from cairn.plans.campaigns import (
+    _exact_order, products_bought_together, shopper_offers, shopper_retention, shopper_rfm_scores,
+)
 from helpers import rows
 from test_retail import DATES, PRODUCTS, SALES, SHOPPERS
 
@@ -76,3 +79,49 @@ def test_values_at_positions(spark):
     df = spark.createDataFrame([(v,) for v in values], "v int").repartition(4)
     order = sorted(values, key=lambda v: (v is not None, v or 0))
     assert values_at(df, "v", range(8)) == order
+
+
+def test_shopper_retention(spark):
+    # (ticket, day, item, customer, price): customers 1 and 2 begin in January, 3 in March.
+    sales = [(1, 1, 1, 1, Decimal("2.00")), (2, 2, 1, 1, Decimal("1.00")), (3, 1, 2, 2, None), (3, 1, 2, 2, None), (4, 3, 1, 1, Decimal("5.00")),
+             (4, 3, 1, 1, Decimal("5.00")), (5, 3, 1, 3, None), (6, None, 1, 3, Decimal("9.00")), (7, 1, 1, 99, Decimal("9.00"))]
+    lines, people, _, items = star(spark, sales)
+    days = spark.createDataFrame([(k, d, 2000, 1, 1, "x", "q") for k, d in (
+        (1, dt.date(1999, 12, 31)), (2, dt.date(1999, 12, 1)), (3, dt.date(2000, 2, 1)))], DATES)
+    december, february = dt.date(1999, 12, 1), dt.date(2000, 2, 1)
+    assert rows(shopper_retention(lines, people, days, items)) == [
+        (december, 0, 2, 2, 1.0, Decimal("3.00")), (december, 2, 2, 1, 0.5, Decimal("10.00")), (february, 0, 1, 1, 1.0, None)]
+
+
+def test_shopper_offers(spark, sales):
+    tickets, owned = defaultdict(set), defaultdict(set)
+    for ticket, _, item, customer, _ in in_mart(sales):
+        tickets[ticket].add(item)
+        owned[customer].add(item)
+    single = Counter(i for items in tickets.values() for i in items)
+    pairs = Counter(p for items in tickets.values() for p in combinations(sorted(items), 2))
+    lifts = defaultdict(dict)
+    for (a, b), n in pairs.items():
+        if n >= 4:
+            lifts[a][b] = lifts[b][a] = Fraction(n * len(tickets), single[a] * single[b])
+    want = []
+    for customer, items in owned.items():
+        best = {}
+        for item in items:
+            for other, lift in lifts[item].items():
+                if other not in items:
+                    best[other] = max(lift, best.get(other, 0))
+        for k, (item, lift) in enumerate(sorted(best.items(), key=lambda x: (-x[1], x[0]))[:3], 1):
+            want.append((customer, k, item, pytest.approx(float(lift))))
+    got = shopper_offers(*star(spark, sales), offers=3, least=4)
+    assert len(want) > 20 and sorted(map(tuple, got.collect())) == sorted(want, key=lambda r: r[:3])
+
+
+def test_lifts_are_ordered_exactly(spark):
+    # Equal and nearly equal quotients of very common products.
+    counts = [(1, 999_999_937, 999_999_929), (1, 999_999_937, 999_999_930), (2, 6, 7), (1, 3, 7), (5, 5, 5), (999, 999_999_937, 999)]
+    pairs = spark.createDataFrame(counts, "tickets_both bigint, tickets_a bigint, tickets_b bigint")
+    got = {tuple(r)[:3]: (r._high, r._low) for r in _exact_order(pairs).collect()}
+    for x, y in combinations(counts, 2):
+        p, q = Fraction(x[0], x[1] * x[2]), Fraction(y[0], y[1] * y[2])
+        assert (got[x] < got[y], got[x] == got[y]) == (p < q, p == q)

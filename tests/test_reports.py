@@ -10,6 +10,7 @@ from cairn.operators.limits import preview
 from cairn.operators.multiset import net_changes, pending_counts, tagged_difference
 from cairn.plans import appointments as ap
 from cairn.plans.changes import with_update_flag
+from cairn.plans.store_sales import store_revenue
 from cairn.sources.store import TableStore
 from cairn.streaming.ingest import ingest_status, quarantine, stage_listing
 from helpers import rows
@@ -100,3 +101,13 @@ def test_differences_and_preview(spark):
     b = spark.createDataFrame([(1,), (3,), (None,)], "v int")
     assert rows(tagged_difference(a, b, ["v"], ("left", "right"), "side")) == [(1, "left"), (2, "left"), (3, "right")]
     assert rows(preview(a, 2, ["v"])) == [(None,), (1,)] and preview(a, 3).count() == 3 and preview(a, 9).count() == 4
+
+
+def test_store_revenue(spark):
+    sales = spark.createDataFrame([
+        (1, "a", 2.0, 3.0, 1), (1, "a", -1.0, 1.0, 1), (2, "b", None, 1.0, 1), (3, "c", 4.0, None, 2), (4, "d", 1.0, 1.0, None),
+        (5, "e", 1.0, 1.0, 9), (6, "f", 5.0, 1.0, 3)], "id int, product string, price double, amount double, store_id bigint")
+    stores = spark.createDataFrame(
+        [(1, "x", 2), (1, "x", 2), (2, None, 0), (3, "y", 0), (3, "z", None), (4, "w", 1)], "store_id bigint, location string, employees bigint")
+    assert rows(store_revenue(sales, stores)) == [
+        (1, "x", 2, 6, 10.0, 5.0), (2, None, 0, 1, None, None), (3, "y", 0, 1, 5.0, None), (3, "z", None, 1, 5.0, None)]
