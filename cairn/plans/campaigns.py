@@ -19,6 +19,8 @@ GROUPS = 5
 # Tickets that two products must share.
 LEAST_TICKETS = 10
 OFFERS = 5
+# Pairs of products, one for each ticket that holds both, that one task counts.
+PAIRS_PER_TASK = 2_000_000
 
 
 def _scored(df: DataFrame, column: str, rows: int) -> Column:
@@ -67,16 +69,19 @@ def products_bought_together(
 
     Products on fewer tickets can't be in a pair and leave before pairs are formed.
     The tickets are joined with themselves, so the lines of a very large ticket are
-    split over tasks, and pairs are counted within each task first.
+    split over tasks.  Pairs are far more than lines, and most are rare: they go to
+    as many tasks as their number asks for, and each task counts only its own.
     """
     lines = dated_fact(sales, date_dim, products, ["ss_sold_date_sk", "ss_item_sk", "ss_customer_sk", "ss_ticket_number"])
     lines = skew_safe_join(lines, shoppers.select("c_customer_sk"), "ss_customer_sk", "c_customer_sk", "left_semi", key_source=sales)
     lines = lines.select(F.col("ss_ticket_number").alias("ticket"), F.col("ss_item_sk").alias("item")).distinct().checkpoint()
-    tickets = lines.select("ticket").distinct().count()
+    sizes = lines.groupBy("ticket").agg(F.count(F.lit(1)).alias("n"))
+    tickets, most = sizes.agg(F.count(F.lit(1)), F.sum(F.expr("n * (n - 1) div 2"))).first()
     counts = lines.groupBy("item").agg(F.count(F.lit(1)).alias("tickets")).filter(F.col("tickets") >= least).checkpoint()
     frequent = skew_safe_join(lines, counts.select(F.col("item").alias("_item")), "item", "_item", "left_semi")
     pairs = frequent.select("ticket", F.col("item").alias("item_a")).join(
         frequent.select("ticket", F.col("item").alias("item_b")), "ticket").filter("item_a < item_b")
+    pairs = pairs.select("item_a", "item_b").repartition(1 + (most or 0) // PAIRS_PER_TASK, "item_a", "item_b")
     pairs = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("tickets_both")).filter(F.col("tickets_both") >= least)
     counts = bounded_broadcast(counts)
     for side in "ab":

@@ -12,6 +12,7 @@ from itertools import combinations
 import pytest
 
 from cairn.operators.prefix import values_at
+from cairn.plans import campaigns
 from cairn.plans.campaigns import (
     _exact_order, products_bought_together, shopper_offers, shopper_retention, shopper_rfm_scores,
 )
@@ -125,3 +126,10 @@ def test_lifts_are_ordered_exactly(spark):
     for x, y in combinations(counts, 2):
         p, q = Fraction(x[0], x[1] * x[2]), Fraction(y[0], y[1] * y[2])
         assert (got[x] < got[y], got[x] == got[y]) == (p < q, p == q)
+
+
+def test_pairs_are_counted_by_many_tasks(spark, sales, monkeypatch):
+    want = rows(products_bought_together(*star(spark, sales), least=4))
+    monkeypatch.setattr(campaigns, "PAIRS_PER_TASK", 100)
+    got = products_bought_together(*star(spark, sales), least=4)
+    assert got.rdd.getNumPartitions() > 8 and rows(got) == want
