@@ -21,6 +21,8 @@ LEAST_TICKETS = 10
 OFFERS = 5
 # Pairs of products, one for each ticket that holds both, that one task counts.
 PAIRS_PER_TASK = 2_000_000
+# Partners of a product that are stored, and looked up, together.
+PARTNERS = 64
 
 
 def _scored(df: DataFrame, column: str, rows: int) -> Column:
@@ -123,6 +125,51 @@ def _exact_order(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("_high", F.expr("_part div _of")).withColumn("_low", F.expr("_rest div _of"))
 
 
+def _partners(pairs: DataFrame) -> DataFrame:
+    """Every product's partners, best first: item, rank (from 1), offer, place, lift.
+
+    ``place`` is a whole number that orders scores as the exact lifts do.
+    """
+    exact = _exact_order(pairs).checkpoint()
+    scores = exact.groupBy("_high", "_low").agg(F.max("lift").alias("lift")).orderBy("_high", "_low")
+    scores = scores.withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    placed = exact.drop("lift").join(bounded_broadcast(scores), ["_high", "_low"])
+    both = placed.select(F.col("item_a").alias("item"), F.col("item_b").alias("offer"), "place", "lift").unionByName(
+        placed.select(F.col("item_b").alias("item"), F.col("item_a").alias("offer"), "place", "lift"))
+    return both.withColumn("rank", F.row_number().over(Window.partitionBy("item").orderBy(F.desc("place"), "offer")))
+
+
+def _candidates(bought: DataFrame, partners: DataFrame, offers: int) -> DataFrame:
+    """Offers that may be among a shopper's best, with the products they have: id, item_id, place, has.
+
+    A shopper who has n products needs no more than the first n + ``offers`` partners
+    of each: at most n of them are bought already.  For the same reason no partner
+    counts that scores less than the one at that rank of any of their products.  So
+    popular products, which are partners of nearly all others, don't make every
+    product a candidate for everyone.
+    """
+    # The scores at ranks 1, 2, 4, 8 and so on stand for the whole list.
+    doubled = F.expr("CASE WHEN rank & (rank - 1) = 0 THEN place END")
+    lists = partners.groupBy(F.col("item").alias("_item")).agg(
+        F.max("rank").alias("partners"), F.sort_array(F.collect_list(doubled), asc=False).alias("steps")).checkpoint()
+    packed = partners.groupBy("item", F.expr(f"(rank - 1) div {PARTNERS}").alias("part")).agg(
+        F.collect_list(F.struct("rank", "offer", "place")).alias("list")).checkpoint()
+    needs = bought.groupBy(F.col("id").alias("_id")).agg((F.count(F.lit(1)) + offers).alias("need")).checkpoint()
+    owned = skew_safe_join(bought, needs, "id", "_id").drop("_id")
+    owned = skew_safe_join(owned, lists, "item", "_item", key_source=bought)
+    # The first of these ranks that is not before ``need``; NULL if the list is shorter.
+    floor = F.get("steps", F.length(F.bin(F.col("need") - 1)))
+    owned = owned.select("id", "item", "need", "partners", floor.alias("floor")).checkpoint()
+    floors = owned.groupBy(F.col("id").alias("_id")).agg(F.coalesce(F.max("floor"), F.lit(-1)).alias("least_place")).checkpoint()
+    last = F.expr(f"(least(need, partners) - 1) div {PARTNERS}")
+    wanted = skew_safe_join(owned.drop("floor"), floors, "id", "_id").select(
+        "id", "item", "need", "least_place", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("part"))
+    found = lookup_join(wanted, packed, ["item", "part"]).select("id", "need", "least_place", F.inline("list"))
+    found = found.filter("rank <= need AND place >= least_place")
+    return found.select("id", F.col("offer").alias("item_id"), "place", F.lit(False).alias("has")).unionByName(
+        owned.select("id", F.col("item").alias("item_id"), F.lit(-1).cast("bigint").alias("place"), F.lit(True).alias("has")))
+
+
 def shopper_offers(
     sales: DataFrame, shoppers: DataFrame, date_dim: DataFrame, products: DataFrame,
     offers: int = OFFERS, least: int = LEAST_TICKETS,
@@ -132,20 +179,15 @@ def shopper_offers(
     Candidates and bought products meet in one aggregation by shopper and product,
     so no second join has to remove what a shopper already has.
     """
-    pairs = _exact_order(products_bought_together(sales, shoppers, date_dim, products, least))
-    score = F.struct("_high", "_low", "lift").alias("score")
-    pairs = pairs.select("item_a", "item_b", score).checkpoint()
-    directed = pairs.select(F.col("item_a").alias("_item"), F.col("item_b").alias("offer"), "score").unionByName(
-        pairs.select(F.col("item_b").alias("_item"), F.col("item_a").alias("offer"), "score"))
+    partners = _partners(products_bought_together(sales, shoppers, date_dim, products, least)).checkpoint()
     bought = dated_fact(sales, date_dim, products, ["ss_sold_date_sk", "ss_item_sk", "ss_customer_sk"])
     bought = bought.select(F.col("ss_customer_sk").alias("id"), F.col("ss_item_sk").alias("item")).distinct()
     bought = lookup_join(bought, shoppers.select(F.col("c_customer_sk").alias("id")), "id", "left_semi").checkpoint()
-    candidates = skew_safe_join(bought, directed, "item", "_item").select("id", F.col("offer").alias("item_id"), "score", F.lit(False).alias("has"))
-    owned = bought.select("id", F.col("item").alias("item_id"), F.lit(None).cast(candidates.schema["score"].dataType).alias("score"), F.lit(True).alias("has"))
-    best = candidates.unionByName(owned).groupBy("id", "item_id").agg(F.max("score").alias("score"), F.max("has").alias("has")).filter("NOT has")
-    order = Window.partitionBy("id").orderBy(F.desc("score"), "item_id")
-    return best.withColumn("offer_no", F.row_number().over(order)).filter(F.col("offer_no") <= offers).select(
-        "id", "offer_no", "item_id", F.col("score.lift").alias("lift"))
+    best = _candidates(bought, partners, offers).groupBy("id", "item_id").agg(
+        F.max("place").alias("place"), F.max("has").alias("has")).filter("NOT has")
+    order = Window.partitionBy("id").orderBy(F.desc("place"), "item_id")
+    best = best.withColumn("offer_no", F.row_number().over(order)).filter(F.col("offer_no") <= offers)
+    return lookup_join(best, partners.select("place", "lift").distinct(), "place").select("id", "offer_no", "item_id", "lift")
 
 
 def shopper_rfm_scores_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -128,6 +128,19 @@ def test_lifts_are_ordered_exactly(spark):
         assert (got[x] < got[y], got[x] == got[y]) == (p < q, p == q)
 
 
+def test_popular_products_make_few_candidates(spark, monkeypatch):
+    monkeypatch.setattr(campaigns, "PARTNERS", 4)
+    # Made up: everyone has product 0, which is a partner of 500 others.
+    partners = spark.createDataFrame([(0, r, r, 1000 - r) for r in range(1, 501)] + [(r, 1, 0, 1000 - r) for r in range(1, 501)],
+                                     "item bigint, rank int, offer bigint, place bigint")
+    bought = spark.createDataFrame([(c, i) for c in range(60) for i in (0, c + 1)], "id bigint, item bigint")
+    found = campaigns._candidates(bought, partners, 5).collect()
+    assert len(found) <= 60 * (2 + 2 * (2 + 5))
+    for c in range(60):
+        offered = {r.item_id for r in found if r.id == c and not r.has} - {0, c + 1}
+        assert offered >= set([i for i in range(1, 8) if i != c + 1][:5])
+
+
 def test_pairs_are_counted_by_many_tasks(spark, sales, monkeypatch):
     want = rows(products_bought_together(*star(spark, sales), least=4))
     monkeypatch.setattr(campaigns, "PAIRS_PER_TASK", 100)
