@@ -69,24 +69,25 @@ def _visits(pivots: dict[int, np.ndarray], radius: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                p, home = pivots[row["size"]], row["cell"]
-                ids = np.array([m["id"] for m in row["members"]], np.int64)
-                x = np.frombuffer(b"".join(m["vector"] for m in row["members"])).reshape(len(ids), -1)
+            for i in range(batch.num_rows):
+                size, home, part = (batch.column(c)[i].as_py() for c in ("size", "cell", "part"))
+                members = batch.column("members")[i].values
+                ids = members.field("id").to_numpy(zero_copy_only=False)
+                x = np.frombuffer(b"".join(members.field("vector").to_pylist())).reshape(len(ids), -1)
+                p = pivots[size]
                 near = x @ p.T
                 far = np.sqrt(np.maximum(0, 2 - 2 * near))
                 between = np.sqrt(np.maximum(0, 2 - 2 * p @ p[home]))
                 # (near[home] - near[j]) / between is the distance to the plane between both pivots.
                 reach = (far - far[:, [home]] <= 2 * radius) & (near[:, [home]] - near <= radius * between)
-                out = [(home, True, ids, x)]
-                out += [(j, False, ids[reach[:, j]], x[reach[:, j]]) for j in range(home + 1, len(p)) if reach[:, j].any()]
-                for at in range(0, len(out), 2):
-                    part = out[at : at + 2]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([row["size"]] * len(part)), pa.array([o[0] for o in part]), pa.array([o[1] for o in part]),
-                         pa.array([row["block"]] * len(part)), pa.array([o[2].tobytes() for o in part], pa.binary()),
-                         pa.array([o[3].tobytes() for o in part], pa.binary())],
-                        ["size", "cell", "home", "block", "ids", "vectors"])
+                reach[:, home] = True
+                # One copy at a time: a block that visits many cells would fill the memory otherwise.
+                for j in range(home, len(p)):
+                    if reach[:, j].any():
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([size]), pa.array([j]), pa.array([j == home]), pa.array([part]),
+                             pa.array([ids[reach[:, j]].tobytes()], pa.binary()), pa.array([x[reach[:, j]].tobytes()], pa.binary())],
+                            ["size", "cell", "home", "part", "ids", "vectors"])
 
     return run
 
@@ -105,14 +106,23 @@ def _parts(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
 
 
 def _links(cosine: float):
-    """(id, links, part) of the members of two blocks that have links between the blocks."""
+    """(id, links, part) of the members of two blocks that have links between the blocks.
+
+    Rows come sorted by size, cell and target, the target's own block first; it is
+    compared with itself and with each block after it, so two blocks are held at a time.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, one, x = None, None, None
         for batch in batches:
             for i in range(batch.num_rows):
-                size, same = batch.column("size")[i].as_py(), batch.column("same")[i].as_py()
-                one, two = (np.frombuffer(batch.column(c)[i].as_py(), np.int64) for c in ("ids", "other_ids"))
-                x, y = (np.frombuffer(batch.column(c)[i].as_py()).reshape(-1, size) for c in ("vectors", "other_vectors"))
+                size, cell, target, same = (batch.column(c)[i].as_py() for c in ("size", "cell", "target", "same"))
+                two = np.frombuffer(batch.column("ids")[i].as_py(), np.int64)
+                y = np.frombuffer(batch.column("vectors")[i].as_py()).reshape(-1, size)
+                if same:
+                    held, one, x = (size, cell, target), two, y
+                elif held != (size, cell, target):
+                    continue  # no vector has its home in this block
                 # Ascending ids, so that the least member is the one with the least id.
                 ids, place = np.unique(np.concatenate([one, two]), return_inverse=True)
                 n, part = np.zeros(len(ids), np.int64), np.arange(len(ids))
@@ -161,18 +171,19 @@ def near_vectors(vectors: DataFrame, cosine: float, id_column: str = "vec_id", v
         .mapInArrow(_cells(pivots), "id bigint, size bigint, cell bigint, vector binary"), "cells")
     # At most as many rows as there are pivots.
     parts = placed.groupBy("size", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    block = F.xxhash64("size", "cell", F.pmod(F.xxhash64("id"), F.col("parts")))
-    packed = stored(
-        placed.join(F.broadcast(parts), ["size", "cell"]).groupBy("size", "cell", block.alias("block"))
+    part = F.pmod(F.xxhash64("id"), F.col("parts")).alias("part")
+    visits = (
+        placed.join(F.broadcast(parts), ["size", "cell"]).groupBy("size", "cell", part)
         .agg(F.collect_list(F.struct("id", "vector")).alias("members"))
         .mapInArrow(_visits(pivots, float(np.sqrt(2 - 2 * cosine)) + 1e-9),
-                    "size bigint, cell bigint, home boolean, block bigint, ids binary, vectors binary"), "blocks")
-    homes = packed.where("home").drop("home")
-    guests = packed.toDF("size", "cell", "other_home", "other_block", "other_ids", "other_vectors")
-    pairs = homes.join(guests, ["size", "cell"]).where("not other_home or block <= other_block")
+                    "size bigint, cell bigint, home boolean, part bigint, ids binary, vectors binary")
+    )
+    # Each home block of a cell meets itself, the later ones and all guests.
+    last = F.when(F.col("home"), F.col("part")).otherwise(F.col("parts") - 1)
+    met = visits.join(F.broadcast(parts), ["size", "cell"]).withColumn("target", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
     found = stored(
-        pairs.withColumn("same", F.expr("other_home and block = other_block")).repartition("block", "other_block", "cell")
-        .select("size", "same", "ids", "other_ids", "vectors", "other_vectors")
+        met.select("size", "cell", "target", (F.col("home") & (F.col("part") == F.col("target"))).alias("same"), "ids", "vectors")
+        .repartition("size", "cell", "target").sortWithinPartitions("size", "cell", "target", F.desc("same"))
         .mapInArrow(_links(cosine), "id bigint, links bigint, part bigint"), "vector-links")
     links = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     labels = connected_components(found, "id", "part")

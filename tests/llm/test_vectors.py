@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
 from cairn.llm import vectors
 
@@ -34,3 +37,18 @@ def test_matches_all_cosines(spark, monkeypatch):
     assert [got[i].n_links for i in (10_001, 10_002, 10_003, 10_004, 10_005, 10_006, 10_007, 10_008, None)] == [0, 0, 0, 0, 0, 1, 1, 0, 0]
     assert got[10_007].component_id == 10_006 and got[None].kept
     assert vectors.near_vectors(df.where("vec_id < 0"), 0.9).count() == 0
+
+
+def test_memory_does_not_grow_with_the_cells_visited():
+    rng = np.random.default_rng(7)
+    x, pivots = rng.normal(size=(2000, 64)), rng.normal(size=(100, 64))
+    x, pivots = (v / np.linalg.norm(v, axis=1)[:, None] for v in (x, pivots))
+    members = [{"id": i, "vector": v.tobytes()} for i, v in enumerate(x)]
+    kind = pa.list_(pa.struct([("id", pa.int64()), ("vector", pa.binary())]))
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([64]), pa.array([0]), pa.array([0]), pa.array([members], kind)], ["size", "cell", "part", "members"])
+    tracemalloc.start()
+    sent = sum(out.nbytes for out in vectors._visits({64: pivots}, 2.0)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sent > 90_000_000 and peak < 30_000_000
