@@ -190,3 +190,10 @@ def test_date_ranges_leave_room_for_files_that_stay():
     day = [dt.date(2000, 1, k) for k in range(1, 10)]
     assert retail.date_ranges([(day[0], 5), (day[1], 4), (day[2], 3)], 10) == [[day[0], day[1], 9], [day[2], day[2], 3]]
     assert retail.date_ranges([(day[0], 1), (day[4], 1), (day[5], 1)], 10, [day[2]]) == [[day[0], day[0], 1], [day[4], day[5], 2]]
+
+
+def test_date_files_are_sorted_in_memory():
+    days = [(dt.date(2000, 1, k), 250_000) for k in range(1, 31)]
+    ranges = retail.date_ranges(days, retail.CLUSTER_ROWS_PER_FILE)
+    # Rows take about 250 bytes while a task sorts them.
+    assert sum(n for _, _, n in ranges) == 7_500_000 and max(n for _, _, n in ranges) * 250 <= 256_000_000
