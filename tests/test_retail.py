@@ -197,3 +197,15 @@ def test_date_files_are_sorted_in_memory():
     ranges = retail.date_ranges(days, retail.CLUSTER_ROWS_PER_FILE)
     # Rows take about 250 bytes while a task sorts them.
     assert sum(n for _, _, n in ranges) == 7_500_000 and max(n for _, _, n in ranges) * 250 <= 256_000_000
+
+
+def test_new_lines_of_few_dates_rewrite_little_of_a_large_mart():
+    for per_day in (30_000, 180_000):
+        days = [(dt.date(1998, 1, 1) + dt.timedelta(k), per_day) for k in range(1800)]
+        total = 1800 * per_day
+        ranges = retail.date_ranges(days, retail.rows_in_file(total, retail.CLUSTER_ROWS_PER_FILE, cores=12))
+        late = [day for day, _ in days[::60]]
+        touched = sum(n for first, last, n in ranges if any(first <= day <= last for day in late))
+        assert touched < total / 4
+        # Spark's limit for handing out rows unsorted, with room for lines without a date.
+        assert len(ranges) < 200
