@@ -209,3 +209,13 @@ def test_new_lines_of_few_dates_rewrite_little_of_a_large_mart():
         assert touched < total / 4
         # Spark's limit for handing out rows unsorted, with room for lines without a date.
         assert len(ranges) < 200
+
+
+def test_written_mart_keeps_tickets_together(spark):
+    s, c, d, p = star(spark)
+    mart = retail.build_mart(s.unionByName(s).coalesce(1), c, d, p, parallel_input=True)
+    tickets: dict[int, list[int]] = {}
+    for part, ticket in mart.select(F.spark_partition_id(), "ticket_no").collect():
+        tickets.setdefault(part, []).append(ticket)
+    assert sum(map(len, tickets.values())) == 12
+    assert all(t == sorted(t) for t in tickets.values())
